@@ -31,7 +31,7 @@ def qualified(table: str, database: str | None = None) -> str:
 
 
 def table_exists(spark: SparkSession, table: str, database: str | None = None) -> bool:
-    return spark.catalog.tableExists(table, database) if database else spark.catalog.tableExists(table)
+    return spark.catalog.tableExists(f"{database}.{table}" if database else table)
 
 
 def write_table(df: DataFrame, table: str, database: str | None = None,
