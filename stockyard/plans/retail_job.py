@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.functions.datetimes import parse_datetime
+from stockyard.functions.datetimes import parse_datetime, wall_clock_timestamp
 from stockyard.functions.text import float_to_string
 from stockyard.operators.cleaning import drop_duplicates, drop_missing, with_row_position
 from stockyard.operators.ordering import dense_key
@@ -44,6 +44,8 @@ from stockyard.schemas import RETAIL_FIELDS
 from stockyard.session import checkpoint_root, new_database
 from stockyard.sources.catalog import max_key, qualified, write_table
 from stockyard.sources.files import load_table
+from stockyard.sources.json_feeds import bad_documents, read_json_documents
+from stockyard.sources.workbooks import read_workbooks
 
 INVOICE_DATE_PATTERN = "M/d/yyyy H:mm"
 
@@ -89,6 +91,22 @@ def convert_retail_types(df: DataFrame, date_pattern: str | None = INVOICE_DATE_
     return df
 
 
+def clean_retail_records(records: DataFrame, fields: list[str] = RETAIL_FIELDS,
+                         date_parser=None) -> DataFrame:
+    """Cleaning for records from feeds or workbooks, whose InvoiceDate may carry an offset.
+
+    Incomplete records are dropped, InvoiceDate becomes its wall-clock timestamp (text through
+    ``date_parser``), then repeats over the eight converted fields are reduced to one - across
+    documents too - and CustomerID becomes text.
+    """
+    df = drop_missing(records.select(*fields), fields)
+    if dict(df.dtypes).get("InvoiceDate") == "string":
+        parser = date_parser or wall_clock_timestamp
+        df = df.withColumn("InvoiceDate", parser(F.col("InvoiceDate")))
+    df = drop_duplicates(df, fields)
+    return convert_retail_types(df)
+
+
 def validate_clean(df: DataFrame, fields: list[str] = RETAIL_FIELDS,
                    check_repeats: bool = True) -> DataFrame:
     """Step 4 gate: no missing cell and (unless skipped) no repeated row over ``fields``."""
@@ -128,12 +146,20 @@ class RetailJobResult:
 
 def run_retail_job(spark: SparkSession, raw: DataFrame, database: str, mode: str = "append",
                    position_col: str | None = None, date_pattern: str | None = INVOICE_DATE_PATTERN,
-                   raw_copy: bool = True, rejected: DataFrame | None = None) -> RetailJobResult:
-    """Run the whole job on ``raw`` into catalog ``database``; see the module docstring."""
+                   raw_copy: bool = True, rejected: DataFrame | None = None,
+                   records: bool = False) -> RetailJobResult:
+    """Run the whole job on ``raw`` into catalog ``database``; see the module docstring.
+
+    With ``records`` the input comes from feeds or workbooks (see ``clean_retail_records``);
+    ``rejected`` documents, if given, are kept aside in table ``rejected_documents``.
+    """
     checkpoint_root(spark)
     if raw_copy:
         write_table(raw, RAW_COPY_TABLE, database, mode)
-    cleaned = clean_retail_lines(raw, position_col=position_col, date_pattern=date_pattern)
+    if records:
+        cleaned = clean_retail_records(raw)
+    else:
+        cleaned = clean_retail_lines(raw, position_col=position_col, date_pattern=date_pattern)
     clean = cleaned.checkpoint(eager=True)
     validate_clean(clean, check_repeats=position_col is None)
     for spec in OUTPUT_TABLES:
@@ -216,3 +242,20 @@ def retail_customer_country_conflicts(clean: DataFrame) -> DataFrame:
 
 def retail_customer_country_conflicts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return retail_customer_country_conflicts(clean_retail_lines(_raw(spark, tables_dir)))
+
+
+def retail_etl_from_json_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The job fed by the JSON feed files; unparseable documents are kept aside by id."""
+    docs = load_table(spark, tables_dir, "retail_json_docs")
+    records = read_json_documents(docs)
+    result = run_retail_job(spark, records, new_database(spark, "retail"), raw_copy=False,
+                            rejected=bad_documents(docs), records=True)
+    return result.clean
+
+
+def retail_etl_from_workbooks_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The job fed by the first worksheet of every Excel workbook."""
+    rows = read_workbooks(load_table(spark, tables_dir, "retail_workbooks"))
+    result = run_retail_job(spark, rows, new_database(spark, "retail"), raw_copy=False,
+                            records=True)
+    return result.clean
