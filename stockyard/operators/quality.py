@@ -116,8 +116,9 @@ def require_references(child: DataFrame, child_col: str, parent: DataFrame, pare
     return child
 
 
-def orphan_rows(child: DataFrame, references: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Child rows with at least one non-null reference that has no parent row.
+def flag_orphans(child: DataFrame, references: list[tuple[str, DataFrame, str]],
+                 flag: str = "orphan") -> DataFrame:
+    """``child`` plus a boolean ``flag``: a non-null reference of the row has no parent row.
 
     ``references`` lists (child column, parent frame, parent column). Each parent contributes
     its distinct keys, so repeated parent keys never multiply child rows.
@@ -128,7 +129,12 @@ def orphan_rows(child: DataFrame, references: list[tuple[str, DataFrame, str]])
         keys = parent.select(F.col(pcol).alias(col)).distinct().withColumn(f"__ok{i}", F.lit(True))
         flagged = flagged.join(keys, col, "left")
         conditions.append(F.col(col).isNotNull() & F.col(f"__ok{i}").isNull())
-    orphan = conditions[0]
-    for c in conditions[1:]:
+    orphan = F.lit(False)
+    for c in conditions:
         orphan = orphan | c
-    return flagged.where(orphan).select(*child.columns)
+    return flagged.select(*child.columns, orphan.alias(flag))
+
+
+def orphan_rows(child: DataFrame, references: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Child rows with at least one non-null reference that has no parent row."""
+    return flag_orphans(child, references, "__orphan").where("__orphan").drop("__orphan")
