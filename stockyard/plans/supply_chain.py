@@ -18,7 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stockyard.sources.files import load_table
+from stockyard.session import new_database
+from stockyard.sources.catalog import register_external_table
+from stockyard.sources.files import load_table, table_path
 
 
 def _load(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -246,8 +248,11 @@ def publish_product_shipment_summary(spark: SparkSession, database: str) -> Data
 
 
 def product_shipment_summary_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s, o, p, t = _load(spark, tables_dir, "shipments", "purchase_orders", "products", "transit_times")
-    return product_shipment_summary(s, o, p, t)
+    """Name the four tables in a new catalog database and publish the summary view over them."""
+    database = new_database(spark, "supply_chain")
+    for name in ("shipments", "purchase_orders", "products", "transit_times"):
+        register_external_table(spark, name, table_path(tables_dir, name), database)
+    return publish_product_shipment_summary(spark, database)
 
 
 # --- yearly value per supplier and its year-over-year change ---------------------------------

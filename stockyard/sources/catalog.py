@@ -50,6 +50,15 @@ def write_table(df: DataFrame, table: str, database: str | None = None,
     return df
 
 
+def register_external_table(spark: SparkSession, table: str, path: str, database: str | None = None,
+                            source: str = "parquet") -> DataFrame:
+    """Name existing files as a catalog table without copying them."""
+    name = qualified(table, database)
+    if not table_exists(spark, table, database):
+        spark.sql(f"CREATE TABLE {name} USING {source} LOCATION '{path}'")
+    return spark.table(name)
+
+
 def max_key(spark: SparkSession, table: str, key: str, database: str | None = None) -> int:
     """Highest value of ``key`` in an existing table, 0 when the table is absent or empty."""
     if not table_exists(spark, table, database):
