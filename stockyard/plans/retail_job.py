@@ -15,8 +15,10 @@ Steps, in order:
    before its write.
 7. Report the cleaned table's shape.
 
-The cleaned table feeds four sinks, so it is checkpointed once to reliable storage: sinks and
-checks read the materialised rows and a lost executor does not re-run the cleaning.
+The cleaned rows feed the gate and four sinks, so they are checkpointed once to reliable storage
+right after deduplication: the checkpoint keeps the deduplication's partitioning, so the repeat
+check needs no second shuffle, sinks read the materialised rows, and a lost executor does not
+re-run the cleaning. The two conversions are cheap column expressions applied on read.
 
 With ``position_col`` set, the position column is unique on every row, so steps 3 and the
 repeat check of step 4 cannot remove or find anything; they are skipped rather than run as a
@@ -62,14 +64,9 @@ SALES = ("sales_transactions", "order_id",
 OUTPUT_TABLES = [PRODUCTS, CUSTOMERS, SALES]
 
 
-def clean_retail_lines(raw: DataFrame, fields: list[str] = RETAIL_FIELDS,
-                       position_col: str | None = None, position_order: str = "line_no",
-                       date_pattern: str | None = INVOICE_DATE_PATTERN,
-                       validate: bool = True) -> DataFrame:
-    """Steps 2-5: the cleaned, validated and converted lines (lazy, not yet materialised).
-
-    Returns the eight ``fields`` (with ``position_col`` first when given).
-    """
+def _dedupe_lines(raw: DataFrame, fields: list[str], position_col: str | None,
+                  position_order: str) -> DataFrame:
+    """Steps 2-3 on the export's own text: complete rows, then one row per exact repeat."""
     df = raw
     keep = list(fields)
     if position_col:
@@ -78,10 +75,28 @@ def clean_retail_lines(raw: DataFrame, fields: list[str] = RETAIL_FIELDS,
     df = drop_missing(df.select(*keep), fields)
     if not position_col:
         df = drop_duplicates(df, fields)
-    df = convert_retail_types(df, date_pattern)
     return df
 
 
+def _dedupe_records(records: DataFrame, fields: list[str], date_parser=None) -> DataFrame:
+    """Feeds and workbooks: complete records, wall-clock InvoiceDate, then one row per repeat."""
+    df = drop_missing(records.select(*fields), fields)
+    if dict(df.dtypes).get("InvoiceDate") == "string":
+        parser = date_parser or wall_clock_timestamp
+        df = df.withColumn("InvoiceDate", parser(F.col("InvoiceDate")))
+    return drop_duplicates(df, fields)
+
+
+def clean_retail_lines(raw: DataFrame, fields: list[str] = RETAIL_FIELDS,
+                       position_col: str | None = None, position_order: str = "line_no",
+                       date_pattern: str | None = INVOICE_DATE_PATTERN) -> DataFrame:
+    """Steps 2, 3 and 5: the cleaned and converted lines (lazy, not yet materialised).
+
+    Returns the eight ``fields`` (with ``position_col`` first when given).
+    """
+    return convert_retail_types(_dedupe_lines(raw, fields, position_col, position_order), date_pattern)
+
+
 def convert_retail_types(df: DataFrame, date_pattern: str | None = INVOICE_DATE_PATTERN) -> DataFrame:
     """InvoiceDate text to timestamp_ntz (if still text) and CustomerID number to its text."""
     if dict(df.dtypes).get("InvoiceDate") == "string":
@@ -99,12 +114,7 @@ def clean_retail_records(records: DataFrame, fields: list[str] = RETAIL_FIELDS,
     ``date_parser``), then repeats over the eight converted fields are reduced to one - across
     documents too - and CustomerID becomes text.
     """
-    df = drop_missing(records.select(*fields), fields)
-    if dict(df.dtypes).get("InvoiceDate") == "string":
-        parser = date_parser or wall_clock_timestamp
-        df = df.withColumn("InvoiceDate", parser(F.col("InvoiceDate")))
-    df = drop_duplicates(df, fields)
-    return convert_retail_types(df)
+    return convert_retail_types(_dedupe_records(records, fields, date_parser))
 
 
 def validate_clean(df: DataFrame, fields: list[str] = RETAIL_FIELDS,
@@ -157,11 +167,14 @@ def run_retail_job(spark: SparkSession, raw: DataFrame, database: str, mode: str
     if raw_copy:
         write_table(raw, RAW_COPY_TABLE, database, mode)
     if records:
-        cleaned = clean_retail_records(raw)
+        deduped = _dedupe_records(raw, RETAIL_FIELDS)
     else:
-        cleaned = clean_retail_lines(raw, position_col=position_col, date_pattern=date_pattern)
-    clean = cleaned.checkpoint(eager=True)
-    validate_clean(clean, check_repeats=position_col is None)
+        deduped = _dedupe_lines(raw, RETAIL_FIELDS, position_col, "line_no")
+    # Materialised once for the gate and the sinks. The checkpoint keeps the deduplication's
+    # hash partitioning on the eight columns, so the repeat check aggregates in place.
+    staged = deduped.checkpoint(eager=True)
+    validate_clean(staged, check_repeats=position_col is None)
+    clean = convert_retail_types(staged, date_pattern)
     for spec in OUTPUT_TABLES:
         write_keyed_table(spark, clean, spec, database, mode)
     if rejected is not None:
