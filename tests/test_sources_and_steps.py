@@ -124,3 +124,16 @@ steps:
     assert sorted(tuple(r) for r in out.collect()) == [("1001", "A1", 12)]
     with pytest.raises(KeyError):
         run_steps(spark, ["no_such_step"], initial=df)
+
+
+def test_sql_select_and_statement(spark):
+    from stockyard.sources.catalog import sql_select, sql_statement
+    db = new_database(spark, "t")
+    spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string").write.saveAsTable(f"{db}.src")
+    assert sql_statement(spark, f"CREATE TABLE {db}.dst AS SELECT * FROM {db}.src WHERE k > 1") is None
+    assert [tuple(r) for r in sql_select(spark, f"SELECT * FROM {db}.dst").collect()] == [(2, "b")]
+    with_rows = sql_statement(spark, f"WITH x AS (SELECT k FROM {db}.src) SELECT COUNT(*) AS n FROM x")
+    assert with_rows.first()["n"] == 2
+    assert sql_statement(spark, "SELECT * FROM no_such_table", on_error="continue") is None
+    with pytest.raises(Exception):
+        sql_statement(spark, "SELECT * FROM no_such_table")
