@@ -173,3 +173,25 @@ def product_yoy_change(raw: DataFrame, threshold_pct: int = 20) -> DataFrame:
 
 def product_yoy_change_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return product_yoy_change(_raw(spark, tables_dir))
+
+
+def customer_rfm(raw: DataFrame) -> DataFrame:
+    """Per customer: recency (days from the last purchase to the export's last day),
+    frequency (distinct invoices) and monetary value (sales value), for segmenting customers.
+
+    The export's last day is one global maximum, taken first as a single value.
+    """
+    known = raw.where(F.col("CustomerID").isNotNull()).select(
+        F.col("CustomerID").alias("customer_id"), "InvoiceNo",
+        F.to_date(_invoice_time()).alias("day"), line_value().alias("v"))
+    last_day = raw.agg(F.max(F.to_date(_invoice_time())).alias("d")).first()["d"]
+    per_customer = known.groupBy("customer_id").agg(
+        F.max("day").alias("last_day"), F.count_distinct("InvoiceNo").alias("frequency"),
+        F.sum("v").alias("monetary"))
+    return per_customer.select(
+        "customer_id", F.datediff(F.lit(last_day), F.col("last_day")).alias("recency_days"),
+        "frequency", "monetary")
+
+
+def customer_rfm_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_rfm(_raw(spark, tables_dir))

@@ -436,3 +436,18 @@ def transit_times_without_shipment(transit_times: DataFrame, shipments: DataFram
 def transit_times_without_shipment_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     t, s = _load(spark, tables_dir, "transit_times", "shipments")
     return transit_times_without_shipment(t, s)
+
+
+def warehouse_monthly_shipping_time(shipments: DataFrame, transit_times: DataFrame) -> DataFrame:
+    """Per warehouse id and calendar month of shipment: shipments with their own transit row and
+    the unrounded mean transit time, to follow each warehouse's speed over time."""
+    dated = shipments.where(F.col("warehouse_id").isNotNull() & F.col("shipment_date").isNotNull())
+    timed = dated.select("shipment_id", "warehouse_id", F.trunc("shipment_date", "month").alias("month")).join(
+        transit_times.select(F.col("date_id").alias("shipment_id"), "shipping_time"), "shipment_id")
+    return timed.groupBy("warehouse_id", "month").agg(
+        F.count(F.lit(1)).alias("shipments"), F.avg("shipping_time").alias("avg_shipping_time"))
+
+
+def warehouse_monthly_shipping_time_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    s, t = _load(spark, tables_dir, "shipments", "transit_times")
+    return warehouse_monthly_shipping_time(s, t)
