@@ -83,3 +83,44 @@ def test_json_records_match_brute_force(spark, request, which):
     assert sorted(got, key=repr) == expected
     assert {r["doc_id"] for r in bad_documents(docs).collect()} == bad
     assert len(expected) > 0
+
+
+MISSING = {"", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
+           "NaN", "nan", "-NaN", "-nan", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"}
+
+
+def _wall_clock(text):
+    import datetime as dt
+    import re
+    return dt.datetime.fromisoformat(re.sub(r"(Z|[+-]\d\d:?\d\d)$", "", text))
+
+
+def test_wall_clock_and_job_from_json_match_brute_force(spark, sf_mid):
+    from stockyard.plans.retail_job import retail_etl_from_json_from_tables
+    from stockyard.plans.retail_sources import invoice_wall_clock_time_from_tables
+
+    expected, _ = brute_force(f"{sf_mid}/retail_json_docs.parquet")
+    times = {(r["doc_id"], r["record"]): r["local_time"]
+             for r in invoice_wall_clock_time_from_tables(spark, sf_mid).collect()}
+    raw_dates = {}
+    for d in pq.read_table(f"{sf_mid}/retail_json_docs.parquet").to_pylist():
+        parsed = _obj_rows(d["doc_id"], d["layout"], d["body"])
+        for rec, obj in parsed or []:
+            if obj.get("InvoiceDate") is not None:
+                raw_dates[(d["doc_id"], rec)] = obj["InvoiceDate"]
+    assert times == {k: _wall_clock(v) for k, v in raw_dates.items()}
+
+    complete = set()
+    for row in expected:
+        values = dict(zip(FIELDS, row[2:]))
+        if any(v is None or (isinstance(v, str) and v in MISSING) or (isinstance(v, float) and math.isnan(v))
+               for v in values.values()):
+            continue
+        values["InvoiceDate"] = _wall_clock(raw_dates[(row[0], row[1])])
+        values["CustomerID"] = str(float(values["CustomerID"]))
+        values["Quantity"] = int(values["Quantity"])
+        complete.add(tuple(values[f] for f in FIELDS))
+    got = retail_etl_from_json_from_tables(spark, sf_mid).collect()
+    got_rows = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in got]
+    assert len(got_rows) == len(set(got_rows))
+    assert set(got_rows) == complete
