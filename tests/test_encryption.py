@@ -8,7 +8,6 @@ import os
 from contextlib import redirect_stdout
 
 import pytest
-from pyspark.sql import functions as F
 
 from stockyard.functions.text import float_to_string
 from stockyard.plans.retail_security import decrypt_customer_ids, encrypt_customer_ids

@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from stockyard.functions.datetimes import wall_clock_timestamp
 from stockyard.functions.text import float_to_string

@@ -39,6 +39,8 @@ def d(month, day):
 
 @pytest.fixture()
 def hand_tables(spark):
+    # made-up shipments and changes for the test: repeated updates, an update after a delete,
+    # an unknown id and an update to a null date
     shipments = spark.createDataFrame(
         [(1, 1, 1, d(7, 1)), (2, 1, 2, d(7, 1)), (3, 3, 1, d(7, 2)), (4, 4, 1, d(7, 3))], SHIPMENTS)
     transit = spark.createDataFrame(

@@ -19,6 +19,7 @@ def d(s):
 
 @pytest.fixture()
 def t(spark):
+    # small made-up tables for the test, with names shared across ids and an idle supplier
     return {
         "suppliers": spark.createDataFrame([(1, "Acme"), (2, "Acme"), (3, "Bolt"), (4, "Idle")], SUPPLIERS),
         "products": spark.createDataFrame([(1, "nut", "hardware", Decimal(10)), (2, "nut", "food", Decimal(20)),
