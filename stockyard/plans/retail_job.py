@@ -4,7 +4,7 @@ Steps, in order:
 
 1. Save the input unchanged as the raw-copy table.
 2. Drop rows with a missing value in any of the eight data columns (null, NaN, or a missing
-   token); optionally number rows first (``position_col``), as the job did when it was shipped.
+   token); optionally number rows first (``position_col``), as the job's first release did.
 3. Reduce exact repeats over the eight columns to one row.
 4. Gate: fail if a missing value or a repeated row remains.
 5. InvoiceDate text to a zone-less timestamp (unparseable text fails the job); CustomerID to
@@ -22,7 +22,7 @@ re-run the cleaning. The two conversions are cheap column expressions applied on
 
 With ``position_col`` set, the position column is unique on every row, so steps 3 and the
 repeat check of step 4 cannot remove or find anything; they are skipped rather than run as a
-full shuffle that does nothing, and repeated lines reach the sales table, as in the shipped job.
+full shuffle that does nothing, and repeated lines reach the sales table, as in the job's first release.
 """
 
 from __future__ import annotations
@@ -195,7 +195,7 @@ def retail_etl_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def retail_etl_positional_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The job as shipped: a 0-based ``index`` in line order survives the cleaning."""
+    """The job as first released: a 0-based ``index`` in line order survives the cleaning."""
     result = run_retail_job(spark, _raw(spark, tables_dir), new_database(spark, "retail"),
                             position_col="index")
     return result.clean

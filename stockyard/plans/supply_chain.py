@@ -1,9 +1,9 @@
 """Supply-chain reports over suppliers, products, warehouses, orders, shipments and transit times.
 
 Each report is written as a function of DataFrames and a companion ``*_from_tables(spark,
-tables_dir)`` entry point that loads the Parquet tables. The reports keep the source queries'
-meaning exactly (names merge where the source groups by name, an order counts once per shipment
-where the source joins shipments, and so on) but are planned for large tables:
+tables_dir)`` entry point that loads the Parquet tables. Each report keeps its defined
+meaning exactly (names merge where a report groups by name, an order counts once per shipment
+where a report joins shipments, and so on) but is planned for large tables:
 
 * Fact tables are aggregated down to their join keys *before* joining dimension tables, so a
   hot product or supplier becomes a single pre-aggregated row instead of a skewed join key, and
@@ -279,7 +279,7 @@ def supplier_yoy_change(orders: DataFrame, products: DataFrame, suppliers: DataF
                         threshold_pct: int = 20) -> DataFrame:
     """Supplier-years whose value moved by more than ``threshold_pct`` against the year before.
 
-    ``lag`` over each supplier's years replaces the source's self-join; the previous row counts
+    ``lag`` over each supplier's years replaces a self-join of the yearly values; the previous row counts
     only when it is exactly the previous calendar year. The window is partitioned by supplier
     and runs over the yearly aggregate, a handful of rows per supplier. The filter is exact:
     |current - previous| * 100 > threshold * |previous|, so exactly the threshold stays out, and

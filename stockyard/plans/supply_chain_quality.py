@@ -1,6 +1,6 @@
 """Loading the supply-chain model into the catalog and checking its keys and references.
 
-The source declares a primary key on the first column of each table and four references; the
+The model declares a primary key on the first column of each table and four references; the
 tables are loaded as given and the problems are reported, not removed, so the reports can gate
 a load or be inspected afterwards.
 """

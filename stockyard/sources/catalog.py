@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Write modes of the reference job's sinks and the Spark save modes they map onto.
+# Write modes of the table sinks and the Spark save modes they map onto.
 MODES = {
     "append": "append",
     "replace": "overwrite",
