@@ -27,6 +27,7 @@ full shuffle that does nothing, and repeated lines reach the sales table, as in
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -164,8 +165,10 @@ def run_retail_job(spark: SparkSession, raw: DataFrame, database: str, mode: str
     ``rejected`` documents, if given, are kept aside in table ``rejected_documents``.
     """
     checkpoint_root(spark)
+    pool = ThreadPoolExecutor(max_workers=len(OUTPUT_TABLES) + 1)
+    pending = []
     if raw_copy:
-        write_table(raw, RAW_COPY_TABLE, database, mode)
+        pending.append(pool.submit(write_table, raw, RAW_COPY_TABLE, database, mode))
     if records:
         deduped = _dedupe_records(raw, RETAIL_FIELDS)
     else:
@@ -175,10 +178,17 @@ def run_retail_job(spark: SparkSession, raw: DataFrame, database: str, mode: str
     staged = deduped.checkpoint(eager=True)
     validate_clean(staged, check_repeats=position_col is None)
     clean = convert_retail_types(staged, date_pattern)
-    for spec in OUTPUT_TABLES:
-        write_keyed_table(spark, clean, spec, database, mode)
+    # The sinks are independent jobs over the staged rows; submitting them together lets their
+    # stages share the cluster instead of running one after another.
+    pending += [pool.submit(write_keyed_table, spark, clean, spec, database, mode)
+                for spec in OUTPUT_TABLES]
     if rejected is not None:
-        write_table(rejected, "rejected_documents", database, mode)
+        pending.append(pool.submit(write_table, rejected, "rejected_documents", database, mode))
+    try:
+        for job in pending:
+            job.result()
+    finally:
+        pool.shutdown(wait=True)
     return RetailJobResult(clean=clean, shape=table_shape(clean), database=database)
 
 
