@@ -7,6 +7,7 @@ a load or be inspected afterwards.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,8 +84,10 @@ def load_supply_chain(spark: SparkSession, tables_dir: str, database: str,
     Returns the load report computed over the stored tables.
     """
     source = _tables(spark, tables_dir)
-    for name, df in source.items():
-        write_table(df, name, database, mode)
+    # the six writes are independent jobs; run them together
+    with ThreadPoolExecutor(max_workers=len(source)) as pool:
+        for job in [pool.submit(write_table, df, name, database, mode) for name, df in source.items()]:
+            job.result()
     create_empty_table(spark, "shipment_history", SHIPMENT_HISTORY, database)
     stored = {name: spark.table(qualified(name, database)) for name in SUPPLY_CHAIN_KEYS}
     return load_report(stored)
