@@ -173,7 +173,10 @@ def apply_change_log(spark: SparkSession, state_root: str, shipments: DataFrame,
 
 
 def shipments_after_changes_committed_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the whole log as one committed version and read the shipments it holds."""
+    """Apply the whole log as one committed version of all three tables; read its shipments.
+
+    The version folder lives under the session's checkpoint folder, which is shared storage.
+    """
     shipments, transit, changes = _load(spark, tables_dir, "shipments", "transit_times",
                                         "shipment_changes")
     state = apply_change_log(spark, new_work_dir(spark, "changes"), shipments, transit, changes)
