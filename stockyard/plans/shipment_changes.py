@@ -10,6 +10,8 @@ left half-written by a failure is simply overwritten by the retry. One writer is
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,9 +117,12 @@ class ChangeLogState:
     def write(self, version: int, shipments: DataFrame, transit: DataFrame, history_rows: DataFrame,
               applied_through: int) -> None:
         base = f"{self.root}/v{version}"
-        shipments.write.mode("overwrite").parquet(f"{base}/shipments")
-        transit.write.mode("overwrite").parquet(f"{base}/transit_times")
-        history_rows.write.mode("overwrite").parquet(f"{base}/history")
+        parts = [(shipments, "shipments"), (transit, "transit_times"), (history_rows, "history")]
+        # three independent writes, run together; the marker is created only after all succeed
+        with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+            for job in [pool.submit(df.write.mode("overwrite").parquet, f"{base}/{name}")
+                        for df, name in parts]:
+                job.result()
         out = self._fs.create(self._marker(version), True)
         try:
             out.write(bytearray(str(applied_through).encode()))
