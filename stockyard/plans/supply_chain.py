@@ -341,9 +341,13 @@ def supplier_value_rank_by_year_from_tables(spark: SparkSession, tables_dir: str
 # --- order and shipment checks --------------------------------------------------------------
 
 def unshipped_orders(orders: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Orders that no shipment refers to, all order columns unchanged."""
-    return orders.join(shipments.select("order_id").where(F.col("order_id").isNotNull()),
-                       "order_id", "left_anti")
+    """Orders that no shipment refers to, all order columns unchanged.
+
+    Shipped order ids are deduplicated first (combined map-side), so an order shipped many
+    times is one row in the anti join.
+    """
+    shipped = shipments.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    return orders.join(shipped, "order_id", "left_anti")
 
 
 def unshipped_orders_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,21 +58,35 @@ def shared_names(suppliers: DataFrame, products: DataFrame, warehouses: DataFram
 def load_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, rows with a null or shared key, rows with an orphan reference.
 
-    One aggregation per table: rows are flagged for orphan references, counted per key value,
-    and the per-key counts summed.
+    Key problems come from row counts per key value. Orphans come from row counts per distinct
+    tuple of reference values, joined to each parent's distinct keys: a reference value held by
+    a large share of the rows is a single counted row by the time it is joined. The two
+    one-row results per table are combined by a union and a sum, never by a cross join.
     """
     parts = []
     for t, key in SUPPLY_CHAIN_KEYS.items():
-        refs = [(c, tables[p], pc) for child, c, p, pc in SUPPLY_CHAIN_REFERENCES if child == t]
-        flagged = flag_orphans(tables[t], refs, "__orphan")
-        per_key = flagged.groupBy(key).agg(
-            F.count(F.lit(1)).alias("n"), F.count_if("__orphan").alias("o"))
-        parts.append(per_key.agg(
-            F.lit(t).alias("table_name"),
+        df = tables[t]
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        keys = per_key.agg(
             F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows"),
             F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("n") > 1), F.col("n"))), F.lit(0))
             .cast("long").alias("key_problems"),
-            F.coalesce(F.sum("o"), F.lit(0)).cast("long").alias("orphan_references"),
+            F.lit(0).cast("long").alias("orphan_references"),
+        )
+        refs = [(c, tables[p], pc) for child, c, p, pc in SUPPLY_CHAIN_REFERENCES if child == t]
+        if refs:
+            tuples = df.groupBy(*[c for c, _, _ in refs]).agg(F.count(F.lit(1)).alias("n"))
+            flagged = flag_orphans(tuples, refs, "__orphan")
+            orphans = flagged.agg(
+                F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("key_problems"),
+                F.coalesce(F.sum(F.when(F.col("__orphan"), F.col("n"))), F.lit(0)).cast("long")
+                .alias("orphan_references"))
+            keys = keys.unionByName(orphans)
+        parts.append(keys.agg(
+            F.lit(t).alias("table_name"),
+            F.sum("rows").cast("long").alias("rows"),
+            F.sum("key_problems").cast("long").alias("key_problems"),
+            F.sum("orphan_references").cast("long").alias("orphan_references"),
         ))
     return reduce(DataFrame.unionByName, parts)
 
