@@ -14,8 +14,8 @@ with aggregations and joins instead of one change at a time:
   shipment changed millions of times is spread over many tasks.
 
 Per-id aggregates use ``max_by``/``min`` with map-side partial aggregation, so hot ids are
-combined before the shuffle; joins between changes and tables are equi-joins on the id, which
-adaptive execution splits when one id is skewed.
+combined before the shuffle; each change finds its shipment through ``lookup_join``, which sends
+the changes of hot ids to a broadcast of just those shipments.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stockyard.operators.joins import default_max_hot, hot_keys, lookup_join
 from stockyard.operators.ordering import dense_key, lag_in_key
 
 UPDATE = "UPDATE"
@@ -37,9 +38,11 @@ def first_deletes(changes: DataFrame) -> DataFrame:
 
 def changes_finding_shipments(shipments: DataFrame, changes: DataFrame) -> DataFrame:
     """The changes that find their shipment, with the shipment's input date as ``orig_date``."""
-    known = changes.join(
-        shipments.select("shipment_id", F.col("shipment_date").alias("orig_date")), "shipment_id")
-    with_del = known.join(first_deletes(changes), "shipment_id", "left")
+    hot = hot_keys(changes, "shipment_id", default_max_hot(changes))
+    known = lookup_join(
+        changes, shipments.select("shipment_id", F.col("shipment_date").alias("orig_date")),
+        "shipment_id", hot=hot)
+    with_del = lookup_join(known, first_deletes(changes), "shipment_id", "left", hot=hot)
     return with_del.where(F.col("del_seq").isNull() | (F.col("seq") <= F.col("del_seq"))).drop("del_seq")
 
 
@@ -100,9 +103,12 @@ def shipment_history(shipments: DataFrame, changes: DataFrame, start_after: int
 
 def ignored_changes(shipments: DataFrame, changes: DataFrame) -> DataFrame:
     """Changes that touch no shipment: ``reason`` 'unknown' (never an id) or 'deleted'."""
+    hot = hot_keys(changes, "shipment_id", default_max_hot(changes))
     ids = shipments.select("shipment_id").withColumn("__known", F.lit(True))
-    dels = first_deletes(changes.join(shipments.select("shipment_id"), "shipment_id", "left_semi"))
-    tagged = changes.join(ids, "shipment_id", "left").join(dels, "shipment_id", "left")
+    known = lookup_join(changes, shipments.select("shipment_id"), "shipment_id", "left_semi", hot=hot)
+    dels = first_deletes(known)
+    tagged = lookup_join(lookup_join(changes, ids, "shipment_id", "left", hot=hot),
+                         dels, "shipment_id", "left", hot=hot)
     reason = (
         F.when(F.col("__known").isNull(), F.lit("unknown"))
         .when(F.col("del_seq").isNotNull() & (F.col("seq") > F.col("del_seq")), F.lit("deleted"))

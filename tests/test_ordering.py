@@ -40,3 +40,15 @@ def test_lag_with_one_hot_key_spread_over_ranges(spark):
     assert got[(1, 0)] == (None, False)
     assert all(got[(1, i)] == ((i - 1) * 2, True) for i in range(1, 5000))
     assert got[(2, 0)] == (None, False) and got[(2, 9)] == (8, True)
+
+
+def test_lookup_join_splits_hot_keys(spark):
+    from stockyard.operators.joins import hot_keys, lookup_join
+    facts = spark.createDataFrame([(1, i) for i in range(3000)] + [(k, k) for k in range(2, 2000)]
+                                  + [(None, 0)], "k long, v long")
+    dims = spark.createDataFrame([(k, f"d{k}") for k in range(1, 1500)], "k long, name string")
+    assert hot_keys(facts, "k", 32) == [1]
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        got = sorted(map(tuple, lookup_join(facts, dims, "k", how, max_hot=32).collect()), key=repr)
+        expected = sorted(map(tuple, facts.join(dims, "k", how).collect()), key=repr)
+        assert got == expected, how
