@@ -91,18 +91,26 @@ class ChangeLogState:
         versions = [v for v in self.committed_versions() if at_most is None or v <= at_most]
         return versions[-1] if versions else None
 
-    def applied_through(self, version: int) -> int:
+    def _marker_values(self, version: int) -> tuple[int, int]:
+        """(last applied seq, highest history_id) recorded in a version's commit marker."""
         stream = self._fs.open(self._marker(version))
         try:
-            text = ""
+            data = bytearray()
             while True:
                 b = stream.read()
                 if b < 0:
                     break
-                text += chr(b)
+                data.append(b)
         finally:
             stream.close()
-        return int(text.strip() or "-1")
+        seq, _, last_id = data.decode().strip().partition(",")
+        return int(seq or "-1"), int(last_id or "0")
+
+    def applied_through(self, version: int) -> int:
+        return self._marker_values(version)[0]
+
+    def last_history_id(self, version: int) -> int:
+        return self._marker_values(version)[1]
 
     def shipments(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.root}/v{version}/shipments")
@@ -115,7 +123,7 @@ class ChangeLogState:
         return self.spark.read.schema(SHIPMENT_HISTORY).parquet(*paths)
 
     def write(self, version: int, shipments: DataFrame, transit: DataFrame, history_rows: DataFrame,
-              applied_through: int) -> None:
+              applied_through: int, last_history_id: int) -> None:
         base = f"{self.root}/v{version}"
         parts = [(shipments, "shipments"), (transit, "transit_times"), (history_rows, "history")]
         # three independent writes, run together; the marker is created only after all succeed
@@ -125,7 +133,7 @@ class ChangeLogState:
                 job.result()
         out = self._fs.create(self._marker(version), True)
         try:
-            out.write(bytearray(str(applied_through).encode()))
+            out.write(bytearray(f"{applied_through},{last_history_id}".encode()))
         finally:
             out.close()
 
@@ -133,7 +141,7 @@ class ChangeLogState:
         """Version 0: the input tables and an empty history (kept if already committed)."""
         if self.latest() is None:
             empty = self.spark.createDataFrame([], SHIPMENT_HISTORY)
-            self.write(0, shipments, transit, empty, -1)
+            self.write(0, shipments, transit, empty, -1, 0)
         return 0
 
     def apply(self, changes: DataFrame, version: int) -> bool:
@@ -148,22 +156,24 @@ class ChangeLogState:
         if prev is None:
             raise RuntimeError("the change-log state has no base version")
         bounds = changes.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-        done = self.applied_through(prev)
+        done, last_id = self._marker_values(prev)
         if bounds["lo"] is None:
             self.write(version, self.shipments(prev), self.transit_times(prev),
-                       self.spark.createDataFrame([], SHIPMENT_HISTORY), done)
+                       self.spark.createDataFrame([], SHIPMENT_HISTORY), done, last_id)
             return True
         if bounds["lo"] <= done:
             raise ValueError(f"change seq {bounds['lo']} arrived after seq {done} was applied")
         shipments, transit = self.shipments(prev), self.transit_times(prev)
-        last_id = self.history(prev).agg(F.max("history_id").alias("m")).first()["m"] or 0
         staged = changes.checkpoint(eager=True)
+        rows = shipment_history(shipments, staged, start_after=last_id).checkpoint(eager=True)
+        added = rows.agg(F.max("history_id").alias("m")).first()["m"]
         self.write(
             version,
             shipments_after_changes(shipments, staged),
             transit_times_after_changes(transit, staged),
-            shipment_history(shipments, staged, start_after=last_id),
+            rows,
             int(bounds["hi"]),
+            int(added) if added is not None else last_id,
         )
         return True
 
