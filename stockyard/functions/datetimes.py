@@ -45,9 +45,16 @@ def guess_pattern(df: DataFrame, column: str) -> str:
 
 
 def parse_timestamp(col: str | Column, pattern: str) -> Column:
-    """Text to timestamp_ntz with ``pattern``; unparseable non-null text fails the job."""
+    """Text to timestamp_ntz with ``pattern``; unparseable non-null text fails the job.
+
+    The failure does not depend on ANSI mode: with it the parse itself raises, without it the
+    null result of non-null text raises.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_timestamp_ntz(c, F.lit(pattern))
+    parsed = F.to_timestamp_ntz(c, F.lit(pattern))
+    bad = c.isNotNull() & parsed.isNull()
+    message = F.concat(F.lit(f"text does not match {pattern}: "), c)
+    return F.when(bad, F.raise_error(message).cast("timestamp_ntz")).otherwise(parsed)
 
 
 def parse_datetime(df: DataFrame, column: str, pattern: str | None = None) -> DataFrame:

@@ -77,3 +77,18 @@ def test_wall_clock_time(spark):
     bad = spark.createDataFrame([("12/1/2010 8:26",)], "s string")
     with pytest.raises(Exception):
         bad.select(wall_clock_timestamp("s")).collect()
+
+
+def test_bad_date_fails_without_ansi_mode(spark):
+    from stockyard.functions.datetimes import parse_timestamp
+    bad = spark.createDataFrame([("12/1/2010 8:26",), ("not a date",)], "s string")
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        with pytest.raises(Exception):
+            bad.select(parse_timestamp("s", "M/d/yyyy H:mm")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
+    good = spark.createDataFrame([("12/1/2010 8:26",), (None,)], "s string")
+    assert [r[0] for r in good.select(parse_timestamp("s", "M/d/yyyy H:mm")).collect()] == [
+        dt.datetime(2010, 12, 1, 8, 26), None]
