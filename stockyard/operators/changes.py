@@ -46,9 +46,13 @@ def changes_finding_shipments(shipments: DataFrame, changes: DataFrame) -> DataF
     return with_del.where(F.col("del_seq").isNull() | (F.col("seq") <= F.col("del_seq"))).drop("del_seq")
 
 
-def shipments_after_changes(shipments: DataFrame, changes: DataFrame) -> DataFrame:
-    """Shipments after the log: updated dates set (even to null), deleted shipments removed."""
-    found = changes_finding_shipments(shipments, changes)
+def shipments_after_changes(shipments: DataFrame, changes: DataFrame,
+                            found: DataFrame | None = None) -> DataFrame:
+    """Shipments after the log: updated dates set (even to null), deleted shipments removed.
+
+    ``found`` may pass ``changes_finding_shipments(shipments, changes)`` already computed.
+    """
+    found = found if found is not None else changes_finding_shipments(shipments, changes)
     last_update = found.where(F.col("op") == UPDATE).groupBy("shipment_id").agg(
         F.max_by(F.struct(F.col("shipment_date").alias("d")), F.col("seq")).alias("u"))
     deleted = found.where(F.col("op") == DELETE).select("shipment_id").distinct()
@@ -75,14 +79,17 @@ def transit_times_after_changes(transit_times: DataFrame, changes: DataFrame) ->
 
 
 def shipment_history(shipments: DataFrame, changes: DataFrame, start_after: int = 0,
-                     changed_at_default: F.Column | None = None) -> DataFrame:
+                     changed_at_default: F.Column | None = None,
+                     found: DataFrame | None = None) -> DataFrame:
     """One audit row per change that finds its shipment, ids continuing after ``start_after``.
 
     Columns: history_id, shipment_id, operation_type, old_shipment_date, new_shipment_date,
     change_timestamp. ``history_id`` follows ``seq``. Without a ``changed_at`` value the
-    timestamp defaults to the current local time.
+    timestamp defaults to the current local time. ``found`` may pass the changes that find
+    their shipment, already computed.
     """
-    found = changes_finding_shipments(shipments, changes).select(
+    found = found if found is not None else changes_finding_shipments(shipments, changes)
+    found = found.select(
         "seq", "shipment_id", "op", "orig_date",
         F.when(F.col("op") == UPDATE, F.col("shipment_date")).alias("new_date"),
         F.coalesce(F.col("changed_at"), changed_at_default if changed_at_default is not None

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.operators.changes import (
+    changes_finding_shipments,
     ignored_changes,
     shipment_history,
     shipments_after_changes,
@@ -165,11 +166,12 @@ class ChangeLogState:
             raise ValueError(f"change seq {bounds['lo']} arrived after seq {done} was applied")
         shipments, transit = self.shipments(prev), self.transit_times(prev)
         staged = changes.checkpoint(eager=True)
-        rows = shipment_history(shipments, staged, start_after=last_id).checkpoint(eager=True)
+        found = changes_finding_shipments(shipments, staged).checkpoint(eager=True)
+        rows = shipment_history(shipments, staged, start_after=last_id, found=found).checkpoint(eager=True)
         added = rows.agg(F.max("history_id").alias("m")).first()["m"]
         self.write(
             version,
-            shipments_after_changes(shipments, staged),
+            shipments_after_changes(shipments, staged, found=found),
             transit_times_after_changes(transit, staged),
             rows,
             int(bounds["hi"]),
