@@ -167,15 +167,16 @@ class ChangeLogState:
         shipments, transit = self.shipments(prev), self.transit_times(prev)
         staged = changes.checkpoint(eager=True)
         found = changes_finding_shipments(shipments, staged).checkpoint(eager=True)
-        rows = shipment_history(shipments, staged, start_after=last_id, found=found).checkpoint(eager=True)
-        added = rows.agg(F.max("history_id").alias("m")).first()["m"]
+        rows = shipment_history(shipments, staged, start_after=last_id, found=found)
+        # every change that finds its shipment logs one row, numbered densely after last_id
+        highest = last_id + found.count()
         self.write(
             version,
             shipments_after_changes(shipments, staged, found=found),
             transit_times_after_changes(transit, staged),
             rows,
             int(bounds["hi"]),
-            int(added) if added is not None else last_id,
+            highest,
         )
         return True
 
