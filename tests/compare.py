@@ -31,8 +31,10 @@ def _norm(v, digits: int = 9):
             return "nan"
         if v == 0:
             return 0.0
+        # nine significant digits, but never finer than 1e-10: values near zero that come from
+        # a difference of nearly equal numbers carry summation-order noise of that size
         mag = math.floor(math.log10(abs(v)))
-        return round(v, digits - 1 - mag)
+        return round(v, min(digits - 1 - mag, 10))
     if isinstance(v, decimal.Decimal):
         return _norm(float(v), digits) if v != v.to_integral_value() else float(v)
     if isinstance(v, bool):
