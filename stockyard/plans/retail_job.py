@@ -27,6 +27,7 @@ full shuffle that does nothing, and repeated lines reach the sales table, as in
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -52,6 +53,8 @@ from stockyard.sources.workbooks import read_workbooks
 
 INVOICE_DATE_PATTERN = "M/d/yyyy H:mm"
 
+log = logging.getLogger(__name__)
+
 RAW_COPY_TABLE = "raw_online_retail"
 
 # The three keyed output tables: (table, key column, columns, distinct rows, key order).
@@ -189,7 +192,10 @@ def run_retail_job(spark: SparkSession, raw: DataFrame, database: str, mode: str
             job.result()
     finally:
         pool.shutdown(wait=True)
-    return RetailJobResult(clean=clean, shape=table_shape(clean), database=database)
+    shape = table_shape(clean)
+    rows, columns = shape.first()
+    log.info("retail job wrote %s: cleaned table has %d rows and %d columns", database, rows, columns)
+    return RetailJobResult(clean=clean, shape=shape, database=database)
 
 
 # --- entry points over a folder of tables -----------------------------------------------------
