@@ -195,3 +195,19 @@ def customer_rfm(raw: DataFrame) -> DataFrame:
 
 def customer_rfm_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_rfm(_raw(spark, tables_dir))
+
+
+def cancellations_by_country(raw: DataFrame) -> DataFrame:
+    """Per Country text (null one group): all lines, cancelled lines, their share and the sales
+    value the cancellations took back (a negative number)."""
+    cancelled = F.col("InvoiceNo").startswith("C")
+    return raw.select(F.col("Country").alias("country"), cancelled.alias("c"), line_value().alias("v")) \
+        .groupBy("country").agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if("c").alias("cancelled_lines"),
+            F.sum(F.when(F.col("c"), F.col("v"))).alias("cancelled_value"),
+        ).withColumn("cancel_rate", F.col("cancelled_lines") / F.col("lines"))
+
+
+def cancellations_by_country_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return cancellations_by_country(_raw(spark, tables_dir))

@@ -455,3 +455,20 @@ def warehouse_monthly_shipping_time(shipments: DataFrame, transit_times: DataFra
 def warehouse_monthly_shipping_time_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     s, t = _load(spark, tables_dir, "shipments", "transit_times")
     return warehouse_monthly_shipping_time(s, t)
+
+
+def supplier_category_value(orders: DataFrame, products: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """Exact ordered value and units per supplier and product category (orders of known
+    suppliers and products), to see which suppliers carry which categories."""
+    q = _quantity_by(orders.where(F.col("supplier_id").isNotNull() & F.col("product_id").isNotNull()),
+                     "supplier_id", "product_id")
+    known = q.join(suppliers.select("supplier_id"), "supplier_id", "left_semi")
+    valued = known.join(products.select("product_id", "category", "unit_price"), "product_id")
+    return valued.groupBy("supplier_id", "category").agg(
+        _money(F.sum(_value())).alias("total_value"),
+        F.sum("qty").cast("long").alias("total_quantity"))
+
+
+def supplier_category_value_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    o, p, s = _load(spark, tables_dir, "purchase_orders", "products", "suppliers")
+    return supplier_category_value(o, p, s)

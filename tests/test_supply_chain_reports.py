@@ -26,6 +26,8 @@ REPORTS = {
     "monthly_shipments_by_warehouse": sc.monthly_shipments_by_warehouse_from_tables,
     "warehouse_shipping_time_by_shipment": sc.warehouse_shipping_time_by_shipment_from_tables,
     "transit_times_without_shipment": sc.transit_times_without_shipment_from_tables,
+    "warehouse_monthly_shipping_time": sc.warehouse_monthly_shipping_time_from_tables,
+    "supplier_category_value": sc.supplier_category_value_from_tables,
 }
 
 
