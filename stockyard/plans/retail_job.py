@@ -223,14 +223,20 @@ def _table_after_job(spark: SparkSession, tables_dir: str, table: str) -> DataFr
 
 
 def retail_products_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the job into a fresh database; return its products table (distinct code,
+    description and price with a dense product_id)."""
     return _table_after_job(spark, tables_dir, "products")
 
 
 def retail_customers_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the job into a fresh database; return its customers table (distinct customer text
+    and country with a dense customer_id)."""
     return _table_after_job(spark, tables_dir, "customers")
 
 
 def retail_sales_table_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Run the job into a fresh database; return its sales_transactions table (five columns of
+    every cleaned line, repeats kept, with a dense order_id)."""
     return _table_after_job(spark, tables_dir, "sales_transactions")
 
 
@@ -259,6 +265,9 @@ def retail_stockcode_conflicts(clean: DataFrame) -> DataFrame:
 
 
 def retail_stockcode_conflicts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock codes with two or more distinct (Description, UnitPrice) product rows; reads the
+    Parquet tables under ``tables_dir``.
+    """
     return retail_stockcode_conflicts(clean_retail_lines(_raw(spark, tables_dir)))
 
 
@@ -270,6 +279,9 @@ def retail_customer_country_conflicts(clean: DataFrame) -> DataFrame:
 
 
 def retail_customer_country_conflicts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers (as text) recorded with two or more distinct Country texts; reads the Parquet
+    tables under ``tables_dir``.
+    """
     return retail_customer_country_conflicts(clean_retail_lines(_raw(spark, tables_dir)))
 
 

@@ -38,20 +38,29 @@ def retail_duplicate_report_from_tables(spark: SparkSession, tables_dir: str) ->
 
 
 def retail_outliers_zscore_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines whose Quantity and UnitPrice both lie under three sample deviations of their
+    column means (a missing value drops the line)."""
     return outliers_zscore(_raw(spark, tables_dir), MEASURES, z_thresh=3.0)
 
 
 def retail_outliers_iqr_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines with no present Quantity or UnitPrice beyond 1.5 interquartile ranges of the
+    exact quartiles (a missing value never drops a line)."""
     return outliers_iqr(_raw(spark, tables_dir), MEASURES, iqr_factor=1.5)
 
 
 def retail_outliers_iqr_approx_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The interquartile filter on Quantity and UnitPrice with approximate quartiles from one
+    mergeable sketch pass, for columns too large for exact percentiles."""
     return outliers_iqr_approx(_raw(spark, tables_dir), MEASURES, iqr_factor=1.5)
 
 
 def retail_scale_minmax_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines with Quantity and UnitPrice rescaled linearly onto 0..1 (missing stays null)."""
     return scale_minmax(_raw(spark, tables_dir), MEASURES, (0.0, 1.0))
 
 
 def retail_scale_standard_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw lines with Quantity and UnitPrice standardised to zero mean and unit population
+    deviation (missing stays null, a constant column becomes 0)."""
     return scale_standard(_raw(spark, tables_dir), MEASURES)

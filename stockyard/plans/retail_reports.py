@@ -41,6 +41,9 @@ def revenue_by_country_month(raw: DataFrame) -> DataFrame:
 
 
 def revenue_by_country_month_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales value, lines and distinct invoices per Country text and calendar month; reads the
+    Parquet tables under ``tables_dir``.
+    """
     return revenue_by_country_month(_raw(spark, tables_dir))
 
 
@@ -56,6 +59,9 @@ def top_products_by_revenue(raw: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_products_by_revenue_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` stock codes with the highest sales value, ranked 1..k (ties by code); reads the
+    Parquet tables under ``tables_dir``.
+    """
     return top_products_by_revenue(_raw(spark, tables_dir))
 
 
@@ -74,6 +80,9 @@ def customer_summary(raw: DataFrame) -> DataFrame:
 
 
 def customer_summary_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: distinct invoices, lines, sales value, first and last invoice time; reads the
+    Parquet tables under ``tables_dir``.
+    """
     return customer_summary(_raw(spark, tables_dir))
 
 
@@ -89,6 +98,9 @@ def invoice_totals(raw: DataFrame) -> DataFrame:
 
 
 def invoice_totals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per invoice: lines, units, sales value, earliest time and whether it is a cancellation;
+    reads the Parquet tables under ``tables_dir``.
+    """
     return invoice_totals(_raw(spark, tables_dir))
 
 
@@ -104,6 +116,9 @@ def daily_sales(raw: DataFrame) -> DataFrame:
 
 
 def daily_sales_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per calendar day: sales value, distinct invoices and distinct known customers; reads the
+    Parquet tables under ``tables_dir``.
+    """
     return daily_sales(_raw(spark, tables_dir))
 
 
@@ -120,6 +135,9 @@ def cancellations_by_product(raw: DataFrame) -> DataFrame:
 
 
 def cancellations_by_product_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stock code with a cancelled line: cancelled lines and units against all its lines; reads
+    the Parquet tables under ``tables_dir``.
+    """
     return cancellations_by_product(_raw(spark, tables_dir))
 
 
@@ -144,6 +162,9 @@ def monthly_cohorts(raw: DataFrame) -> DataFrame:
 
 
 def monthly_cohorts_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers per month of first purchase, counted in each later month in which they buy; reads
+    the Parquet tables under ``tables_dir``.
+    """
     return monthly_cohorts(_raw(spark, tables_dir))
 
 
@@ -172,6 +193,9 @@ def product_yoy_change(raw: DataFrame, threshold_pct: int = 20) -> DataFrame:
 
 
 def product_yoy_change_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock codes whose yearly sales value moved by more than ``threshold_pct`` percent; reads the
+    Parquet tables under ``tables_dir``.
+    """
     return product_yoy_change(_raw(spark, tables_dir))
 
 
@@ -194,6 +218,10 @@ def customer_rfm(raw: DataFrame) -> DataFrame:
 
 
 def customer_rfm_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per customer: recency (days from the last purchase to the export's last day), frequency
+    (distinct invoices) and monetary value (sales value), for segmenting customers; reads the
+    Parquet tables under ``tables_dir``.
+    """
     return customer_rfm(_raw(spark, tables_dir))
 
 
@@ -210,4 +238,8 @@ def cancellations_by_country(raw: DataFrame) -> DataFrame:
 
 
 def cancellations_by_country_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per Country text (null one group): all lines, cancelled lines, their share and the sales
+    value the cancellations took back (a negative number); reads the Parquet tables under
+    ``tables_dir``.
+    """
     return cancellations_by_country(_raw(spark, tables_dir))

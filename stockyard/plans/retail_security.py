@@ -19,6 +19,9 @@ def decrypt_customer_ids(tokens: DataFrame, key_hex: str) -> DataFrame:
 
 
 def encrypt_customer_ids_from_tables(spark: SparkSession, tables_dir: str, key_hex: str) -> DataFrame:
+    """line_no and the AES-GCM token of CustomerID's text (17850.0); null stays null; reads the
+    Parquet tables under ``tables_dir``.
+    """
     return encrypt_customer_ids(load_table(spark, tables_dir, "retail_raw"), key_hex)
 
 

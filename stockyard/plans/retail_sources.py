@@ -29,6 +29,9 @@ def invoice_wall_clock_time(records: DataFrame) -> DataFrame:
 
 
 def invoice_wall_clock_time_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset-bearing invoice times as the wall-clock timestamps written before the offset; reads
+    the Parquet tables under ``tables_dir``.
+    """
     return invoice_wall_clock_time(read_retail_json_docs_from_tables(spark, tables_dir))
 
 

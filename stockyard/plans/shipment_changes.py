@@ -33,16 +33,25 @@ def _load(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
 
 
 def shipments_after_changes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments after the log: updated dates set (even to null), deleted shipments removed; reads
+    the Parquet tables under ``tables_dir``.
+    """
     shipments, changes = _load(spark, tables_dir, "shipments", "shipment_changes")
     return shipments_after_changes(shipments, changes)
 
 
 def transit_times_after_changes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transit rows after the log: the last UPDATE per id sets date and duration (even null); reads
+    the Parquet tables under ``tables_dir``.
+    """
     transit, changes = _load(spark, tables_dir, "transit_times", "shipment_changes")
     return transit_times_after_changes(transit, changes)
 
 
 def ignored_shipment_changes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes that touch no shipment: ``reason`` 'unknown' (never an id) or 'deleted'; reads the
+    Parquet tables under ``tables_dir``.
+    """
     shipments, changes = _load(spark, tables_dir, "shipments", "shipment_changes")
     return ignored_changes(shipments, changes)
 

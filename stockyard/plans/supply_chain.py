@@ -52,6 +52,9 @@ def quantity_shipped_by_category(products: DataFrame, orders: DataFrame,
 
 
 def quantity_shipped_by_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ordered quantity per category over shipped orders, an order counted once per shipment; reads
+    the Parquet tables under ``tables_dir``.
+    """
     products, orders, shipments = _load(spark, tables_dir, "products", "purchase_orders", "shipments")
     return quantity_shipped_by_category(products, orders, shipments)
 
@@ -103,6 +106,9 @@ def warehouse_shipping_time(warehouses: DataFrame, shipments: DataFrame,
 
 
 def warehouse_shipping_time_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean transit time per warehouse name over all (shipment, transit row) pairs of a date; reads
+    the Parquet tables under ``tables_dir``.
+    """
     w, s, t = _load(spark, tables_dir, "warehouses", "shipments", "transit_times")
     return warehouse_shipping_time(w, s, t)
 
@@ -133,6 +139,9 @@ def value_by_supplier(suppliers: DataFrame, orders: DataFrame, products: DataFra
 
 
 def value_by_supplier_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ordered value per supplier name (ids sharing a name merge), shipped or not; reads the
+    Parquet tables under ``tables_dir``.
+    """
     s, o, p = _load(spark, tables_dir, "suppliers", "purchase_orders", "products")
     return value_by_supplier(s, o, p)
 
@@ -148,6 +157,9 @@ def value_by_category(products: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def value_by_category_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ordered value per category, shipped or not; reads the Parquet tables under
+    ``tables_dir``.
+    """
     p, o = _load(spark, tables_dir, "products", "purchase_orders")
     return value_by_category(p, o)
 
@@ -167,6 +179,9 @@ def category_value_share(products: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def category_value_share_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's ordered value and its percentage of all categories' value; reads the Parquet
+    tables under ``tables_dir``.
+    """
     p, o = _load(spark, tables_dir, "products", "purchase_orders")
     return category_value_share(p, o)
 
@@ -187,6 +202,9 @@ def top_products_by_quantity(products: DataFrame, orders: DataFrame, k: int = 5)
 
 
 def top_products_by_quantity_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` product names with the largest ordered quantity (a null total ranks first); reads
+    the Parquet tables under ``tables_dir``.
+    """
     p, o = _load(spark, tables_dir, "products", "purchase_orders")
     return top_products_by_quantity(p, o)
 
@@ -271,6 +289,9 @@ def supplier_yearly_value(orders: DataFrame, products: DataFrame, suppliers: Dat
 
 
 def supplier_yearly_value_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ordered value per (supplier_id, calendar year); a null order date is its own year;
+    reads the Parquet tables under ``tables_dir``.
+    """
     o, p, s = _load(spark, tables_dir, "purchase_orders", "products", "suppliers")
     return supplier_yearly_value(o, p, s)
 
@@ -307,6 +328,9 @@ def supplier_yoy_change(orders: DataFrame, products: DataFrame, suppliers: DataF
 
 
 def supplier_yoy_change_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Supplier-years whose value moved by more than ``threshold_pct`` against the year before;
+    reads the Parquet tables under ``tables_dir``.
+    """
     o, p, s = _load(spark, tables_dir, "purchase_orders", "products", "suppliers")
     return supplier_yoy_change(o, p, s)
 
@@ -334,6 +358,9 @@ def supplier_value_rank_by_year(orders: DataFrame, products: DataFrame, supplier
 
 
 def supplier_value_rank_by_year_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``k`` suppliers with the highest ordered value in each calendar year; reads the Parquet
+    tables under ``tables_dir``.
+    """
     o, p, s = _load(spark, tables_dir, "purchase_orders", "products", "suppliers")
     return supplier_value_rank_by_year(o, p, s)
 
@@ -351,6 +378,9 @@ def unshipped_orders(orders: DataFrame, shipments: DataFrame) -> DataFrame:
 
 
 def unshipped_orders_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders that no shipment refers to, all order columns unchanged; reads the Parquet tables
+    under ``tables_dir``.
+    """
     o, s = _load(spark, tables_dir, "purchase_orders", "shipments")
     return unshipped_orders(o, s)
 
@@ -365,6 +395,9 @@ def shipments_before_order(shipments: DataFrame, orders: DataFrame) -> DataFrame
 
 
 def shipments_before_order_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments dated before their own order, with how many days early; reads the Parquet tables
+    under ``tables_dir``.
+    """
     s, o = _load(spark, tables_dir, "shipments", "purchase_orders")
     return shipments_before_order(s, o)
 
@@ -389,6 +422,9 @@ def order_fulfilment_days_by_supplier(orders: DataFrame, shipments: DataFrame) -
 
 
 def order_fulfilment_days_by_supplier_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per supplier: orders with a dated shipment, mean and largest wait to the first one; reads
+    the Parquet tables under ``tables_dir``.
+    """
     o, s = _load(spark, tables_dir, "purchase_orders", "shipments")
     return order_fulfilment_days_by_supplier(o, s)
 
@@ -407,6 +443,9 @@ def monthly_shipments_by_warehouse(shipments: DataFrame, orders: DataFrame) -> D
 
 
 def monthly_shipments_by_warehouse_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Shipments and the quantity of their orders per warehouse and calendar month; reads the
+    Parquet tables under ``tables_dir``.
+    """
     s, o = _load(spark, tables_dir, "shipments", "purchase_orders")
     return monthly_shipments_by_warehouse(s, o)
 
@@ -427,6 +466,9 @@ def warehouse_shipping_time_by_shipment(warehouses: DataFrame, shipments: DataFr
 
 
 def warehouse_shipping_time_by_shipment_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per warehouse id: shipments with a transit row and their unrounded mean transit time; reads
+    the Parquet tables under ``tables_dir``.
+    """
     w, s, t = _load(spark, tables_dir, "warehouses", "shipments", "transit_times")
     return warehouse_shipping_time_by_shipment(w, s, t)
 
@@ -438,6 +480,9 @@ def transit_times_without_shipment(transit_times: DataFrame, shipments: DataFram
 
 
 def transit_times_without_shipment_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Transit rows whose date_id is no shipment's id (the by-id summary drops them); reads the
+    Parquet tables under ``tables_dir``.
+    """
     t, s = _load(spark, tables_dir, "transit_times", "shipments")
     return transit_times_without_shipment(t, s)
 
@@ -453,6 +498,10 @@ def warehouse_monthly_shipping_time(shipments: DataFrame, transit_times: DataFra
 
 
 def warehouse_monthly_shipping_time_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per warehouse id and calendar month of shipment: shipments with their own transit row and
+    the unrounded mean transit time, to follow each warehouse's speed over time; reads the
+    Parquet tables under ``tables_dir``.
+    """
     s, t = _load(spark, tables_dir, "shipments", "transit_times")
     return warehouse_monthly_shipping_time(s, t)
 
@@ -470,5 +519,9 @@ def supplier_category_value(orders: DataFrame, products: DataFrame, suppliers: D
 
 
 def supplier_category_value_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ordered value and units per supplier and product category (orders of known suppliers
+    and products), to see which suppliers carry which categories; reads the Parquet tables under
+    ``tables_dir``.
+    """
     o, p, s = _load(spark, tables_dir, "purchase_orders", "products", "suppliers")
     return supplier_category_value(o, p, s)

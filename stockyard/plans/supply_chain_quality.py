@@ -108,17 +108,29 @@ def load_supply_chain(spark: SparkSession, tables_dir: str, database: str,
 
 
 def supply_chain_load_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the six typed tables and an empty ``shipment_history`` to ``database``; reads the
+    Parquet tables under ``tables_dir``.
+    """
     return load_supply_chain(spark, tables_dir, new_database(spark, "supply_chain"))
 
 
 def supply_chain_primary_key_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table, key values that are null or held by two or more rows; reads the Parquet tables
+    under ``tables_dir``.
+    """
     return primary_key_problems(_tables(spark, tables_dir))
 
 
 def supply_chain_foreign_key_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per declared reference, non-null child values without a parent and their row counts; reads
+    the Parquet tables under ``tables_dir``.
+    """
     return foreign_key_problems(_tables(spark, tables_dir))
 
 
 def shared_names_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Non-null names held by two or more distinct ids, per table (the by-name reports merge them);
+    reads the Parquet tables under ``tables_dir``.
+    """
     t = _tables(spark, tables_dir)
     return shared_names(t["suppliers"], t["products"], t["warehouses"])

@@ -27,5 +27,8 @@ def write_modes_round(df: DataFrame, table: str, database: str) -> DataFrame:
 
 
 def write_table_modes_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Create with fail-if-exists, append once, then prove fail-if-exists refuses; return the
+    table; reads the Parquet tables under ``tables_dir``.
+    """
     suppliers = load_table(spark, tables_dir, "suppliers")
     return write_modes_round(suppliers, "suppliers_copy", new_database(spark, "modes"))
