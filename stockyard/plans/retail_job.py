@@ -48,7 +48,7 @@ from stockyard.schemas import RETAIL_FIELDS
 from stockyard.session import checkpoint_root, new_database
 from stockyard.sources.catalog import max_key, qualified, write_table
 from stockyard.sources.files import load_table
-from stockyard.sources.json_feeds import bad_documents, read_json_documents
+from stockyard.sources.json_feeds import read_json_documents_with_rejects
 from stockyard.sources.workbooks import read_workbooks
 
 INVOICE_DATE_PATTERN = "M/d/yyyy H:mm"
@@ -288,9 +288,9 @@ def retail_customer_country_conflicts_from_tables(spark: SparkSession, tables_di
 def retail_etl_from_json_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The job fed by the JSON feed files; unparseable documents are kept aside by id."""
     docs = load_table(spark, tables_dir, "retail_json_docs")
-    records = read_json_documents(docs)
+    records, rejected = read_json_documents_with_rejects(docs)
     result = run_retail_job(spark, records, new_database(spark, "retail"), raw_copy=False,
-                            rejected=bad_documents(docs), records=True)
+                            rejected=rejected, records=True)
     return result.clean
 
 

@@ -124,3 +124,12 @@ def test_wall_clock_and_job_from_json_match_brute_force(spark, sf_mid):
     got_rows = [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in got]
     assert len(got_rows) == len(set(got_rows))
     assert set(got_rows) == complete
+
+
+def test_one_parse_gives_records_and_rejects(spark, odd_dir):
+    from stockyard.sources.json_feeds import bad_documents, read_json_documents_with_rejects
+    docs = load_table(spark, odd_dir, "retail_json_docs")
+    records, rejected = read_json_documents_with_rejects(docs)
+    assert sorted(map(tuple, records.collect()), key=repr) == sorted(
+        map(tuple, read_json_documents(docs).collect()), key=repr)
+    assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, bad_documents(docs).collect()))
