@@ -103,7 +103,8 @@ def shipment_history(shipments: DataFrame, changes: DataFrame, start_after: int
         F.col("new_date").alias("new_shipment_date"),
         F.col("changed_at").cast("timestamp_ntz").alias("change_timestamp"),
     )
-    keyed = dense_key(rows, "history_id", ["seq"], start_after=start_after)
+    # seq is unique in a change log, so history ids need no tie-breaker
+    keyed = dense_key(rows, "history_id", ["seq"], start_after=start_after, unique_order=True)
     return keyed.select("history_id", "shipment_id", "operation_type", "old_shipment_date",
                         "new_shipment_date", "change_timestamp")
 

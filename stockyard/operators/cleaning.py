@@ -33,10 +33,12 @@ def drop_duplicates(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return df.dropDuplicates(columns) if columns else df.dropDuplicates()
 
 
-def with_row_position(df: DataFrame, order: list[str | Column], name: str = "index") -> DataFrame:
+def with_row_position(df: DataFrame, order: list[str | Column], name: str = "index",
+                      stable_input: bool = False) -> DataFrame:
     """Prepend ``name``: each row's 0-based position in ``order``, computed without one task.
 
     Added before rows are dropped, the positions of the survivors keep their original values.
+    ``stable_input`` declares that ``df`` is read straight from files or a checkpoint.
     """
-    keyed = dense_key(df, name, order, first=0)
+    keyed = dense_key(df, name, order, first=0, stable_input=stable_input)
     return keyed.select(name, *df.columns)

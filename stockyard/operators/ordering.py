@@ -26,18 +26,25 @@ def _sort_exprs(order: list[str | Column]) -> list[Column]:
 
 
 def ordered_ranges(df: DataFrame, order: list[str | Column], num_ranges: int | None = None,
-                   split_ties: bool = True) -> DataFrame:
+                   split_ties: bool = True, stable_input: bool = False) -> DataFrame:
     """Range-partition and sort ``df`` by ``order``; add the range id and position in range.
 
     Returns a checkpointed frame with two extra columns, ``RANGE_ID`` and ``RANGE_POS``, so that
     ``(RANGE_ID, RANGE_POS)`` ascending is the global order of ``order``. With ``split_ties`` a
     row-unique column joins the sort key, so any number of equal rows can spread over ranges.
+
+    That column numbers rows in their input order, which is only reproducible when the input
+    is read from files or a checkpoint: rows coming out of a shuffle can arrive in another order
+    when a lost task is recomputed. Unless the caller declares ``stable_input``, the input is
+    therefore checkpointed before the column is added.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = num_ranges or shuffle_partitions(spark)
     keys = _sort_exprs(order)
     if split_ties:
+        if not stable_input:
+            df = df.checkpoint(eager=True)
         df = df.withColumn(_TIE, F.monotonically_increasing_id())
         keys = keys + [F.col(_TIE)]
     ranged = (
@@ -73,13 +80,17 @@ def _offset_frame(ranged: DataFrame, offsets: list[tuple[int, int, int]]) -> Dat
 
 
 def dense_key(df: DataFrame, key: str, order: list[str | Column], start_after: int = 0,
-              first: int = 1, num_ranges: int | None = None) -> DataFrame:
+              first: int = 1, num_ranges: int | None = None, unique_order: bool = False,
+              stable_input: bool = False) -> DataFrame:
     """Add ``key`` numbering the rows ``start_after + first``, ... without gaps in ``order``.
 
     Equal rows under ``order`` take consecutive numbers in an unspecified order. The key column
-    is appended last. ``first`` = 0 gives 0-based positions.
+    is appended last. ``first`` = 0 gives 0-based positions. ``unique_order`` declares that no
+    two rows are equal under ``order`` (no tie-breaker needed); ``stable_input`` that ``df`` is
+    read from files or a checkpoint (see ``ordered_ranges``).
     """
-    ranged = ordered_ranges(df, order, num_ranges)
+    ranged = ordered_ranges(df, order, num_ranges, split_ties=not unique_order,
+                            stable_input=stable_input)
     offsets = range_offsets(ranged)
     table = F.broadcast(_offset_frame(ranged, offsets))
     base = int(start_after) + int(first)

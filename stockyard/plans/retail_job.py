@@ -69,12 +69,13 @@ OUTPUT_TABLES = [PRODUCTS, CUSTOMERS, SALES]
 
 
 def _dedupe_lines(raw: DataFrame, fields: list[str], position_col: str | None,
-                  position_order: str) -> DataFrame:
+                  position_order: str, stable_input: bool = False) -> DataFrame:
     """Steps 2-3 on the export's own text: complete rows, then one row per exact repeat."""
     df = raw
     keep = list(fields)
     if position_col:
-        df = with_row_position(df.select(position_order, *fields), [position_order], position_col)
+        df = with_row_position(df.select(position_order, *fields), [position_order], position_col,
+                               stable_input=stable_input)
         keep = [position_col] + keep
     df = drop_missing(df.select(*keep), fields)
     if not position_col:
@@ -131,21 +132,27 @@ def validate_clean(df: DataFrame, fields: list[str] = RETAIL_FIELDS,
 
 
 def keyed_table(df: DataFrame, key: str, columns: list[str], distinct: bool, order: list[str],
-                start_after: int = 0) -> DataFrame:
-    """Project ``columns`` (distinct rows if asked) and prepend a dense key in ``order``."""
+                start_after: int = 0, stable_input: bool = False) -> DataFrame:
+    """Project ``columns`` (distinct rows if asked) and prepend a dense key in ``order``.
+
+    Distinct rows ordered by all their columns have no ties; otherwise ``stable_input`` says
+    whether ``df`` is read from files or a checkpoint.
+    """
     projected = df.select(*columns)
     if distinct:
         projected = projected.distinct()
-    keyed = dense_key(projected, key, order, start_after=start_after)
+    no_ties = distinct and set(order) == set(columns)
+    keyed = dense_key(projected, key, order, start_after=start_after, unique_order=no_ties,
+                      stable_input=stable_input)
     return keyed.select(key, *columns)
 
 
 def write_keyed_table(spark: SparkSession, df: DataFrame, spec: tuple, database: str,
-                      mode: str = "append") -> DataFrame:
+                      mode: str = "append", stable_input: bool = False) -> DataFrame:
     """Key a projection of ``df`` after the target's highest key, check the key, write it."""
     table, key, columns, distinct, order = spec
     start = max_key(spark, table, key, database) if mode == "append" else 0
-    keyed = keyed_table(df, key, columns, distinct, order, start)
+    keyed = keyed_table(df, key, columns, distinct, order, start, stable_input=stable_input)
     require_primary_key(keyed, key)
     write_table(keyed, table, database, mode)
     return spark.table(qualified(table, database))
@@ -183,7 +190,8 @@ def run_retail_job(spark: SparkSession, raw: DataFrame, database: str, mode: str
     clean = convert_retail_types(staged, date_pattern)
     # The sinks are independent jobs over the staged rows; submitting them together lets their
     # stages share the cluster instead of running one after another.
-    pending += [pool.submit(write_keyed_table, spark, clean, spec, database, mode)
+    # ``clean`` is a projection of the checkpoint, so its row order is reproducible
+    pending += [pool.submit(write_keyed_table, spark, clean, spec, database, mode, True)
                 for spec in OUTPUT_TABLES]
     if rejected is not None:
         pending.append(pool.submit(write_table, rejected, "rejected_documents", database, mode))
