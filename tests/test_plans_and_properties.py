@@ -72,3 +72,24 @@ def test_change_log_in_pieces_equals_whole(spark, tmp_path_factory, log, cut):
         map(tuple, shipment_history(shipments, changes).collect()))
     assert sorted(map(tuple, state.shipments(2).collect())) == sorted(
         map(tuple, shipments_after_changes(shipments, changes).collect()))
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.integers(1, 9), st.integers(1, 9))
+def test_reports_do_not_depend_on_partitioning(spark, sf_small, a, b):
+    from stockyard.sources.files import load_table
+    orders = load_table(spark, sf_small, "purchase_orders")
+    products = load_table(spark, sf_small, "products")
+    shipments = load_table(spark, sf_small, "shipments")
+    suppliers = load_table(spark, sf_small, "suppliers")
+    raw = load_table(spark, sf_small, "retail_raw")
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=repr)
+
+    assert rows(sc.quantity_shipped_by_category(products.repartition(a), orders.repartition(b),
+                                                shipments.repartition(a + b))) == rows(
+        sc.quantity_shipped_by_category(products, orders, shipments))
+    assert rows(sc.supplier_yoy_change(orders.repartition(a), products, suppliers.repartition(b))) == rows(
+        sc.supplier_yoy_change(orders, products, suppliers))
+    assert rows(rr.monthly_cohorts(raw.repartition(a))) == rows(rr.monthly_cohorts(raw))
