@@ -133,3 +133,20 @@ def test_one_parse_gives_records_and_rejects(spark, odd_dir):
     assert sorted(map(tuple, records.collect()), key=repr) == sorted(
         map(tuple, read_json_documents(docs).collect()), key=repr)
     assert sorted(map(tuple, rejected.collect())) == sorted(map(tuple, bad_documents(docs).collect()))
+
+
+@pytest.mark.parametrize("name", ["read_retail_json_docs", "retail_json_bad_docs", "invoice_wall_clock_time",
+                                  "retail_etl_from_json"])
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_feed_queries_match_sql(spark, request, name, which):
+    from compare import assert_same_rows
+    from stockyard.plans import retail_job, retail_sources
+    from stockyard.plans.sql import read_sql
+    fns = {
+        "read_retail_json_docs": retail_sources.read_retail_json_docs_from_tables,
+        "retail_json_bad_docs": retail_sources.retail_json_bad_docs_from_tables,
+        "invoice_wall_clock_time": retail_sources.invoice_wall_clock_time_from_tables,
+        "retail_etl_from_json": retail_job.retail_etl_from_json_from_tables,
+    }
+    tables = request.getfixturevalue(which)
+    assert_same_rows(fns[name](spark, tables), tables, read_sql(name))
