@@ -42,3 +42,15 @@ def new_database(spark: SparkSession, prefix: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def spread(df, key: str):
+    """``df`` spread over at least the cluster's default parallelism, hashing on ``key``.
+
+    For inputs whose rows are expensive to process (whole documents, workbooks) but arrive in
+    fewer partitions than there are cores; otherwise ``df`` is returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)
