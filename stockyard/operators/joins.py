@@ -19,11 +19,16 @@ from stockyard.session import shuffle_partitions
 def hot_keys(facts: DataFrame, key: str, max_hot: int) -> list:
     """Keys holding more than 1 / ``max_hot`` of the non-null fact rows (at most ``max_hot``)."""
     counts = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("t")).first()["t"] or 0
-    if not total:
+    top = counts.orderBy(F.desc("n")).limit(max_hot).select(
+        F.lit(False).alias("is_total"), F.col(key).alias("k"), "n")
+    total = counts.agg(F.sum("n").alias("n")).select(
+        F.lit(True).alias("is_total"), F.lit(None).cast(facts.schema[key].dataType).alias("k"), "n")
+    # one job: both branches read the same aggregation, whose exchange Spark reuses
+    rows = top.unionByName(total).collect()
+    grand = next((r["n"] for r in rows if r["is_total"]), None) or 0
+    if not grand:
         return []
-    top = counts.orderBy(F.desc("n")).limit(max_hot).collect()
-    return [r[key] for r in top if r["n"] * max_hot > total]
+    return [r["k"] for r in rows if not r["is_total"] and r["n"] * max_hot > grand]
 
 
 def default_max_hot(facts: DataFrame) -> int:
