@@ -84,7 +84,9 @@ def test_workbook_first_sheet(spark):
               "CustomerID", "Country"]
     sales = [header,
              ["1001", "A1", "MUG", 6, 43666.69652777778, 0.78, 17850, "France"],
-             ["1002", None, "PLATE", 2, 43666.5, None, None, "Spain"]]
+             ["1002", None, "PLATE", 2, 43666.5, None, None, "Spain"],
+             ["1003", "C3", "BOWL", 1, "12/1/2010 8:26", 2.5, 13000, "France"],
+             ["1004", "D4", "JUG", 1, "2021-01-23T07:35:00+05:30", 3.0, 13001, "France"]]
     returns = [header, ["9", "Z", "X", 1, 1.0, 1.0, 1.0, "No"]]
     content = _xlsx([sales, returns], date_cols={4})
     wb = spark.createDataFrame([(7, "w.xlsx", bytearray(content))], "workbook_id long, file_name string, content binary")
@@ -92,6 +94,8 @@ def test_workbook_first_sheet(spark):
     assert rows == [
         (7, 2, "1001", "A1", "MUG", 6, dt.datetime(2019, 7, 20, 16, 43), 0.78, 17850.0, "France"),
         (7, 3, "1002", None, "PLATE", 2, dt.datetime(2019, 7, 20, 12, 0), None, None, "Spain"),
+        (7, 4, "1003", "C3", "BOWL", 1, dt.datetime(2010, 12, 1, 8, 26), 2.5, 13000.0, "France"),
+        (7, 5, "1004", "D4", "JUG", 1, dt.datetime(2021, 1, 23, 7, 35), 3.0, 13001.0, "France"),
     ]
 
 
