@@ -243,3 +243,21 @@ def cancellations_by_country_from_tables(spark: SparkSession, tables_dir: str) -
     ``tables_dir``.
     """
     return cancellations_by_country(_raw(spark, tables_dir))
+
+
+def invoice_size_distribution(raw: DataFrame) -> DataFrame:
+    """How many invoices have each number of lines, with their mean sales value.
+
+    Two aggregations: lines and value per invoice (combined map-side), then invoices per line
+    count; the second runs on one row per invoice.
+    """
+    per_invoice = raw.select("InvoiceNo", line_value().alias("v")).groupBy("InvoiceNo").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("v").alias("value"))
+    return per_invoice.groupBy("lines").agg(
+        F.count(F.lit(1)).alias("invoices"), F.avg("value").alias("avg_invoice_value"))
+
+
+def invoice_size_distribution_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices per number of lines and their mean sales value; reads the Parquet tables under
+    ``tables_dir``."""
+    return invoice_size_distribution(_raw(spark, tables_dir))

@@ -59,10 +59,33 @@ def assert_same_rows(spark_df, tables_dir: str, sql: str, ordered: bool = False)
     s = [tuple(_norm(v) for v in r) for r in s_rows]
     d = [tuple(_norm(v) for v in r) for r in d_rows]
     if ordered:
-        assert s == d
+        assert s == d or _close_rows(s, d)
     else:
         cs, cd = Counter(s), Counter(d)
-        only_s = list((cs - cd).elements())[:5]
-        only_d = list((cd - cs).elements())[:5]
-        assert cs == cd, f"rows differ; spark only: {only_s}; duckdb only: {only_d}"
+        if cs != cd:
+            only_s = list((cs - cd).elements())
+            only_d = list((cd - cs).elements())
+            # values straddling a rounding point (one unit in the last kept digit apart): match
+            # the leftovers pairwise with a tolerance of that size
+            assert _close_rows(sorted(only_s, key=_coarse), sorted(only_d, key=_coarse)), (
+                f"rows differ; spark only: {only_s[:5]}; duckdb only: {only_d[:5]}")
     return len(s)
+
+
+def _coarse(row):
+    return tuple((0, round(v, 4)) if isinstance(v, float) else (1, repr(v)) for v in row)
+
+
+def _close_rows(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if len(x) != len(y):
+            return False
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if not math.isclose(u, v, rel_tol=2e-8, abs_tol=2e-10):
+                    return False
+            elif u != v:
+                return False
+    return True
