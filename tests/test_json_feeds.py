@@ -150,3 +150,17 @@ def test_feed_queries_match_sql(spark, request, name, which):
     }
     tables = request.getfixturevalue(which)
     assert_same_rows(fns[name](spark, tables), tables, read_sql(name))
+
+
+def test_trailing_text_makes_a_body_invalid(spark):
+    # made-up feed bodies for the test: valid JSON followed by stray text, and clean ones
+    nl = chr(10)
+    docs = spark.createDataFrame([
+        (1, "f1", "records", '[{"InvoiceNo": "1"}] junk'),
+        (2, "f2", "index", '{"0": {"InvoiceNo": "2"}} x'),
+        (3, "f3", "lines", '{"InvoiceNo": "3"} tail' + nl + '{"InvoiceNo": "4"}'),
+        (4, "f4", "records", ' [{"InvoiceNo": "5"}] ' + nl),
+        (5, "f5", "index", '{"0": {"InvoiceNo": "6"}}'),
+    ], "doc_id long, file_name string, layout string, body string")
+    assert sorted(r["doc_id"] for r in bad_documents(docs).collect()) == [1, 2, 3]
+    assert sorted(r["InvoiceNo"] for r in read_json_documents(docs).collect()) == ["5", "6"]
