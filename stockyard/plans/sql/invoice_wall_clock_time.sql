@@ -16,10 +16,10 @@ WITH docs AS (
     AND list_bool_and(list_transform(CAST(json_extract(d.j, '$[*]') AS JSON[]), lambda e: json_type(e) = 'OBJECT'))
   UNION ALL
   -- lines: every non-empty line an object
-  SELECT l.doc_id, CAST(u.i - 1 AS BIGINT), CAST(u.e AS JSON)
+  SELECT l.doc_id, CAST(u.i - 1 AS BIGINT), CASE WHEN json_valid(u.e) THEN CAST(u.e AS JSON) END
   FROM lines l,
        LATERAL (SELECT unnest(l.ls) AS e, generate_subscripts(l.ls, 1) AS i) u
-  WHERE list_bool_and(list_transform(l.ls, lambda x: json_valid(x) AND json_type(CAST(x AS JSON)) = 'OBJECT'))
+  WHERE list_bool_and(list_transform(l.ls, lambda x: CASE WHEN json_valid(x) THEN json_type(CAST(x AS JSON)) = 'OBJECT' ELSE false END))
   UNION ALL
   -- index: {row: {field: value}}
   SELECT d.doc_id, TRY_CAST(k AS BIGINT), json_extract(d.j, '$."' || k || '"')

@@ -11,7 +11,7 @@ WITH docs AS (
   SELECT doc_id FROM docs
   WHERE layout = 'lines'
     AND list_bool_and(list_transform(list_filter(string_split(body, chr(10)), lambda l: trim(l) <> ''),
-                                     lambda x: json_valid(x) AND json_type(CAST(x AS JSON)) = 'OBJECT'))
+                                     lambda x: CASE WHEN json_valid(x) THEN json_type(CAST(x AS JSON)) = 'OBJECT' ELSE false END))
   UNION ALL
   SELECT doc_id FROM docs
   WHERE layout IN ('columns', 'index') AND json_type(j) = 'OBJECT'
