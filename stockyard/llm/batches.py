@@ -12,11 +12,12 @@ from stockyard.session import spread
 
 
 def map_texts(docs: DataFrame, columns: list[str], schema: str,
-              work: Callable[[list[list]], list[list]]) -> DataFrame:
+              work: Callable[[list[list]], list[list]], stored: bool = True) -> DataFrame:
     """``work`` maps lists of column values to lists of output values, in the schema's order.
 
     Only ``columns`` leave the scan, so other columns, whatever their names, cost nothing and
-    cannot clash. Few input partitions are spread over the cores first.
+    cannot clash. ``stored`` rows, read from files or a checkpoint, are spread over the cores if
+    they come in few partitions; counting those of a frame with shuffles would run them twice.
     """
     from pyspark.sql.types import StructType
     from pyspark.sql.pandas.types import to_arrow_schema
@@ -33,4 +34,4 @@ def map_texts(docs: DataFrame, columns: list[str], schema: str,
                     [pa.array(v, type=f.type) for v, f in zip(made, arrow, strict=True)], schema=arrow)
 
     picked = docs.select(*(F.col(f"`{c}`") for c in columns))
-    return spread(picked, columns[0]).mapInArrow(run, schema)
+    return (spread(picked, columns[0]) if stored else picked).mapInArrow(run, schema)

@@ -131,7 +131,7 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
             level = own.withColumn("rest", F.expr(f"substring(gram, 2, {k - 1})")).join(
                 lower.select("lang", F.col("gram").alias("rest"), F.col("p").alias("p_rest")), ["lang", "rest"]).select(
                 "lang", "gram", F.expr("own + backoff * p_rest").alias("p"))
-        lower = level.checkpoint()
+        lower = level
         rows = lower.select("lang", F.lit(0).alias("kind"), "gram", F.log(F.greatest("p", F.lit(1e-12))).alias("value")).union(
             contexts.select("lang", F.lit(1), "context", F.log(F.greatest("backoff", F.lit(1e-12)))))
         out = rows if out is None else out.union(rows)
@@ -186,7 +186,7 @@ def fit_model(docs: DataFrame, order: int = ORDER) -> HashedModel:
         return [[int(_slots(gram, len(gram), lang, kind)[0]) for lang, kind, gram in zip(*columns[:3], strict=True)],
                 columns[3]]
 
-    table = map_texts(entries, ["lang", "kind", "gram", "value"], "slot bigint, value double", work).groupBy("slot").agg(
+    table = map_texts(entries, ["lang", "kind", "gram", "value"], "slot bigint, value double", work, stored=False).groupBy("slot").agg(
         F.avg("value").cast("float").alias("value")).orderBy("slot").toArrow()
     return HashedModel(table["slot"].to_numpy().astype(np.uint32), table["value"].to_numpy(), order)
 

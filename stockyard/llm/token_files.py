@@ -1,10 +1,10 @@
 """Files of token ids: whole documents in ascending order of id, in compressed blocks.
 
 The documents are dealt out by ranges of doc_id, so each task writes one stretch of the order.
-A file is a Parquet table with one row per block: the stretch it belongs to, where the block begins in
-it, the documents it holds with their numbers of tokens, and the ids as ``id_coder`` compresses
-them. Spark commits the files, so a lost executor leaves no half-written block, and a block is read
-without any other.
+A file is a Parquet table; each row holds a run of whole documents: the stretch they belong to, where
+the run begins in it, the documents' ids and numbers of tokens, and the token ids in blocks that
+``id_coder`` compresses each on its own. Spark commits the files, so a lost executor leaves no
+half-written run, and a run is read without any other.
 """
 
 from __future__ import annotations
@@ -27,9 +27,10 @@ from stockyard.sources.files import load_table
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0  # appended to every document
-BLOCK_IDS = 4_096  # a block is closed by the document with which it reaches this many ids
-KEPT_WORDS = 400_000  # encodings a worker remembers before it starts afresh
-BLOCK_SCHEMA = "part int, start bigint, doc_ids array<bigint>, n_tokens array<int>, payload binary"
+BLOCK_IDS = 4_096  # token ids in a block; the last of a run has fewer
+RUN_IDS = 16 * BLOCK_IDS  # a run ends with the document with which it reaches this many
+KEPT_WORDS = 800_000  # encodings a worker remembers before it starts afresh
+RUN_SCHEMA = "part int, start bigint, doc_ids array<bigint>, n_tokens array<int>, blocks array<binary>"
 #: Single spaces between other characters. The byte-level tokenizer never joins what lies on both
 #: sides of such a space, and keeps the space with what follows.
 _SEAMS = re.compile(r"(?<=\S) (?=\S)")
@@ -42,21 +43,34 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker a core
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.first: dict[str, bytes] = {}
-        self.later: dict[str, bytes] = {}
-
-    def _learn(self, known: dict[str, bytes], words: list[str], lead: str) -> None:
-        encoded = self.tokenizer.encode_batch_fast([lead + w for w in words], add_special_tokens=False)
-        known.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(words, encoded, strict=True))
+        self.known: dict[str, bytes] = {}  # with the space before the word
+        space = self._ids(" ")[0]
+        lead = self.tokenizer.id_to_token(int(space))
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith(lead)]] = True
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode words together, which costs a third, and part them at the tokens that open one."""
+        plain = [w for w in words if w.split() == [w]]
+        if plain:
+            ids = self._ids(" " + " ".join(plain))
+            starts = np.flatnonzero(self.opens[ids]).tolist()
+            data = ids.tobytes()
+            self.known.update((w, data[4 * a:4 * b]) for w, a, b in zip(plain, starts, [*starts[1:], len(ids)], strict=True))
+        for word in words:
+            if word not in self.known:  # holds white space of its own
+                self.known[word] = self._ids(" " + word).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         first, *later = _SEAMS.split(text or "")
-        for known, words, lead in ((self.first, [first], ""), (self.later, later, " ")):
-            if len(known) > KEPT_WORDS:
-                known.clear()
-            if fresh := [*{*words}.difference(known)]:
-                self._learn(known, fresh, lead)
-        return np.frombuffer(self.first[first] + b"".join(map(self.later.__getitem__, later)), dtype="<u4")
+        if len(self.known) > KEPT_WORDS:
+            self.known.clear()
+        if fresh := [*{*later}.difference(self.known)]:
+            self._learn(fresh)
+        return np.frombuffer(self._ids(first).tobytes() + b"".join(map(self.known.__getitem__, later)), dtype="<u4")
 
 
 @lru_cache(maxsize=2)
@@ -64,59 +78,55 @@ def _word_encoder(tokenizer_json: bytes) -> WordEncoder:
     return WordEncoder(tokenizer_json)
 
 
-def _block_rows(part: int, documents):
-    """Rows of ``BLOCK_SCHEMA``, as many blocks at a time as are coded side by side."""
-    start, size, ids, counts, parts = 0, 0, [], [], []
-    waiting: list[tuple] = []
-
-    def close():
-        nonlocal start, size, ids, counts, parts
-        waiting.append((part, start, ids, counts, np.concatenate(parts)))
-        start, size, ids, counts, parts = start + size, 0, [], [], []
-
-    def code():
-        payloads = encode_blocks([w[4] for w in waiting])
-        rows = [(*w[:4], payload) for w, payload in zip(waiting, payloads, strict=True)]
-        waiting.clear()
-        return rows
-
-    for doc_id, tokens in documents:
-        ids.append(doc_id)
-        counts.append(len(tokens))
-        parts.append(tokens)
-        size += len(tokens)
-        if size >= BLOCK_IDS:
-            close()
-            if len(waiting) == LANES:
-                yield code()
-    if ids:
-        close()
+def _run_rows(part: int, documents):
+    """Rows of ``RUN_SCHEMA``, as many at a time as fill the lanes of the coder."""
+    start, size, doc_ids, counts, tokens = 0, 0, [], [], []
+    waiting, lanes = [], 0
+
+    def coded():
+        blocks = iter(encode_blocks([ids[at:at + BLOCK_IDS] for *_, ids in waiting for at in range(0, len(ids), BLOCK_IDS)]))
+        return [(part, *run, [next(blocks) for _ in range(0, len(ids), BLOCK_IDS)]) for *run, ids in waiting]
+
+    for doc_id, ids in documents:
+        doc_ids.append(doc_id)
+        counts.append(len(ids))
+        tokens.append(ids)
+        size += len(ids)
+        if size >= RUN_IDS:
+            waiting.append((start, doc_ids, counts, np.concatenate(tokens)))
+            lanes += -(-size // BLOCK_IDS)
+            start, size, doc_ids, counts, tokens = start + size, 0, [], [], []
+            if lanes >= LANES - RUN_IDS // BLOCK_IDS:
+                yield coded()
+                waiting, lanes = [], 0
+    if doc_ids:
+        waiting.append((start, doc_ids, counts, np.concatenate(tokens)))
     if waiting:
-        yield code()
+        yield coded()
 
 
 def write_token_files(docs: DataFrame, tokenizer_json: bytes, folder: str, end_id: int = END_ID) -> None:
     """Write the ids of every row of ``docs`` (doc_id, text) to ``folder``, which must not exist.
 
     Each document ends with ``end_id``, so null and empty texts have one id. Rows that share a doc_id
-    are all written, ordered by text; an empty table gives a table without blocks.
+    are all written, ordered by text; an empty table gives a table without rows.
     """
     held = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     arrow = pa.schema([("part", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                       ("n_tokens", pa.list_(pa.int32())), ("payload", pa.binary())])
+                       ("n_tokens", pa.list_(pa.int32())), ("blocks", pa.list_(pa.binary()))])
 
     def run(batches):
         encoder, end = _word_encoder(held.value), np.array([end_id], dtype="<u4")
         documents = ((doc_id, np.concatenate([encoder.encode(text), end])) for batch in batches
                      for at in range(0, batch.num_rows, 500)
                      for doc_id, text in zip(*(c.to_pylist() for c in batch.slice(at, 500).columns), strict=True))
-        for rows in _block_rows(TaskContext.get().partitionId(), documents):
+        for rows in _run_rows(TaskContext.get().partitionId(), documents):
             columns = zip(*rows, strict=True)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(c), type=f.type) for c, f in zip(columns, arrow, strict=True)], schema=arrow)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(run, BLOCK_SCHEMA).write.option("compression", "none").parquet(folder)
+    ordered.mapInArrow(run, RUN_SCHEMA).write.option("compression", "none").parquet(folder)
 
 
 def read_token_files(spark: SparkSession, folder: str, finish, schema: str) -> DataFrame:
@@ -128,9 +138,9 @@ def read_token_files(spark: SparkSession, folder: str, finish, schema: str) -> D
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
-    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(folder)
+    runs = spark.read.schema(RUN_SCHEMA).parquet(folder)
     # one row a written partition
-    sizes = blocks.groupBy("part").agg(F.sum(F.aggregate(
+    sizes = runs.groupBy("part").agg(F.sum(F.aggregate(
         "n_tokens", F.lit(0).cast("bigint"), lambda total, n: total + n)).alias("size")).orderBy("part").collect()
     before, total = {}, 0
     for row in sizes:
@@ -140,10 +150,11 @@ def read_token_files(spark: SparkSession, folder: str, finish, schema: str) -> D
 
     def run(batches):
         for batch in batches:
-            for at in range(0, batch.num_rows, LANES):
-                rows = batch.slice(at, LANES).to_pylist()
-                out = []
-                for row, ids in zip(rows, decode_blocks([r["payload"] for r in rows]), strict=True):
+            for at in range(0, batch.num_rows, LANES * BLOCK_IDS // RUN_IDS):
+                rows = batch.slice(at, LANES * BLOCK_IDS // RUN_IDS).to_pylist()
+                out, decoded = [], iter(decode_blocks([block for r in rows for block in r["blocks"]]))
+                for row in rows:
+                    ids = np.concatenate([next(decoded) for _ in row["blocks"]])
                     start = before[row["part"]] + row["start"]
                     for doc_id, n in zip(row["doc_ids"], row["n_tokens"], strict=True):
                         own, ids = ids[:n], ids[n:]
@@ -152,7 +163,7 @@ def read_token_files(spark: SparkSession, folder: str, finish, schema: str) -> D
                 yield pa.RecordBatch.from_arrays([pa.array(list(c), type=f.type) for c, f in zip(
                     zip(*out, strict=True), arrow, strict=True)], schema=arrow)
 
-    return blocks.mapInArrow(run, full)
+    return runs.mapInArrow(run, full)
 
 
 def token_file_checksums(docs: DataFrame, tokenizer_json: bytes, folder: str) -> DataFrame:

@@ -127,7 +127,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
         described = [describe(text, terms) for text in columns[0]]
         return [[d[0] for d in described], [d[1] for d in described], columns[1]]
 
-    table = map_texts(sample, ["text", "label"], "features array<int>, swaps array<array<int>>, label int", work).toArrow()
+    table = map_texts(sample, ["text", "label"], "features array<int>, swaps array<array<int>>, label int", work,
+                      stored=False).toArrow()
     features = [np.asarray(f.values) for f in table["features"]]
     swaps = [np.asarray(s, dtype=np.int64) for group in table["swaps"].to_pylist() for s in group]
     return train(features, table["label"].to_numpy().astype(float), swaps, penalty)
