@@ -113,7 +113,7 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
         grams = levels[k].withColumn("context", F.expr(f"substring(gram, 1, {k - 1})"))
         seen = [F.sum((F.col("n") == i).cast("bigint")).cast("double") for i in (1, 2, 3, 4)]
         rates = levels[k].groupBy("lang").agg(*(c.alias(f"n{i}") for i, c in enumerate(seen, 1)), F.count("*").alias("kinds"))
-        share = F.expr("n1 / (n1 + 2 * n2)")
+        share = F.expr("try_divide(n1, n1 + 2 * n2)")
         # where a count of counts is missing, half a count is taken off
         rates = rates.select("lang", "kinds", *(
             F.least(F.lit(float(i)), F.greatest(F.lit(0.1), F.coalesce(
