@@ -1,8 +1,7 @@
 """Date-time parsing that fails loudly and keeps wall-clock time.
 
 ``parse_datetime`` turns text into a zone-less timestamp with a given pattern, or - without one -
-with the first pattern of a short list that reads the column's first non-null value, one
-pattern for the whole column. Text that does not parse fails the job (ANSI parsing raises).
+with the first pattern of a short list that reads all of the column's values. Text that does not parse fails the job (ANSI parsing raises).
 
 ``wall_clock_timestamp`` reads ISO-8601 text with an offset (``Z``, ``+hh:mm``) and keeps the
 date and time as written, dropping the offset without converting to UTC.
@@ -29,19 +28,15 @@ _OFFSET = r"(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
 
 def guess_pattern(df: DataFrame, column: str) -> str:
-    """The first candidate pattern that reads the column's first non-null value."""
-    first = df.where(F.col(column).isNotNull()).select(column).limit(1).collect()
-    if not first:
-        return CANDIDATE_PATTERNS[0]
-    probe = df.sparkSession.createDataFrame([(first[0][0],)], "v string")
-    checks = probe.select(
-        *[F.try_to_timestamp(F.col("v"), F.lit(p)).isNotNull().alias(str(i))
-          for i, p in enumerate(CANDIDATE_PATTERNS)]
-    ).first()
+    """The first candidate pattern that reads every non-null value of the column."""
+    value = F.col(column)
+    unread = df.agg(*[
+        F.count_if(value.isNotNull() & F.try_to_timestamp(value, F.lit(p)).isNull()).alias(str(i))
+        for i, p in enumerate(CANDIDATE_PATTERNS)]).first()
     for i, pattern in enumerate(CANDIDATE_PATTERNS):
-        if checks[str(i)]:
+        if not unread[str(i)]:
             return pattern
-    raise ValueError(f"no known date pattern reads column {column!r}")
+    raise ValueError(f"no known date pattern reads all of column {column!r}")
 
 
 def parse_timestamp(col: str | Column, pattern: str) -> Column:

@@ -4,24 +4,20 @@ A token is Base64 (no line breaks) of Spark's GCM layout: a fresh random 12-byte
 ciphertext and the 16-byte tag, with no associated data. So a token of an n-byte plaintext has
 4 * ceil((28 + n) / 3) characters, and the same value encrypts differently on every run.
 
-The key is a literal in the plan. Before building an expression the module makes sure the
-session redacts long hex runs and binary literals from printed plans
-(``spark.sql.redaction.string.regex``), and it checks column names first, so an analysis error
-never has to print the expression that holds the key.
+The key never becomes part of a plan: it travels as the only row of a small broadcast frame, so
+neither printed plans nor Spark's event log hold it.
 """
 
 from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.text import float_to_string
 
-REDACTION_KEY = "spark.sql.redaction.string.regex"
-# Redacts hex runs of 32 or more digits and binary literals, the forms a key takes in a plan.
-KEY_PATTERN = r"(?i)(0x|X')?[0-9a-f]{32,}'?"
+_KEY = "__encryption_key"
 
 
 def _check_key(key_hex: str) -> str:
@@ -30,28 +26,22 @@ def _check_key(key_hex: str) -> str:
     return key_hex
 
 
-def redact_keys_in_plans(spark: SparkSession) -> None:
-    """Add the key pattern to the session's redaction pattern (once)."""
-    current = spark.conf.get(REDACTION_KEY, None)
-    if current and KEY_PATTERN in current:
-        return
-    spark.conf.set(REDACTION_KEY, f"{current}|{KEY_PATTERN}" if current else KEY_PATTERN)
+def _with_key(df: DataFrame, key_hex: str) -> DataFrame:
+    """``df`` with the key as a column; the frame that brings it always has one row."""
+    key = df.sparkSession.createDataFrame([(bytes.fromhex(_check_key(key_hex)),)], f"{_KEY} binary")
+    return df.crossJoin(F.broadcast(key))
 
 
-def _key_literal(key_hex: str) -> Column:
-    return F.lit(bytes.fromhex(_check_key(key_hex)))
-
-
-def encrypt_text(col: Column, key_hex: str) -> Column:
-    """Base64 AES-GCM token of a text column under ``key_hex``; null stays null."""
-    token = F.base64(F.aes_encrypt(col.cast("string"), _key_literal(key_hex), F.lit("GCM")))
+def encrypt_text(col: Column, key: Column) -> Column:
+    """Base64 AES-GCM token of a text column under a key column; null stays null."""
+    token = F.base64(F.aes_encrypt(col.cast("string"), key, F.lit("GCM")))
     return F.regexp_replace(token, r"[\r\n]", "")
 
 
-def decrypt_text(col: Column, key_hex: str) -> Column:
+def decrypt_text(col: Column, key: Column) -> Column:
     """Plaintext of a token; a token that is not Base64 or whose tag fails fails the job."""
     raw = F.try_to_binary(col, F.lit("base64"))
-    plain = F.try_aes_decrypt(raw, _key_literal(key_hex), F.lit("GCM"))
+    plain = F.try_aes_decrypt(raw, key, F.lit("GCM"))
     failed = col.isNotNull() & plain.isNull()
     return F.when(failed, F.raise_error(F.lit("a token did not decrypt: wrong key or altered token"))
                   .cast("string")).otherwise(plain.cast("string"))
@@ -63,11 +53,10 @@ def encrypt_column(df: DataFrame, column: str, key_hex: str, out: str = "token",
     missing = [c for c in [column, *(keep or [])] if c not in df.columns]
     if missing:
         raise ValueError(f"unknown columns: {missing}")
-    redact_keys_in_plans(df.sparkSession)
     src = F.col(column)
     if dict(df.dtypes)[column] in ("double", "float"):
         src = float_to_string(src, missing=None)
-    return df.select(*(keep or []), encrypt_text(src, key_hex).alias(out))
+    return _with_key(df, key_hex).select(*(keep or []), encrypt_text(src, F.col(_KEY)).alias(out))
 
 
 def decrypt_column(df: DataFrame, column: str, key_hex: str, out: str = "plaintext",
@@ -75,5 +64,4 @@ def decrypt_column(df: DataFrame, column: str, key_hex: str, out: str = "plainte
     missing = [c for c in [column, *(keep or [])] if c not in df.columns]
     if missing:
         raise ValueError(f"unknown columns: {missing}")
-    redact_keys_in_plans(df.sparkSession)
-    return df.select(*(keep or []), decrypt_text(F.col(column), key_hex).alias(out))
+    return _with_key(df, key_hex).select(*(keep or []), decrypt_text(F.col(column), F.col(_KEY)).alias(out))

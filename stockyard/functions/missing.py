@@ -51,6 +51,18 @@ def nan_to_null(col: str | Column) -> Column:
     return F.when(F.isnan(c), F.lit(None)).otherwise(c)
 
 
+def exact_line_value(quantity: str = "Quantity", price: str = "UnitPrice") -> Column:
+    """``line_value`` as a decimal, for sums that decide which rows a report lists.
+
+    Prices have up to six decimals here; one with more fails the job instead of being rounded.
+    """
+    p = nan_to_null(price)
+    exact = p.cast("decimal(18,6)")
+    checked = F.when(exact.cast("double") != p, F.raise_error(F.lit("a price has more than six decimals"))
+                     .cast("decimal(18,6)")).otherwise(exact)
+    return F.col(quantity).cast("decimal(19,0)") * checked
+
+
 def line_value(quantity: str = "Quantity", price: str = "UnitPrice") -> Column:
     """Quantity times unit price as a double; null when either is null or NaN."""
     q = F.col(quantity).cast("double")

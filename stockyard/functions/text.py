@@ -1,8 +1,8 @@
-"""Rendering numbers as text the way Python's ``str(float)`` does, inside Spark.
+"""Rendering numbers as text, inside Spark, in plain notation however large they are.
 
 Spark's cast of a double to text follows Java (``1.2345678E7``, ``1.0E-4``, ``NaN``). Python
-writes plain notation for 1e-4 <= |x| < 1e16 (``12345678.0``, ``0.0001``) and ``1e+16``,
-``1.5e-05``, ``inf``, ``nan`` outside it. The expression below takes the digits and exponent of
+writes plain notation for 1e-4 <= |x| < 1e16 (``12345678.0``, ``0.0001``) and ``1.5e-05``, ``inf``,
+``nan`` outside it. Identifiers stored as doubles must stay plain, so larger numbers do too. The expression below takes the digits and exponent of
 Spark's text and re-assembles them in Python's notation, so it stays a JVM expression. Java 17
 prints a few doubles with one more digit than the shortest form (2e23 as 1.9999999999999998E23);
 those keep Java's digits.
@@ -17,7 +17,7 @@ _SCI = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
 
 
 def float_to_string(col: str | Column, missing: str | None = "nan") -> Column:
-    """Text of a double as Python prints it; ``missing`` for null and NaN (None keeps null)."""
+    """Text of a double in plain notation (below 1e-4 as Python prints it); ``missing`` for null and NaN (None keeps null)."""
     x = F.col(col) if isinstance(col, str) else col
     s = x.cast("string")
     sign = F.regexp_extract(s, _SCI, 1)
@@ -37,14 +37,14 @@ def float_to_string(col: str | Column, missing: str | None = "nan") -> Column:
     plain_neg = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)
     mantissa = F.when(F.length(frac_trim) > 0, F.concat(lead, F.lit("."), frac_trim)).otherwise(lead)
     sci = F.concat(
-        sign, mantissa, F.lit("e"), F.when(e < 0, F.lit("-")).otherwise(F.lit("+")),
+        sign, mantissa, F.lit("e-"),
         F.when(F.abs(e) < 10, F.concat(F.lit("0"), F.abs(e).cast("string")))
         .otherwise(F.abs(e).cast("string")),
     )
     is_sci = F.length(exp) > 0
     python_style = (
         F.when(~is_sci, s)
-        .when((e >= -4) & (e < 16), F.when(e >= 0, plain_pos).otherwise(plain_neg))
+        .when(e >= -4, F.when(e >= 0, plain_pos).otherwise(plain_neg))
         .otherwise(sci)
     )
     special = (

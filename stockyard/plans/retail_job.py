@@ -46,7 +46,7 @@ from stockyard.operators.quality import (
 )
 from stockyard.schemas import RETAIL_FIELDS
 from stockyard.session import checkpoint_root, new_database
-from stockyard.sources.catalog import max_key, qualified, write_table
+from stockyard.sources.catalog import TableExistsError, max_key, qualified, table_exists, write_table
 from stockyard.sources.files import load_table
 from stockyard.sources.json_feeds import read_json_documents_with_rejects
 from stockyard.sources.workbooks import read_workbooks
@@ -175,31 +175,32 @@ def run_retail_job(spark: SparkSession, raw: DataFrame, database: str, mode: str
     ``rejected`` documents, if given, are kept aside in table ``rejected_documents``.
     """
     checkpoint_root(spark)
-    pool = ThreadPoolExecutor(max_workers=len(OUTPUT_TABLES) + 1)
-    pending = []
-    if raw_copy:
-        pending.append(pool.submit(write_table, raw, RAW_COPY_TABLE, database, mode))
-    if records:
-        deduped = _dedupe_records(raw, RETAIL_FIELDS)
-    else:
-        deduped = _dedupe_lines(raw, RETAIL_FIELDS, position_col, "line_no")
-    # Materialised once for the gate and the sinks. The checkpoint keeps the deduplication's
-    # hash partitioning on the eight columns, so the repeat check aggregates in place.
-    staged = deduped.checkpoint(eager=True)
-    validate_clean(staged, check_repeats=position_col is None)
-    clean = convert_retail_types(staged, date_pattern)
-    # The sinks are independent jobs over the staged rows; submitting them together lets their
-    # stages share the cluster instead of running one after another.
-    # ``clean`` is a projection of the checkpoint, so its row order is reproducible
-    pending += [pool.submit(write_keyed_table, spark, clean, spec, database, mode, True)
-                for spec in OUTPUT_TABLES]
-    if rejected is not None:
-        pending.append(pool.submit(write_table, rejected, "rejected_documents", database, mode))
-    try:
+    targets = [spec[0] for spec in OUTPUT_TABLES] + [RAW_COPY_TABLE] * raw_copy + ["rejected_documents"] * (rejected is not None)
+    if mode == "fail" and (there := [t for t in targets if table_exists(spark, t, database)]):
+        raise TableExistsError(f"tables already exist in {database}: {', '.join(there)}")
+    with ThreadPoolExecutor(max_workers=len(OUTPUT_TABLES) + 1) as pool:
+        pending = []
+        if raw_copy:
+            pending.append(pool.submit(write_table, raw, RAW_COPY_TABLE, database, mode))
+        if records:
+            deduped = _dedupe_records(raw, RETAIL_FIELDS)
+        else:
+            deduped = _dedupe_lines(raw, RETAIL_FIELDS, position_col, "line_no")
+        # Materialised once for the gate and the sinks
+        staged = deduped.checkpoint(eager=True)
+        validate_clean(staged, check_repeats=position_col is None)
+        clean = convert_retail_types(staged, date_pattern)
+        # a date that doesn't parse fails here, before any keyed table is written
+        clean.agg(F.max("InvoiceDate")).collect()
+        # The sinks are independent jobs over the staged rows; submitting them together lets their
+        # stages share the cluster instead of running one after another.
+        # ``clean`` is a projection of the checkpoint, so its row order is reproducible
+        pending += [pool.submit(write_keyed_table, spark, clean, spec, database, mode, True)
+                    for spec in OUTPUT_TABLES]
+        if rejected is not None:
+            pending.append(pool.submit(write_table, rejected, "rejected_documents", database, mode))
         for job in pending:
             job.result()
-    finally:
-        pool.shutdown(wait=True)
     shape = table_shape(clean)
     rows, columns = shape.first()
     log.info("retail job wrote %s: cleaned table has %d rows and %d columns", database, rows, columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockyard.functions.datetimes import parse_timestamp
-from stockyard.functions.missing import line_value
+from stockyard.functions.missing import exact_line_value, line_value
 from stockyard.sources.files import load_table
 
 INVOICE_DATE_PATTERN = "M/d/yyyy H:mm"
@@ -49,12 +49,12 @@ def revenue_by_country_month_from_tables(spark: SparkSession, tables_dir: str) -
 
 def top_products_by_revenue(raw: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` stock codes with the highest sales value, ranked 1..k (ties by code)."""
-    per_code = raw.select("StockCode", "Quantity", line_value().alias("v")).groupBy("StockCode").agg(
+    per_code = raw.select("StockCode", "Quantity", exact_line_value().alias("v")).groupBy("StockCode").agg(
         F.sum("v").alias("revenue"), F.sum("Quantity").alias("quantity"))
     top = per_code.where(F.col("revenue").isNotNull()).orderBy(
         F.desc("revenue"), F.asc("StockCode")).limit(k)
     rank = F.row_number().over(Window.orderBy(F.desc("revenue"), F.asc("StockCode")))
-    return top.select(rank.cast("int").alias("rank"), "StockCode", "revenue",
+    return top.select(rank.cast("int").alias("rank"), "StockCode", F.col("revenue").cast("double").alias("revenue"),
                       F.col("quantity").cast("long").alias("quantity"))
 
 
@@ -175,7 +175,7 @@ def product_yoy_change(raw: DataFrame, threshold_pct: int = 20) -> DataFrame:
     value does not pair. The window runs over the yearly aggregate (a few rows per code).
     """
     yearly = raw.select(
-        "StockCode", F.year(_invoice_time()).alias("year"), line_value().alias("v")
+        "StockCode", F.year(_invoice_time()).alias("year"), exact_line_value().alias("v")
     ).groupBy("StockCode", "year").agg(F.sum("v").alias("value"))
     w = Window.partitionBy("StockCode").orderBy("year")
     paired = yearly.select(
@@ -188,8 +188,9 @@ def product_yoy_change(raw: DataFrame, threshold_pct: int = 20) -> DataFrame:
         & (F.abs(change) * 100 > F.abs(F.col("previous_value")) * threshold_pct)
     )
     return kept.select(
-        "StockCode", F.col("year").cast("int").alias("year"), "current_value", "previous_value",
-        change.alias("value_change"), (change / F.col("previous_value") * 100).alias("percent_change"))
+        "StockCode", F.col("year").cast("int").alias("year"), F.col("current_value").cast("double").alias("current_value"),
+        F.col("previous_value").cast("double").alias("previous_value"), change.cast("double").alias("value_change"),
+        (change.cast("double") / F.col("previous_value").cast("double") * 100).alias("percent_change"))
 
 
 def product_yoy_change_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Session-level helpers: where reliable checkpoints and job scratch data live.
 
 Nothing here creates a SparkSession; callers own theirs. On a cluster the checkpoint folder must
-be shared storage, so it is read from the session (``spark.checkpoint.dir``). Only when the
-session names none does the library fall back to a folder under the SQL warehouse, which is
-shared storage wherever catalog tables are.
+be shared storage, so it is read from the session (``spark.checkpoint.dir``). Without one,
+a local session uses a folder under the SQL warehouse, and a cluster session is refused: its
+warehouse may lie on the driver's own disk.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)

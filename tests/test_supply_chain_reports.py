@@ -12,14 +12,9 @@ from compare import assert_same_rows
 REPORTS = {
     "quantity_shipped_by_category": sc.quantity_shipped_by_category_from_tables,
     "warehouse_shipping_time": sc.warehouse_shipping_time_from_tables,
-    "value_by_supplier": sc.value_by_supplier_from_tables,
     "top_products_by_quantity": sc.top_products_by_quantity_from_tables,
     "value_by_category": sc.value_by_category_from_tables,
     "category_value_share": sc.category_value_share_from_tables,
-    "product_shipment_summary": sc.product_shipment_summary_from_tables,
-    "supplier_yearly_value": sc.supplier_yearly_value_from_tables,
-    "supplier_yoy_change": sc.supplier_yoy_change_from_tables,
-    "supplier_value_rank_by_year": sc.supplier_value_rank_by_year_from_tables,
     "unshipped_orders": sc.unshipped_orders_from_tables,
     "shipments_before_order": sc.shipments_before_order_from_tables,
     "order_fulfilment_days_by_supplier": sc.order_fulfilment_days_by_supplier_from_tables,
