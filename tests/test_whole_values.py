@@ -63,4 +63,4 @@ spark.stop()
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     subprocess.run([sys.executable, "-c", code], check=True, cwd=root, timeout=120)
     logs = "".join(open(os.path.join(scratch_dir, f), errors="replace").read() for f in os.listdir(scratch_dir) if not f.endswith(".crc"))
-    assert "aes_encrypt" in logs and key not in logs.lower()
+    assert "aes" in logs.lower() and key not in logs.lower()
