@@ -158,9 +158,15 @@ class ChangeLogState:
         """Apply ``changes`` on top of the latest version below ``version`` and commit ``version``.
 
         Returns False (and changes nothing) when ``version`` is already committed, so replaying
-        a batch is harmless. Raises when a change is not after the last applied ``seq``.
+        a batch is harmless. Raises when a change is not after the last applied ``seq``, and when a
+        batch for a committed version holds later changes than that version does.
         """
         if self._fs.exists(self._marker(version)):
+            last = changes.agg(F.max("seq")).first()[0]
+            through = self._marker_values(version)[0]
+            if last is not None and last > through:
+                raise ValueError(f"version {version} is committed through seq {through}, but this batch reaches seq {last}: "
+                                 "a stream over existing state must go on with its own checkpoint")
             return False
         prev = self.latest(at_most=version - 1)
         if prev is None:

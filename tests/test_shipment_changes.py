@@ -13,7 +13,9 @@ from stockyard.operators.changes import (
     transit_times_after_changes,
 )
 from stockyard.plans import shipment_changes as sc
+from stockyard.plans.shipment_changes import apply_change_log
 from stockyard.plans.sql import read_sql
+from stockyard.sources.files import load_table
 from stockyard.schemas import SHIPMENT_CHANGES, SHIPMENTS, TRANSIT_TIMES
 
 from compare import assert_same_rows
@@ -98,3 +100,12 @@ def test_pieces_equal_whole_and_replay_is_harmless(spark, hand_tables, scratch_d
         tuple(r) for r in shipments_after_changes(shipments, changes).collect())
     assert sorted(tuple(r) for r in state.transit_times(3).collect()) == sorted(
         tuple(r) for r in transit_times_after_changes(transit, changes).collect())
+
+
+def test_new_changes_for_a_committed_version_fail_loudly(spark, sf_small, scratch_dir):
+    shipments, transit, changes = (load_table(spark, sf_small, t) for t in ("shipments", "transit_times", "shipment_changes"))
+    first, middle = changes.where("seq <= 20"), changes.where("seq BETWEEN 21 AND 30")
+    state = apply_change_log(spark, f"{scratch_dir}/state", shipments, transit, first)
+    assert state.apply(first, 1) is False
+    with pytest.raises(ValueError, match="own checkpoint"):
+        state.apply(middle, 1)
