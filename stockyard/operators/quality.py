@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.functions.missing import missing_flags
+from stockyard.session import checkpoint_root
+
+BROADCAST_KEYS = 200_000  # single key values sent to every executor, at most
 
 
 class DataQualityError(ValueError):
@@ -116,25 +119,18 @@ def require_references(child: DataFrame, child_col: str, parent: DataFrame, pare
     return child
 
 
-def flag_orphans(child: DataFrame, references: list[tuple[str, DataFrame, str]],
-                 flag: str = "orphan") -> DataFrame:
-    """``child`` plus a boolean ``flag``: a non-null reference of the row has no parent row.
+def mark_missing_parents(child: DataFrame, references: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """``child`` plus ``missing``: its non-null references without a parent row, as (column_name, missing_id).
 
-    ``references`` lists (child column, parent frame, parent column). Each parent contributes
-    its distinct keys, so repeated parent keys never multiply child rows.
+    ``references`` lists (child column, parent frame, parent column). The values without a parent are
+    found first, from one row per value; ``child`` itself is then only joined to those, and needs no
+    shuffle unless they are very many.
     """
-    flagged = child
-    conditions = []
-    for i, (col, parent, pcol) in enumerate(references):
-        keys = parent.select(F.col(pcol).alias(col)).distinct().withColumn(f"__ok{i}", F.lit(True))
-        flagged = flagged.join(keys, col, "left")
-        conditions.append(F.col(col).isNotNull() & F.col(f"__ok{i}").isNull())
-    orphan = F.lit(False)
-    for c in conditions:
-        orphan = orphan | c
-    return flagged.select(*child.columns, orphan.alias(flag))
-
-
-def orphan_rows(child: DataFrame, references: list[tuple[str, DataFrame, str]]) -> DataFrame:
-    """Child rows with at least one non-null reference that has no parent row."""
-    return flag_orphans(child, references, "__orphan").where("__orphan").drop("__orphan")
+    checkpoint_root(child.sparkSession)
+    marked, broken = child, []
+    for i, (column, parent, key) in enumerate(references):
+        lost = foreign_key_report(child, column, parent, key).select(
+            F.col("missing_key").alias(column), F.lit(True).alias(f"__lost{i}")).checkpoint()
+        marked = marked.join(F.broadcast(lost) if lost.count() <= BROADCAST_KEYS else lost, column, "left")
+        broken.append(F.when(F.col(f"__lost{i}"), F.struct(F.lit(column).alias("column_name"), F.col(column).alias("missing_id"))))
+    return marked.select(*child.columns, F.array_compact(F.array(*broken)).alias("missing"))

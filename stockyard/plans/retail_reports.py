@@ -262,3 +262,25 @@ def invoice_size_distribution_from_tables(spark: SparkSession, tables_dir: str)
     """Invoices per number of lines and their mean sales value; reads the Parquet tables under
     ``tables_dir``."""
     return invoice_size_distribution(_raw(spark, tables_dir))
+
+
+def bought_together(raw: DataFrame, top: int = 5) -> DataFrame:
+    """Per StockCode, the ``top`` other codes that share the most invoices with it, ranked from 1.
+
+    Cancellations are left out and repeated lines count once. Each pair of codes is counted in one
+    direction only and turned round afterwards.
+    """
+    items = raw.where(~F.col("InvoiceNo").startswith("C")).select("InvoiceNo", "StockCode").distinct()
+    pairs = items.join(items.withColumnRenamed("StockCode", "companion"), "InvoiceNo").where(
+        "StockCode < companion").groupBy("StockCode", "companion").agg(F.count(F.lit(1)).alias("invoices"))
+    both = pairs.select("invoices", F.explode(F.array(
+        F.struct("StockCode", "companion"),
+        F.struct(F.col("companion").alias("StockCode"), F.col("StockCode").alias("companion")))).alias("pair"))
+    rank = F.row_number().over(Window.partitionBy("StockCode").orderBy(F.desc("invoices"), "companion"))
+    return both.select("pair.*", "invoices").withColumn("rank", rank).where(F.col("rank") <= top).select(
+        "StockCode", "rank", "companion", "invoices")
+
+
+def bought_together_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five codes most often on the same invoices as each stock code."""
+    return bought_together(_raw(spark, tables_dir))

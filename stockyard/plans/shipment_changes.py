@@ -2,10 +2,12 @@
 
 Plain Parquet tables cannot be updated in place and Spark has no multi-table transaction, so
 ``ChangeLogState`` keeps the three tables as numbered versions under one folder on shared
-storage. A version is written completely - new ``shipments`` and ``transit_times``, plus the
-history rows it adds - and only then committed by creating one marker file. Readers use the
-highest committed version, so the three tables switch together or not at all, and a version
-left half-written by a failure is simply overwritten by the retry. One writer is assumed.
+storage. A version holds the changes it applied, the history rows they add and a line of the batch
+report; every so often one also holds ``shipments`` and ``transit_times`` in full. In between, these
+are read as the last full copy with the later changes applied, so what a batch writes follows its
+own size. A version is written completely and only then committed by creating one marker file.
+Readers use the highest committed version, so the tables switch together or not at all, and a
+version left half-written by a failure is simply overwritten by the retry. One writer is assumed.
 """
 
 from __future__ import annotations
@@ -14,19 +16,25 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockyard.operators.changes import (
+    UPDATE,
     changes_finding_shipments,
     ignored_changes,
     shipment_history,
     shipments_after_changes,
     transit_times_after_changes,
 )
-from stockyard.schemas import SHIPMENT_HISTORY
+from stockyard.schemas import SHIPMENT_CHANGES, SHIPMENT_HISTORY
 from stockyard.session import new_database, new_work_dir
 from stockyard.sources.catalog import create_empty_table, max_key, qualified, write_table
 from stockyard.sources.files import load_table
 
+FULL_COPY_EVERY = 20  # versions from one full copy of shipments and transit times to the next
+BATCH_REPORT = T.StructType([T.StructField(name, T.LongType()) for name in (
+    "batch_id", "first_seq", "last_seq", "changes", "rows_applied", "history_rows")])
+
 
 def _load(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [load_table(spark, tables_dir, n) for n in names]
@@ -101,20 +109,14 @@ class ChangeLogState:
         versions = [v for v in self.committed_versions() if at_most is None or v <= at_most]
         return versions[-1] if versions else None
 
-    def _marker_values(self, version: int) -> tuple[int, int]:
-        """(last applied seq, highest history_id) recorded in a version's commit marker."""
+    def _marker_values(self, version: int) -> tuple[int, int, int]:
+        """(last applied seq, highest history_id, version of the full copy) from a commit marker."""
         stream = self._fs.open(self._marker(version))
         try:
-            data = bytearray()
-            while True:
-                b = stream.read()
-                if b < 0:
-                    break
-                data.append(b)
+            seq, last_id, full = map(int, bytes(stream.readAllBytes()).decode().split(","))
         finally:
             stream.close()
-        seq, _, last_id = data.decode().strip().partition(",")
-        return int(seq or "-1"), int(last_id or "0")
+        return seq, last_id, full
 
     def applied_through(self, version: int) -> int:
         return self._marker_values(version)[0]
@@ -122,36 +124,56 @@ class ChangeLogState:
     def last_history_id(self, version: int) -> int:
         return self._marker_values(version)[1]
 
-    def shipments(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/v{version}/shipments")
+    def _read(self, part: str, schema: T.StructType, after: int, version: int) -> DataFrame:
+        """What the versions over ``after``, up to ``version``, hold of one part."""
+        paths = [f"{self.root}/v{v}/{part}" for v in self.committed_versions() if after < v <= version]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+    def _current(self, version: int, table: str, key: str, apply, ids: DataFrame | None) -> DataFrame:
+        full = self._marker_values(version)[2]
+        rows = self.spark.read.parquet(f"{self.root}/v{full}/{table}")
+        later = self._read("changes", SHIPMENT_CHANGES, full, version)
+        if ids is not None:
+            rows = rows.join(ids.withColumnRenamed("shipment_id", key), key, "left_semi").select(*rows.columns)
+            later = later.join(ids, "shipment_id", "left_semi").select(*later.columns)
+        return apply(rows, later) if full < version else rows
 
-    def transit_times(self, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/v{version}/transit_times")
+    def shipments(self, version: int, ids: DataFrame | None = None) -> DataFrame:
+        """Shipments as of ``version``; only those of ``ids`` (shipment_id) if given."""
+        return self._current(version, "shipments", "shipment_id", shipments_after_changes, ids)
+
+    def transit_times(self, version: int, ids: DataFrame | None = None) -> DataFrame:
+        """Transit times as of ``version``; only those of ``ids`` (shipment_id) if given."""
+        return self._current(version, "transit_times", "date_id", transit_times_after_changes, ids)
 
     def history(self, version: int) -> DataFrame:
-        paths = [f"{self.root}/v{v}/history" for v in self.committed_versions() if v <= version]
-        return self.spark.read.schema(SHIPMENT_HISTORY).parquet(*paths)
-
-    def write(self, version: int, shipments: DataFrame, transit: DataFrame, history_rows: DataFrame,
-              applied_through: int, last_history_id: int) -> None:
-        base = f"{self.root}/v{version}"
-        parts = [(shipments, "shipments"), (transit, "transit_times"), (history_rows, "history")]
-        # three independent writes, run together; the marker is created only after all succeed
+        return self._read("history", SHIPMENT_HISTORY, -1, version)
+
+    def batch_report(self, version: int) -> DataFrame:
+        """One row per version with changes: its range of seq, changes, changes applied and history rows.
+
+        Versions count as batches from 0. A replayed batch adds nothing.
+        """
+        return self._read("report", BATCH_REPORT, -1, version)
+
+    def _commit(self, version: int, parts: dict[str, DataFrame], through: int, last_id: int, full: int) -> None:
+        # independent writes, run together; the marker is created only after all succeed
         with ThreadPoolExecutor(max_workers=len(parts)) as pool:
-            for job in [pool.submit(df.write.mode("overwrite").parquet, f"{base}/{name}")
-                        for df, name in parts]:
+            for job in [pool.submit(df.write.mode("overwrite").parquet, f"{self.root}/v{version}/{name}")
+                        for name, df in parts.items()]:
                 job.result()
         out = self._fs.create(self._marker(version), True)
         try:
-            out.write(bytearray(f"{applied_through},{last_history_id}".encode()))
+            out.write(bytearray(f"{through},{last_id},{full}".encode()))
         finally:
             out.close()
 
     def initialise(self, shipments: DataFrame, transit: DataFrame) -> int:
         """Version 0: the input tables and an empty history (kept if already committed)."""
         if self.latest() is None:
-            empty = self.spark.createDataFrame([], SHIPMENT_HISTORY)
-            self.write(0, shipments, transit, empty, -1, 0)
+            empty = {"changes": SHIPMENT_CHANGES, "history": SHIPMENT_HISTORY, "report": BATCH_REPORT}
+            self._commit(0, {"shipments": shipments, "transit_times": transit} | {
+                name: self.spark.createDataFrame([], schema) for name, schema in empty.items()}, -1, 0, 0)
         return 0
 
     def apply(self, changes: DataFrame, version: int) -> bool:
@@ -171,28 +193,30 @@ class ChangeLogState:
         prev = self.latest(at_most=version - 1)
         if prev is None:
             raise RuntimeError("the change-log state has no base version")
-        bounds = changes.agg(F.min("seq").alias("lo"), F.max("seq").alias("hi")).first()
-        done, last_id = self._marker_values(prev)
-        if bounds["lo"] is None:
-            self.write(version, self.shipments(prev), self.transit_times(prev),
-                       self.spark.createDataFrame([], SHIPMENT_HISTORY), done, last_id)
-            return True
-        if bounds["lo"] <= done:
-            raise ValueError(f"change seq {bounds['lo']} arrived after seq {done} was applied")
-        shipments, transit = self.shipments(prev), self.transit_times(prev)
-        staged = changes.checkpoint(eager=True)
-        found = changes_finding_shipments(shipments, staged).checkpoint(eager=True)
-        rows = shipment_history(shipments, staged, start_after=last_id, found=found)
-        # every change that finds its shipment logs one row, numbered densely after last_id
-        highest = last_id + found.count()
-        self.write(
-            version,
-            shipments_after_changes(shipments, staged, found=found),
-            transit_times_after_changes(transit, staged),
-            rows,
-            int(bounds["hi"]),
-            highest,
-        )
+        staged = changes.select(*SHIPMENT_CHANGES.names).checkpoint(eager=True)
+        low, high, size = staged.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
+        done, last_id, full = self._marker_values(prev)
+        if size and low <= done:
+            raise ValueError(f"change seq {low} arrived after seq {done} was applied")
+        report, rows = [], self.spark.createDataFrame([], SHIPMENT_HISTORY)
+        if size:
+            ids = staged.select("shipment_id").distinct()
+            shipments = self.shipments(prev, ids)
+            found = changes_finding_shipments(shipments, staged).checkpoint(eager=True)
+            dated = self.transit_times(prev, ids).select(F.col("date_id").alias("shipment_id"))
+            updates = staged.where(F.col("op") == UPDATE).join(dated, "shipment_id", "left_semi")
+            applied, logged = found.select("seq", F.lit(1).alias("logged")).union(updates.select("seq", F.lit(0))).groupBy(
+                "seq").agg(F.sum("logged").alias("logged")).agg(F.count(F.lit(1)), F.coalesce(F.sum("logged"), F.lit(0))).first()
+            rows = shipment_history(shipments, staged, start_after=last_id, found=found)
+            report.append((version - 1, low, high, size, applied, logged))
+            # every change that finds its shipment logs one row, numbered densely after last_id
+            done, last_id = high, last_id + logged
+        parts = {"changes": staged, "history": rows, "report": self.spark.createDataFrame(report, BATCH_REPORT)}
+        if version - full >= FULL_COPY_EVERY:
+            parts["shipments"] = shipments_after_changes(self.shipments(prev), staged)
+            parts["transit_times"] = transit_times_after_changes(self.transit_times(prev), staged)
+            full = version
+        self._commit(version, parts, done, last_id, full)
         return True
 
 

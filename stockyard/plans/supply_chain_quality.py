@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.operators.quality import flag_orphans, foreign_key_report, primary_key_report
+from stockyard.operators.quality import foreign_key_report, mark_missing_parents, primary_key_report
 from stockyard.schemas import SHIPMENT_HISTORY, SUPPLY_CHAIN_KEYS, SUPPLY_CHAIN_REFERENCES
 from stockyard.session import new_database
 from stockyard.sources.catalog import create_empty_table, qualified, write_table
@@ -58,9 +58,8 @@ def shared_names(suppliers: DataFrame, products: DataFrame, warehouses: DataFram
 def load_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per table: rows, rows with a null or shared key, rows with an orphan reference.
 
-    Key problems come from row counts per key value. Orphans come from row counts per distinct
-    tuple of reference values, joined to each parent's distinct keys: a reference value held by
-    a large share of the rows is a single counted row by the time it is joined. The two
+    Key problems come from row counts per key value. Orphans are rows with a reference value that
+    has no parent; those values are found first, so the rows are not shuffled by reference. The two
     one-row results per table are combined by a union and a sum, never by a cross join.
     """
     parts = []
@@ -75,12 +74,9 @@ def load_report(tables: dict[str, DataFrame]) -> DataFrame:
         )
         refs = [(c, tables[p], pc) for child, c, p, pc in SUPPLY_CHAIN_REFERENCES if child == t]
         if refs:
-            tuples = df.groupBy(*[c for c, _, _ in refs]).agg(F.count(F.lit(1)).alias("n"))
-            flagged = flag_orphans(tuples, refs, "__orphan")
-            orphans = flagged.agg(
+            orphans = mark_missing_parents(df, refs).agg(
                 F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("key_problems"),
-                F.coalesce(F.sum(F.when(F.col("__orphan"), F.col("n"))), F.lit(0)).cast("long")
-                .alias("orphan_references"))
+                F.count_if(F.size("missing") > 0).alias("orphan_references"))
             keys = keys.unionByName(orphans)
         parts.append(keys.agg(
             F.lit(t).alias("table_name"),

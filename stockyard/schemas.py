@@ -111,6 +111,8 @@ TABLES = {
     "retail_raw": RETAIL_RAW,
     "retail_json_docs": RETAIL_JSON_DOCS,
     "retail_workbooks": RETAIL_WORKBOOKS,
+    "branch_json_docs": RETAIL_JSON_DOCS,
+    "branch_workbooks": RETAIL_WORKBOOKS,
     "suppliers": SUPPLIERS,
     "products": PRODUCTS,
     "warehouses": WAREHOUSES,

@@ -7,6 +7,8 @@ query built on it.
 
 from __future__ import annotations
 
+from itertools import chain
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,6 +80,36 @@ def read_csv(
     return raw.select(*cols)
 
 
+#: How numbers are written in CSV text.
+_WHOLE = r"^[+-]?[0-9]+$"
+_NUMBER = r"^[+-]?(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|inf|Infinity)$"
+
+
+def read_csv_inferred(spark: SparkSession, path: str, missing_tokens: list[str] | None = None,
+                      multi_line: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Read CSV files with a header, giving each column the type that fits all of its values.
+
+    A column is ``bigint`` if all its values are whole numbers and none is missing, ``double`` if all
+    that are present are numbers or none is present, and else ``string``. One pass over the files
+    decides. Returns the typed rows, and per column its position from 1, column_name, inferred_type and
+    number of missing values.
+    """
+    tokens = MISSING_TOKENS if missing_tokens is None else list(missing_tokens)
+    text = spark.read.options(header=True, escape='"', multiLine=multi_line, mode="FAILFAST").csv(path)
+    present = {c: F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")) for c in text.columns}
+    found = text.agg(F.count(F.lit(1)), *chain.from_iterable((
+        F.count(v), F.count_if(v.rlike(_WHOLE) & v.try_cast("bigint").isNotNull()), F.count_if(v.rlike(_NUMBER)))
+        for v in present.values())).first()
+    columns, report = [], []
+    for i, (name, value) in enumerate(present.items()):
+        filled, whole, numbers = found[1 + 3 * i:4 + 3 * i]
+        kind = "bigint" if 0 < whole == found[0] else "double" if numbers == filled else "string"
+        columns.append(value.cast(kind).alias(name))
+        report.append((i + 1, name, kind, found[0] - filled))
+    return text.select(*columns), spark.createDataFrame(
+        report, "position int, column_name string, inferred_type string, missing bigint")
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write CSV with a header: text kept exactly (no trimming), quotes doubled, null as empty."""
     (

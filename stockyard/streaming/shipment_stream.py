@@ -7,8 +7,7 @@ stream's checkpoint; if a batch is replayed after a failure its version is alrea
 and it changes nothing, and a half-written version is simply rewritten. A batch whose changes
 are not all after the last applied ``seq`` stops the stream with an error.
 
-Each batch rewrites the shipments and transit tables, so triggers should be coarse
-(``availableNow`` or minutes apart); history rows are only appended.
+A batch writes its own changes and history rows; the full tables are only rewritten now and then.
 """
 
 from __future__ import annotations
@@ -58,3 +57,12 @@ def current_tables(spark: SparkSession, state_root: str) -> tuple[DataFrame, Dat
     if v is None:
         raise ValueError(f"no committed state under {state_root}")
     return state.shipments(v), state.transit_times(v), state.history(v)
+
+
+def batch_report(spark: SparkSession, state_root: str) -> DataFrame:
+    """Per micro-batch with changes: batch_id, first_seq, last_seq, changes, rows_applied, history_rows.
+
+    ``rows_applied`` counts the changes that reached a shipment or a transit row.
+    """
+    state = ChangeLogState(spark, state_root)
+    return state.batch_report(state.latest())
