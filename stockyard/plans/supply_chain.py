@@ -167,11 +167,11 @@ def value_by_category_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 def category_value_share(products: DataFrame, orders: DataFrame) -> DataFrame:
     """Each category's ordered value and its percentage of all categories' value.
 
-    The grand total is a window over the per-category result, which has one row per category.
+    The grand total is a scalar subquery, so categories never meet in one task.
     """
     per_cat = value_by_category(products, orders).withColumnRenamed(
         "total_shipment_value", "total_value")
-    grand = F.sum("total_value").over(Window.partitionBy(F.lit(1)))
+    grand = per_cat.agg(F.sum("total_value")).scalar()
     return per_cat.select(
         "category", "total_value",
         (F.col("total_value").cast("double") / grand.cast("double") * 100.0).alias("share_pct"),
