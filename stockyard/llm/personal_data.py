@@ -89,7 +89,7 @@ def _spans(text: Column, kind: str, pattern: str, needs: str) -> Column:
 def candidate_spans(text: Column) -> Column:
     """All exact spans of a text, and the runs that may be credentials, outside the exact ones."""
     text = F.coalesce(text, F.lit(""))
-    needs = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]{3}", "phone": r"\+[0-9]"}
+    needs = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){13}", "phone": r"\+[0-9]"}
     exact = F.concat(*(_spans(text, kind, pattern, needs[kind]) for kind, pattern in EXACT_KINDS.items()))
     return F.array_sort(F.concat(exact, _spans(text, SECRET, _RUN, "[0-9]")))
 
@@ -186,6 +186,11 @@ def accepted_spans(spans: Column, classifier: SpanClassifier) -> Column:
         classifier.accepts(s) & ~F.exists(exact, lambda e: (e["start"] < s["end"]) & (s["start"] < e["end"]))))
 
 
+def _count(spans: Column, kind: str) -> Column:
+    # the function must take one argument: a second one would be given the span's position
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("bigint")
+
+
 def _listed(spans: Column) -> Column:
     names = F.array(*map(F.lit, KINDS))
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
@@ -202,8 +207,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     checkpoint_root(docs.sparkSession)
     found = docs.select("doc_id", candidate_spans(F.col("text")).alias("spans")).checkpoint()
     kept = found.select("doc_id", accepted_spans(F.col("spans"), fit_span_classifier(found)).alias("spans"))
-    counts = {kind: F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("bigint").alias(f"n_{kind}")
-              for i, kind in enumerate(KINDS)}
+    counts = {kind: _count(F.col("spans"), kind).alias(f"n_{kind}") for kind in KINDS}
     exact = F.filter("spans", lambda s: s["kind"] != KINDS.index(SECRET))
     return kept.select("doc_id", *(counts[k] for k in EXACT_KINDS), F.sha2(_listed(exact), 256).alias("base_sha256"),
                        _listed(F.col("spans")).alias("spans"), counts[SECRET])

@@ -113,6 +113,13 @@ def test_spans_follow_their_rules(spark):
                      ("secret", "a8f5f167f44f4964e6c998dee827110c")]
 
 
+def test_cards_in_pairs_of_digits_are_found(spark):
+    text = "pay with 41 11 11 11 11 11 11 11 or 4-1-1-1-1-1-1-1-1-1-1-1-1-1-1-1 today"
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    assert personal_data.personal_spans(docs).first()["n_card"] == 2
+    assert personal_data.mask_personal_data(docs).first()["text"] == "pay with <CARD> or <CARD> today"
+
+
 def test_model_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([("en", "abracadabra alakazam banana bandana cabana"), ("en", "a ban on a can")],
                                  "lang string, text string")
