@@ -9,6 +9,7 @@ of its own, however often abuse mentions it.
 from __future__ import annotations
 
 import re
+import warnings
 import zlib
 from dataclasses import dataclass, field
 
@@ -151,8 +152,16 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.5,
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5, **fit) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose text scores below ``threshold``."""
-    model = docs.sparkSession.sparkContext.broadcast(fit_toxicity(docs, labels, **fit))
+    """The rows of ``docs``, with all their columns, whose text scores below ``threshold``.
+
+    Where the labels teach no difference between texts, as when they are all of one class, every row
+    stays, with a warning.
+    """
+    fitted = fit_toxicity(docs, labels, **fit)
+    if not fitted.weights:
+        warnings.warn("the labels do not tell toxic texts from others; no document was dropped", stacklevel=2)
+        return docs
+    model = docs.sparkSession.sparkContext.broadcast(fitted)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

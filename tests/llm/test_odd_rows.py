@@ -75,6 +75,14 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 5, 6, 7, 8]  # 3 and 4 have no words, as 2
 
 
+@pytest.mark.parametrize("toxic", [None, 0, 1])
+def test_labels_of_one_class_drop_nothing(spark, toxic):
+    docs = spark.createDataFrame([(i, f"text {i}") for i in range(20)], "doc_id bigint, text string")
+    labels = spark.createDataFrame([(i, toxic) for i in range(20)], "doc_id bigint, toxic int")
+    with pytest.warns(UserWarning, match="no document was dropped"):
+        assert toxicity.drop_toxic(docs, labels).count() == 20
+
+
 def test_rollup_counts_distinct_texts_and_ignores_a_repeated_batch(spark, scratch_dir):
     docs = spark.createDataFrame([(1, "one two", "en", "a"), (2, "one two", "en", "a"), (3, "one two", "en", "b"),
                                   (4, None, None, None)], "doc_id bigint, text string, lang string, source string")
