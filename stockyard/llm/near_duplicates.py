@@ -53,14 +53,14 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     return int(np.packbits(votes * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, fp) per row of ``docs``; fp holds the 64 bits as a signed bigint."""
+def fingerprints(docs: DataFrame, shingle_words: int, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+    """``keys`` (bigint) and fp per row of ``docs``; fp holds the 64 bits as a signed bigint."""
     def work(columns):
-        ids, texts = columns
+        *kept, texts = columns
         made = np.array([fingerprint(t, shingle_words) for t in texts], dtype=np.uint64)
-        return [ids, made.view(np.int64)]
+        return [*kept, made.view(np.int64)]
 
-    return map_texts(docs, ["doc_id", "text"], "doc_id bigint, fp bigint", work)
+    return map_texts(docs, [*keys, "text"], ", ".join(f"{c} bigint" for c in (*keys, "fp")), work)
 
 
 def _distance(points: np.ndarray, vantage) -> np.ndarray:
@@ -181,6 +181,13 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     return dealt.groupBy("leaf", "part").applyInPandas(link, "a bigint, b bigint")
 
 
+def _rooted(distinct: DataFrame, max_bits: int) -> DataFrame:
+    """(fp, first, root) for ``distinct`` (fp, first); linked fingerprints share their root."""
+    roots = connected_components(fingerprint_links(distinct, max_bits))
+    return distinct.join(roots, F.col("fp") == F.col("node"), "left").select(
+        "fp", "first", F.coalesce("root", "fp").alias("root"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """(doc_id, fingerprint, component_id) per row of ``docs`` (doc_id, text).
 
@@ -191,11 +198,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
     """
     checkpoint_root(docs.sparkSession)
     signed = fingerprints(docs, shingle_words).checkpoint()
-    distinct = signed.groupBy("fp").agg(F.min("doc_id").alias("first_id")).checkpoint()
-    roots = connected_components(fingerprint_links(distinct, max_bits))
-    rooted = distinct.join(roots, F.col("fp") == F.col("node"), "left").select(
-        "fp", "first_id", F.coalesce("root", "fp").alias("root"))
-    first = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    rooted = _rooted(signed.groupBy("fp").agg(F.min("doc_id").alias("first")).checkpoint(), max_bits)
+    first = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     groups = rooted.join(first, "root").select("fp", "component_id")
     return signed.join(groups, "fp", "left").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
@@ -204,11 +208,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one row of each group of near copies: that of the smallest doc_id.
 
-    All columns stay. Of rows that share a doc_id, one stays.
+    All columns stay. Rows are told apart by doc_id and text, so different texts under one doc_id, or
+    under none, each stay unless their own group has another row.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+    checkpoint_root(docs.sparkSession)
+    text_hash = F.xxhash64("text")
+    signed = fingerprints(docs.select("doc_id", "text", text_hash.alias("text_hash")), shingle_words, ("doc_id", "text_hash"))
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "fp", "text_hash")
+    rooted = _rooted(signed.groupBy("fp").agg(F.min(row).alias("first")).checkpoint(), max_bits)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("kept")).select(
+        F.col("kept.doc_id").alias("kept_id"), F.col("kept.text_hash").alias("kept_hash"))
+    # a name that no column of docs has
+    mark = "_".join(["text_hash", *docs.columns])
+    marked = docs.withColumn(mark, text_hash)
+    return marked.join(kept, marked["doc_id"].eqNullSafe(kept["kept_id"]) & (marked[mark] == kept["kept_hash"]),
+                       "left_semi").dropDuplicates(["doc_id", mark]).drop(mark)
 
 
 def near_duplicate_groups_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -72,7 +72,13 @@ def test_one_row_of_each_group_stays(spark):
     docs = spark.createDataFrame([(*row, *EXTRA) for row in TEXTS], SCHEMA)
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 5, 6, 7, 8]  # 3 and 4 have no words, as 2
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 1, 2, 5, 6, 7, 8]  # 3 and 4 have no words, as 2
+
+
+def test_different_texts_without_an_id_stay(spark):
+    texts = ["a cat sat on the mat", "seven ships sailed at dawn", "seven ships sailed at dawn", "nobody knows this song"]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id bigint, text string")
+    assert sorted(r["text"] for r in near_duplicates.drop_near_duplicates(docs).collect()) == sorted(set(texts))
 
 
 @pytest.mark.parametrize("toxic", [None, 0, 1])
