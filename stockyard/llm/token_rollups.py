@@ -16,9 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.llm.batches import map_texts
-from stockyard.llm.byte_pairs import SPLIT, read_ranks
-from stockyard.session import checkpoint_root, new_work_dir
-from stockyard.sources.files import load_table
+from stockyard.llm.byte_pairs import SPLIT
 
 VERSION = "byte_bpe_50k"
 GROUP = ["source", "lang", "tokenizer"]
@@ -50,6 +48,19 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
     return before.select(*columns, F.lit(-1).alias("sign")).union(after.select(*columns, F.lit(1).alias("sign")))
 
 
+def changes_between(before: DataFrame, after: DataFrame) -> dict[str, DataFrame]:
+    """Signed changes that lead from the counts ``before`` to those ``after``: inserts, deletes and revisions.
+
+    Documents are told apart by doc_id. Those without one are deleted and inserted again.
+    """
+    columns = [*GROUP, "tokens"]
+    return {
+        "inserts": after.join(before, "doc_id", "left_anti").select(*columns, F.lit(1).alias("sign")),
+        "deletes": before.join(after, "doc_id", "left_anti").select(*columns, F.lit(-1).alias("sign")),
+        "revisions": revised(before.join(after, "doc_id", "left_semi"), after.join(before, "doc_id", "left_semi")),
+    }
+
+
 class TokenRollup:
     """Committed batches under ``folder``, one subfolder each, on storage all executors share."""
 
@@ -86,29 +97,20 @@ class TokenRollup:
         return batches.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
 
 
-def distinct_text_totals(docs: DataFrame, ranks_file: bytes, version: str, folder: str) -> DataFrame:
-    """Token totals per source, language and tokenizer version, exact repeats of a text taken out again.
+def distinct_text_totals(counted: DataFrame) -> DataFrame:
+    """Documents and tokens of each group when only the first row (by doc_id) of each text counts."""
+    firsts = counted.groupBy("text_hash").agg(F.min(F.struct("doc_id", *GROUP, "tokens")).alias("first"))
+    return firsts.select("first.*").groupBy(*GROUP).agg(
+        F.count("*").alias("distinct_documents"), F.sum("tokens").alias("distinct_tokens"))
+
+
+def token_totals(rollup: TokenRollup, batch_ids: list[str], counted: DataFrame) -> DataFrame:
+    """The totals over ``batch_ids``, beside those without repeated texts of ``counted``, the documents they lead to.
 
-    The first batch adds every row; the second removes all but the first row (by doc_id) of each
-    text. Null sources and languages are groups of their own; a null text counts as empty; an
-    empty table gives no rows. Groups whose documents are all repeats stay, with totals of zero.
+    Null sources and languages are groups of their own; a null text counts as empty; groups without
+    documents drop. A group whose texts all have an earlier copy elsewhere has zeros in the last columns.
     """
-    checkpoint_root(docs.sparkSession)
-    counted = count_tokens(docs, ranks_file, version).checkpoint()
-    rollup = TokenRollup(docs.sparkSession, folder)
-    rollup.commit("load", counted.withColumn("sign", F.lit(1)))
-    # per text and group: how many rows to remove. The text's first row keeps its group's count
-    rows = counted.groupBy("text_hash", *GROUP).agg(
-        F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.max("tokens").alias("tokens"))
-    kept = rows.groupBy("text_hash").agg(F.min(F.struct("first_id", *GROUP)).alias("kept"))
-    repeats = rows.join(kept, "text_hash").withColumn(
-        "extra", F.col("copies") - F.struct("first_id", *GROUP).eqNullSafe(F.col("kept")).cast("int"))
-    rollup.commit("repeats", repeats.where("extra > 0").select(
-        *GROUP, "tokens", (-F.col("extra")).alias("sign")))
-    return rollup.totals(["load", "repeats"])
-
-
-def distinct_text_totals_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token totals of the documents with distinct texts, by source and language."""
-    return distinct_text_totals(load_table(spark, tables_dir, "documents"),
-                                read_ranks(name=f"{VERSION}.tiktoken"), VERSION, new_work_dir(spark, "token-totals"))
+    totals, distinct = rollup.totals(batch_ids).where("documents <> 0").alias("t"), distinct_text_totals(counted).alias("d")
+    same = [F.col(f"t.{c}").eqNullSafe(F.col(f"d.{c}")) for c in GROUP]
+    return totals.join(distinct, same, "left").select(
+        "t.*", *(F.coalesce(f"d.{c}", F.lit(0)).alias(c) for c in ("distinct_documents", "distinct_tokens")))

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockyard.llm import (
     byte_pairs,
@@ -89,20 +90,25 @@ def test_labels_of_one_class_drop_nothing(spark, toxic):
         assert toxicity.drop_toxic(docs, labels).count() == 20
 
 
-def test_rollup_counts_distinct_texts_and_ignores_a_repeated_batch(spark, scratch_dir):
+def test_rollup_follows_changes_and_ignores_a_repeated_batch(spark, scratch_dir):
+    schema = "doc_id bigint, text string, lang string, source string"
     docs = spark.createDataFrame([(1, "one two", "en", "a"), (2, "one two", "en", "a"), (3, "one two", "en", "b"),
-                                  (4, None, None, None)], "doc_id bigint, text string, lang string, source string")
+                                  (4, None, None, None)], schema)
+    earlier = spark.createDataFrame([(1, "one", "en", "a"), (3, "one two", "en", "a"), (4, None, None, None),
+                                     (5, "gone", "en", "c")], schema)
     ranks = byte_pairs.read_ranks(name="byte_bpe_50k.tiktoken")
-    totals = {r["source"]: (r["documents"], r["tokens"]) for r in token_rollups.distinct_text_totals(
-        docs, ranks, "v1", f"{scratch_dir}/totals").collect()}
-    assert totals == {"a": (1, 2), "b": (0, 0), None: (1, 0)}
+    before, after = (token_rollups.count_tokens(d, ranks, "v1") for d in (earlier, docs))
     rollup = token_rollups.TokenRollup(spark, f"{scratch_dir}/totals")
+    batches = {"load": before.withColumn("sign", F.lit(1))} | token_rollups.changes_between(before, after)
+    assert all(rollup.commit(name, changes) for name, changes in batches.items())
+    totals = {r["source"]: tuple(r)[3:] for r in token_rollups.token_totals(rollup, list(batches), after).collect()}
+    assert totals == {"a": (2, 4, 1, 2), "b": (1, 2, 0, 0), None: (1, 0, 1, 0)}
     row = spark.createDataFrame([("a", "en", "v1", 5, 1)], "source string, lang string, tokenizer string, tokens bigint, sign int")
     assert not rollup.commit("load", row)
     longer = row.selectExpr("source", "lang", "tokenizer", "tokens + 2 AS tokens", "sign")
     assert rollup.commit("more", row) and rollup.commit("revision", token_rollups.revised(row, longer))
-    after = {r["source"]: r["tokens"] for r in rollup.totals(["load", "repeats", "more", "revision"]).collect()}
-    assert after["a"] == 9
+    after = {r["source"]: r["tokens"] for r in rollup.totals([*batches, "more", "revision"]).collect()}
+    assert after["a"] == 11
 
 
 def test_urls_meet_the_longest_rule(spark):
