@@ -4,8 +4,11 @@ The likelihood comes from an n-gram model over characters, one per language, wit
 Kneser-Ney smoothing (Chen and Goodman, 1998). Spark counts the n-grams of all documents and works out
 the probabilities; the model is then stored as a sorted array of 24-bit hashes beside an array of
 values, so it has at most 2 ** 24 entries however large the corpus is, and fits every executor.
-Entries that share a hash share their mean. A document is rejected when its log perplexity lies far
-outside the usual band of its language.
+Entries that share a hash share their mean.
+
+A text's log perplexity is that of its n-grams, each taken by itself: with what comes before in
+view, the rhythm of a list or of repeated symbols would make them look likely. A document is rejected
+when it lies outside the usual band of its language, which is wider for short texts, as their means vary more.
 """
 
 from __future__ import annotations
@@ -26,7 +29,10 @@ ORDER = 4
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
-BAND = 6.0  # quartile distances from the median at which a language's band ends
+BAND = 2.0  # quartile distances from the quartiles at which a language's band ends
+LEAST_VARIANCE = 1e-4  # of the log perplexity of long texts
+LEAST_SPREAD = 0.2  # quartile distance that a band assumes at least
+UNKNOWN = float(np.log(1e-6))  # log probability of a character never seen
 _SYMBOLS = b"#*$%&|<>"
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -102,12 +108,14 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
     """(lang, kind, gram, value): log probabilities (kind 0) and log backoff weights (kind 1).
 
     ``counts`` has the n-grams of the highest order. Lower orders count in how many different
-    n-grams theirs ends, as the method asks.
+    n-grams theirs ends, as the method asks. Each order is checkpointed, or its plan would hold those
+    of all others several times.
     """
+    checkpoint_root(counts.sparkSession)
     levels = {order: counts}
     for k in range(order - 1, 0, -1):
         levels[k] = levels[k + 1].groupBy("lang", F.expr(f"substring(gram, 2, {k})").alias("gram")).agg(
-            F.count("*").alias("n"))
+            F.count("*").alias("n")).checkpoint()
     lower, out = None, None
     for k in range(1, order + 1):
         grams = levels[k].withColumn("context", F.expr(f"substring(gram, 1, {k - 1})"))
@@ -131,7 +139,7 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
             level = own.withColumn("rest", F.expr(f"substring(gram, 2, {k - 1})")).join(
                 lower.select("lang", F.col("gram").alias("rest"), F.col("p").alias("p_rest")), ["lang", "rest"]).select(
                 "lang", "gram", F.expr("own + backoff * p_rest").alias("p"))
-        lower = level
+        lower = level.checkpoint()
         rows = lower.select("lang", F.lit(0).alias("kind"), "gram", F.log(F.greatest("p", F.lit(1e-12))).alias("value")).union(
             contexts.select("lang", F.lit(1), "context", F.log(F.greatest("backoff", F.lit(1e-12)))))
         out = rows if out is None else out.union(rows)
@@ -158,29 +166,47 @@ class HashedModel:
         at = np.minimum(np.searchsorted(self.slots, slots), len(self.slots) - 1)
         return np.where(self.slots[at] == slots, self.values[at], np.nan)
 
+    def _last_letter(self, lang: str, text: str, size: int, at: np.ndarray) -> np.ndarray:
+        """Log probability of the last character of each n-gram of ``size`` that starts ``at``, given the others."""
+        if not size:
+            return np.full(len(at), UNKNOWN)
+        found = np.full(len(at), np.nan) if size == self.order else self._look_up(_slots(text, size, lang, 0)[at])
+        open_ = np.flatnonzero(np.isnan(found))
+        if len(open_):  # back off where the longer n-gram is unknown
+            weight = np.nan_to_num(self._look_up(_slots(text, size - 1, lang, 1)[at[open_]])) if size > 1 else 0.0
+            found[open_] = weight + self._last_letter(lang, text, size - 1, at[open_] + 1)
+        return found
+
     def log_perplexity(self, lang: str | None, text: str | None) -> float | None:
-        """Mean surprise per character after the first few; None for shorter texts."""
-        lang, text, order = lang or "", text or "", self.order
-        if len(text) < order or not len(self.slots):
+        """Mean surprise per character of the text's n-grams; None for texts shorter than one."""
+        lang, text = lang or "", text or ""
+        if len(text) < self.order or not len(self.slots):
             return None
-        found = self._look_up(_slots(text, order, lang, 0))
-        open_, weight = np.flatnonzero(np.isnan(found)), 0.0
-        for size in range(order - 1, 0, -1):  # back off where the longer n-gram is unknown
-            if not len(open_):
-                break
-            skip = order - size
-            weight = weight + np.nan_to_num(self._look_up(_slots(text, size, lang, 1)[open_ + skip - 1]))
-            shorter = self._look_up(_slots(text, size, lang, 0)[open_ + skip]) + weight
-            found[open_] = shorter
-            open_, weight = open_[np.isnan(shorter)], weight[np.isnan(shorter)]
-        found[open_] = np.log(1e-6)
-        return float(-found.mean())
+        found = self._look_up(_slots(text, self.order, lang, 0))
+        open_ = np.flatnonzero(np.isnan(found))
+        if len(open_):
+            found[open_] = sum(self._last_letter(lang, text, size, open_) for size in range(1, self.order + 1))
+        return float(-found.mean() / self.order)
+
+
+def whole_grams(entries: DataFrame, order: int = ORDER) -> DataFrame:
+    """``entries`` of ``kneser_ney``, those of the highest order with the log probability of the whole n-gram."""
+    def level(size):
+        return entries.where((F.col("kind") == 0) & (F.length("gram") == size))
+
+    whole = level(1)
+    for size in range(2, order + 1):
+        starts = whole.select("lang", F.col("gram").alias("start"), F.col("value").alias("before"))
+        whole = level(size).withColumn("start", F.expr(f"substring(gram, 1, {size - 1})")).join(
+            starts, ["lang", "start"], "left").select(
+            "lang", "kind", "gram", (F.col("value") + F.coalesce("before", F.lit(UNKNOWN * (size - 1)))).alias("value"))
+    return entries.where((F.col("kind") == 1) | (F.length("gram") < order)).union(whole)
 
 
 def fit_model(docs: DataFrame, order: int = ORDER) -> HashedModel:
     """The model of all ``docs`` (lang, text)."""
     checkpoint_root(docs.sparkSession)
-    entries = kneser_ney(count_grams(docs, order).checkpoint(), order)
+    entries = whole_grams(kneser_ney(count_grams(docs, order).checkpoint(), order).checkpoint(), order)
 
     def work(columns):
         return [[int(_slots(gram, len(gram), lang, kind)[0]) for lang, kind, gram in zip(*columns[:3], strict=True)],
@@ -207,18 +233,22 @@ def judge_quality(docs: DataFrame, order: int = ORDER, band: float = BAND) -> Da
     def work(columns):
         ids, langs, texts = columns
         rules = [text_rules(t) for t in texts]
-        return [ids, [lang or "" for lang in langs], *([r[i] for r in rules] for i in range(len(counts))),
+        return [ids, [lang or "" for lang in langs], [len(t or "") for t in texts],
+                *([r[i] for r in rules] for i in range(len(counts))),
                 [model.value.log_perplexity(lang, text) for lang, text in zip(langs, texts, strict=True)]]
 
-    schema = "doc_id bigint, lang string, " + ", ".join(f"{c} bigint" for c in counts) + ", log_perplexity double"
+    schema = "doc_id bigint, lang string, chars bigint, " + ", ".join(f"{c} bigint" for c in counts) + ", log_perplexity double"
     judged = map_texts(docs, ["doc_id", "lang", "text"], schema, work).withColumn("base_failed", (
         F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).checkpoint()
-    quartiles = judged.where("NOT base_failed").groupBy("lang").agg(
-        F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("q"))
-    width = F.greatest(F.lit(0.05), F.col("q")[2] - F.col("q")[0]) * band
-    bands = quartiles.select("lang", (F.col("q")[1] - width).alias("low"), (F.col("q")[1] + width).alias("high"))
-    inside = F.coalesce(F.col("log_perplexity").between(F.col("low"), F.col("high")), F.lit(True))
-    return judged.join(bands, "lang", "left").select(
+    usual = judged.where("NOT base_failed")
+    medians = usual.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("median"))
+    # a mean over n characters varies with 1 / sqrt(n), and texts differ a little at any length
+    away = (F.col("log_perplexity") - F.col("median")) / F.sqrt(1 / F.greatest("chars", F.lit(1)) + LEAST_VARIANCE)
+    bands = usual.join(F.broadcast(medians), "lang").groupBy("lang").agg(
+        F.first("median").alias("median"), F.percentile_approx(away, [0.25, 0.75], 10_000).alias("q"))
+    width = F.greatest(F.lit(LEAST_SPREAD), F.col("q")[1] - F.col("q")[0]) * band
+    inside = F.coalesce(away.between(F.col("q")[0] - width, F.col("q")[1] + width), F.lit(True))
+    return judged.join(F.broadcast(bands), "lang", "left").select(
         "doc_id", *counts, "base_failed", (~F.col("base_failed") & inside).alias("kept"), "log_perplexity")
 
 

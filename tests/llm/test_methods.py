@@ -12,6 +12,7 @@ import re
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from stockyard.llm import byte_pairs, decontamination, id_coder, near_duplicates, personal_data, quality_rules, toxicity
 
@@ -120,6 +121,13 @@ def test_cards_in_pairs_of_digits_are_found(spark):
     assert personal_data.mask_personal_data(docs).first()["text"] == "pay with <CARD> or <CARD> today"
 
 
+def test_unlikely_texts_are_rejected_and_clean_ones_stay(spark, sf_mid):
+    labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
+    judged = quality_rules.judge_quality_from_tables(spark, sf_mid).where("NOT base_failed").join(labels, "doc_id")
+    kept = {r["quality"]: r["share"] for r in judged.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[0] < 0.25 and kept[1] > 0.97
+
+
 def test_model_probabilities_sum_to_one(spark):
     docs = spark.createDataFrame([("en", "abracadabra alakazam banana bandana cabana"), ("en", "a ban on a can")],
                                  "lang string, text string")
