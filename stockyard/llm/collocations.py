@@ -1,25 +1,25 @@
 """Phrases whose words occur together far more often than by chance, per language.
 
-Counting every phrase of a large corpus would shuffle each word several times. Instead the texts are parsed
-into overlapping chunks that begin and end at trigger words, so that passages which occur in many texts
-fall into the same chunks everywhere. Each distinct chunk is stored once with its frequency, and phrases are
-counted inside distinct chunks, weighted by it. A chunk shares its last words with the next one; a phrase
-counts for the chunk in whose own part it begins, so each occurrence counts once.
-
-A phrase is at most as frequent as any part of it. So phrases of two words are only counted where both words
-are frequent, and longer ones where all their word pairs are. Frequent words and pairs reach the tasks as a
-bitmap of their hashes: its size is bounded, and a hash shared by chance only costs a needless count.
+The texts are parsed into overlapping chunks that begin and end at trigger words, so that passages which
+occur in many texts fall into the same chunks everywhere. Each distinct chunk is stored once with its
+frequency, and phrases are counted inside distinct chunks, weighted by it. A chunk shares its last words with
+the next one; a phrase counts for the chunk in whose own part it begins, so each occurrence counts once.
+
+A phrase is at most as frequent as any part of it. So words, and then pairs of frequent words, are first counted
+by their hashes, and only phrases whose word pairs are all frequent are spelled out and counted exactly. The
+frequent hashes reach the tasks as a bitmap of bounded size; one that is set by chance costs a needless count.
 """
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -32,28 +32,27 @@ from stockyard.sources.files import load_table
 LONGEST = 5  # words in a phrase
 LEAST = 100  # occurrences of a phrase in its language
 TOP = 2000  # phrases returned per language
-TRIGGER = 32  # one of so many distinct words is a trigger
-MAX_FILTER_BITS = 1 << 26
-HELD = 500_000  # distinct keys that a task counts before it passes them on
+TRIGGER = 64  # one of so many distinct words is a trigger
+MAX_BITMAP = 1 << 26  # bits
+BLOCK = 8_000_000  # bytes of chunks that a task counts at a time
 UNKNOWN = "und"
-_BREAKS = re.compile(rb"[.,;:!?\n-\r]+")
-_GAPS = re.compile(rb"[ \t]+")
+BREAK = "."  # stands for every run of marks that phrases do not pass
+_PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 
 
 def text_chunks(text: str | None, longest: int = LONGEST) -> Iterator[tuple[bytes, int]]:
-    """The chunks of a text, as words joined by spaces, and how many words are each one's own.
+    """The chunks of a text, as words and breaks joined by spaces, and how many of these are each one's own.
 
-    The words after those are the beginning of the next chunk. No chunk passes a break between pieces.
+    Those after its own are the beginning of the next chunk.
     """
-    for piece in _BREAKS.split((text or "").encode("utf-8", "replace").lower()):  # lower-cases A to Z only
-        words = [w for w in _GAPS.split(piece) if w]
-        start = 0
-        for i in range(1, len(words) - longest + 1):
-            if crc32(words[i]) % TRIGGER == 0:
-                yield b" ".join(words[start:i + longest - 1]), i - start
-                start = i
-        if words:
-            yield b" ".join(words[start:]), len(words) - start
+    words = (text or "").encode("utf-8", "replace").translate(_PLAIN).replace(b".", b" . ").split()
+    start = 0
+    for i, word in enumerate(words[:len(words) - longest + 1] if len(words) >= longest else ()):
+        if i and crc32(word) % TRIGGER == 0:
+            yield b" ".join(words[start:i + longest - 1]), i - start
+            start = i
+    if words:
+        yield b" ".join(words[start:]), len(words) - start
 
 
 def _chunk_rows(columns: list[list]) -> list[list]:
@@ -62,81 +61,116 @@ def _chunk_rows(columns: list[list]) -> list[list]:
         lang = UNKNOWN if lang is None else lang
         for chunk, own in text_chunks(text):
             found[lang, chunk, own] += 1
-    return [[k[0] for k in found], [k[1].decode() for k in found], [k[2] for k in found], list(found.values())]
-
-
-class Frequent:
-    """The frequent phrases of an earlier count, as a bitmap of their hashes.
-
-    ``holds`` is true for all of them, and now and then for another phrase.
-    """
-
-    def __init__(self, phrases: DataFrame):
+    return [[k[0] for k in found], [k[1].decode() for k in found], [k[2] for k in found],
+            [own - chunk.split(b" ")[:own].count(b".") for _, chunk, own in found], list(found.values())]
+
+
+@dataclass
+class Words:
+    """The words of some chunks, one after the other, as arrays with one value per word."""
+
+    langs: pa.Array  # distinct languages
+    spelled: pa.Array  # distinct words
+    lang: np.ndarray  # place in ``langs``
+    word: np.ndarray  # place in ``spelled``
+    hashes: np.ndarray  # of language and word
+    weight: np.ndarray  # frequency of the word's chunk
+    own: np.ndarray  # whether phrases that begin here count for this chunk
+    real: np.ndarray  # whether it is a word and no break
+    paired: np.ndarray  # whether a word and the next one may belong to one phrase
+
+    @classmethod
+    def of(cls, rows: pa.RecordBatch) -> Words:
+        lang, chunk, own, n = rows.columns
+        split = pc.split_pattern(chunk, " ")
+        lengths = pc.list_value_length(split).to_numpy()
+        begins = np.cumsum(lengths) - lengths
+        words, langs = split.flatten().dictionary_encode(), lang.dictionary_encode()
+        word = words.indices.to_numpy()
+        lang = np.repeat(langs.indices.to_numpy(), lengths)
+        real = np.array([w != BREAK for w in words.dictionary.to_pylist()])[word]
+        paired = np.append(real[:-1] & real[1:], False)
+        paired[begins[1:] - 1] = False
+        hashes = np.array([xxh64_intdigest(w) for w in words.dictionary.to_pylist()], dtype=np.uint64)[word] + np.array(
+            [xxh64_intdigest(x, 1) for x in langs.dictionary.to_pylist()], dtype=np.uint64)[lang]
+        return cls(langs.dictionary, words.dictionary, lang, word, hashes, np.repeat(n.to_numpy(), lengths),
+                   np.arange(len(word)) < np.repeat(begins + own.to_numpy(), lengths), real, paired)
+
+    def pair_hashes(self) -> np.ndarray:
+        """Hashes of each word and the next one."""
+        return self.hashes * np.uint64(0x9E3779B97F4A7C15) + np.append(self.hashes[1:], np.uint64(0))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)) // BLOCK
+        edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1), batch.num_rows]
+        for start, end in zip(edges, edges[1:]):
+            if end > start:
+                yield Words.of(batch.slice(start, end - start))
+
+
+class FrequentHashes:
+    """The hashes that occur ``least`` times or more, as a bitmap; now and then it holds another one, too."""
+
+    def __init__(self, chunks: DataFrame, least: int, hashes: Callable[[Words], tuple[np.ndarray, np.ndarray]]):
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for words in _blocks(batches):
+                keys, where = hashes(words)
+                keys, place = np.unique(keys[where], return_inverse=True)
+                counts = np.bincount(place, words.weight[where], len(keys)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["hash", "n"])
+
+        frequent = chunks.mapInArrow(tally, "hash bigint, n bigint").groupBy("hash").agg(
+            F.sum("n").alias("n")).where(F.col("n") >= least).select("hash").checkpoint()
         self.bits = 1 << 10
-        while self.bits < min(16 * phrases.count(), MAX_FILTER_BITS):
+        while self.bits < min(16 * frequent.count(), MAX_BITMAP):
             self.bits *= 2
-        slots = phrases.select(F.pmod(F.xxhash64("lang", "phrase"), F.lit(self.bits)).alias("slot"))
-        table = slots.groupBy(F.expr("slot div 32").alias("at")).agg(
-            F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits")).toArrow()  # bounded by MAX_FILTER_BITS
-        words = np.zeros(self.bits // 32, dtype="<u4")
-        words[table["at"].to_numpy()] = table["bits"].to_numpy()
-        self.bitmap = words.tobytes()
-
-    def holds(self, lang: str, phrase: str) -> bool:
-        slot = xxh64_intdigest(phrase, xxh64_intdigest(lang, 42)) % self.bits
-        return bool(self.bitmap[slot >> 3] >> (slot & 7) & 1)
-
-
-def count_phrases(chunks: DataFrame, least: int, sizes: range, frequent: Frequent | None = None) -> DataFrame:
-    """(lang, phrase, words, a): phrases of ``sizes`` words that occur ``least`` times or more.
-
-    Only counts phrases whose words (for pairs) or word pairs (for longer ones) are all ``frequent``.
-    """
-    shared = chunks.sparkSession.sparkContext.broadcast(frequent)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, found, asked = shared.value, defaultdict(Counter), defaultdict(dict)
-
-        def frequent_parts(lang: str, parts: list[str]) -> list[bool]:
-            answers = asked[lang]
-            for part in parts:
-                if part not in answers:
-                    answers[part] = known.holds(lang, part)
-            return [answers[part] for part in parts]
-
-        def counted() -> pa.RecordBatch:
-            rows = [(lang, phrase, n) for lang, counts in found.items() for phrase, n in counts.items()]
-            found.clear()
-            asked.clear()
-            return pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.string()),
-                 pa.array([r[1].count(" ") + 1 for r in rows], pa.int32()), pa.array([r[2] for r in rows], pa.int64())],
-                names=["lang", "phrase", "words", "n"])
-
-        for batch in batches:
-            for lang, chunk, own, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words, counts = chunk.split(" "), found[lang]
-                if known is None:
-                    for word in words[:own]:
-                        counts[word] += n
-                    continue
-                # how many words from each one on may form a phrase together
-                if sizes.start == 2:
-                    single = frequent_parts(lang, words)
-                    joined = [a and b for a, b in zip(single, single[1:])]
-                else:
-                    joined = frequent_parts(lang, [f"{a} {b}" for a, b in zip(words, words[1:])])
-                for i in range(min(own, len(joined))):
-                    end = i
-                    while end < len(joined) and joined[end] and end - i + 2 < sizes.stop:
-                        end += 1
-                        if end - i + 1 >= sizes.start:
-                            counts[" ".join(words[i:end + 1])] += n
-            if sum(map(len, found.values())) + sum(map(len, asked.values())) > HELD:
-                yield counted()
-        yield counted()
-
-    return chunks.mapInArrow(tally, "lang string, phrase string, words int, n bigint").groupBy(
+        slot = F.pmod("hash", F.lit(self.bits)).alias("slot")
+        # one row per 32 bits reaches the driver, at most
+        table = frequent.select(slot).groupBy(F.expr("slot div 32").alias("at")).agg(
+            F.bit_or(F.expr("shiftleft(1L, int(slot % 32))")).alias("bits")).toArrow()
+        self.bitmap = np.zeros(self.bits // 32, dtype=np.uint32)
+        self.bitmap[table["at"].to_numpy()] = table["bits"].to_numpy()
+
+    def holds(self, hashes: np.ndarray) -> np.ndarray:
+        slots = hashes & np.uint64(self.bits - 1)
+        return (self.bitmap[slots >> np.uint64(5)] >> (slots & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
+
+
+def count_phrases(chunks: DataFrame, least: int, longest: int = LONGEST) -> DataFrame:
+    """(lang, phrase, words, a): every phrase of up to ``longest`` words that occurs ``least`` times or more."""
+    context = chunks.sparkSession.sparkContext
+    single = context.broadcast(FrequentHashes(chunks, least, lambda w: (w.hashes, w.own & w.real)))
+
+    def frequent_neighbours(words: Words) -> np.ndarray:
+        known = single.value.holds(words.hashes)
+        return words.paired & known & np.append(known[1:], False)
+
+    double = context.broadcast(FrequentHashes(
+        chunks, least, lambda w: (w.pair_hashes(), w.own & frequent_neighbours(w))))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _blocks(batches):
+            joined = frequent_neighbours(words) & double.value.holds(words.pair_hashes())
+            # number the phrases that begin at each word, first those of one word, then ever longer ones
+            at = np.flatnonzero(words.real & single.value.holds(words.hashes))
+            number = words.lang[at].astype(np.int64) * len(words.spelled) + words.word[at]
+            for size in range(1, longest + 1):
+                if size > 1:
+                    more = joined[at + size - 2]
+                    at = at[more]
+                    number = number[more] * len(words.spelled) + words.word[at + size - 1]
+                _, first, number = np.unique(number, return_index=True, return_inverse=True)
+                counts = np.bincount(number, words.weight[at] * words.own[at], len(first)).astype(np.int64)
+                begin = at[first]
+                spelled = [words.spelled.take(pa.array(words.word[begin + k])) for k in range(size)]
+                yield pa.RecordBatch.from_arrays(
+                    [words.langs.take(pa.array(words.lang[begin])), pc.binary_join_element_wise(*spelled, " "),
+                     pa.array(np.full(len(begin), size, dtype=np.int32)), pa.array(counts)],
+                    names=["lang", "phrase", "words", "n"])
+
+    return chunks.mapInArrow(spell, "lang string, phrase string, words int, n bigint").groupBy(
         "lang", "phrase", "words").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
 
 
@@ -198,13 +232,12 @@ def mine_collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> Da
         frame.write.parquet(f"{folder}/{name}")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
-    found = map_texts(docs, ["text", "lang"], "lang string, chunk string, own int, n bigint", _chunk_rows)
-    chunks = stored(found.groupBy("lang", "chunk", "own").agg(F.sum("n").alias("n")), "chunks")
-    totals = chunks.groupBy("lang").agg(F.sum(F.col("own") * F.col("n")).alias("n"))
-    words = stored(count_phrases(chunks, least, range(1, 2)), "words")
-    pairs = stored(count_phrases(chunks, least, range(2, 3), Frequent(words)), "pairs")
-    longer = stored(count_phrases(chunks, least, range(3, LONGEST + 1), Frequent(pairs)), "longer")
-    scored = stored(cohesion(words.union(pairs).union(longer), totals), "scored")
+    found = map_texts(docs, ["text", "lang"], "lang string, chunk string, own int, words int, n bigint",
+                      _chunk_rows)
+    chunks = stored(found.groupBy("lang", "chunk", "own", "words").agg(F.sum("n").alias("n")), "chunks")
+    totals = chunks.groupBy("lang").agg(F.sum(F.col("words") * F.col("n")).alias("n"))
+    counts = stored(count_phrases(chunks.select("lang", "chunk", "own", "n"), least), "counts")
+    scored = stored(cohesion(counts, totals), "scored")
     return top_phrases(drop_absorbed(scored), top).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
 
 
