@@ -33,8 +33,9 @@ LONGEST = 5  # words in a phrase
 LEAST = 100  # occurrences of a phrase in its language
 TOP = 2000  # phrases returned per language
 TRIGGER = 64  # one of so many distinct words is a trigger
+SHORT = np.uint64(24)  # bits that hashes are cut by before they are shuffled; 40 stay
 MAX_BITMAP = 1 << 26  # bits
-BLOCK = 8_000_000  # bytes of chunks that a task counts at a time
+BLOCK = 12_000_000  # bytes of chunks that a task counts at a time
 UNKNOWN = "und"
 BREAK = "."  # stands for every run of marks that phrases do not pass
 _PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
@@ -102,12 +103,21 @@ class Words:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
+    """The chunks in blocks of about ``BLOCK`` bytes: large ones repeat fewer phrases among them."""
+    held, size = [], 0
     for batch in batches:
-        sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64)) // BLOCK
-        edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1), batch.num_rows]
-        for start, end in zip(edges, edges[1:]):
-            if end > start:
-                yield Words.of(batch.slice(start, end - start))
+        ends = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64))
+        start = done = 0
+        while start < batch.num_rows:
+            end = min(int(np.searchsorted(ends, done + BLOCK - size)) + 1, batch.num_rows)
+            held.append(batch.slice(start, end - start))
+            size += int(ends[end - 1]) - done
+            start, done = end, int(ends[end - 1])
+            if size >= BLOCK:
+                yield Words.of(pa.concat_batches(held))
+                held, size = [], 0
+    if held:
+        yield Words.of(pa.concat_batches(held))
 
 
 class FrequentHashes:
@@ -117,7 +127,7 @@ class FrequentHashes:
         def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for words in _blocks(batches):
                 keys, where = hashes(words)
-                keys, place = np.unique(keys[where], return_inverse=True)
+                keys, place = np.unique(keys[where] >> SHORT, return_inverse=True)
                 counts = np.bincount(place, words.weight[where], len(keys)).astype(np.int64)
                 yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["hash", "n"])
 
@@ -134,7 +144,7 @@ class FrequentHashes:
         self.bitmap[table["at"].to_numpy()] = table["bits"].to_numpy()
 
     def holds(self, hashes: np.ndarray) -> np.ndarray:
-        slots = hashes & np.uint64(self.bits - 1)
+        slots = hashes >> SHORT & np.uint64(self.bits - 1)
         return (self.bitmap[slots >> np.uint64(5)] >> (slots & np.uint64(31)).astype(np.uint32) & np.uint32(1)).astype(bool)
 
 
@@ -229,7 +239,7 @@ def mine_collocations(docs: DataFrame, least: int = LEAST, top: int = TOP) -> Da
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "phrases")
 
     def stored(frame: DataFrame, name: str) -> DataFrame:
-        frame.write.parquet(f"{folder}/{name}")
+        frame.write.parquet(f"{folder}/{name}", compression="zstd")
         return spark.read.schema(frame.schema).parquet(f"{folder}/{name}")
 
     found = map_texts(docs, ["text", "lang"], "lang string, chunk string, own int, words int, n bigint",
