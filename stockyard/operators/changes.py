@@ -10,8 +10,8 @@ with aggregations and joins instead of one change at a time:
 * The final date of a kept shipment is the date of its last UPDATE that found it (a null date
   included), and transit times take every UPDATE with a matching ``date_id``, deleted or not.
 * Each logged change's old date is the previous logged change's new date, or the input date
-  for the first. That is a lag per shipment; ``lag_in_key`` computes it over sorted ranges, so a
-  shipment changed millions of times is spread over many tasks.
+  for the first. That is a lag per shipment. A plain window gives it; only shipments with a large share
+  of all changes are spread over sorted ranges, so that none fills one task.
 
 Per-id aggregates use ``max_by``/``min`` with map-side partial aggregation, so hot ids are
 combined before the shuffle; each change finds its shipment through ``lookup_join``, which sends
@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stockyard.operators.joins import default_max_hot, hot_keys, lookup_join
-from stockyard.operators.ordering import dense_key, lag_in_key
+from stockyard.operators.ordering import dense_key, lag_with_hot_keys
 
 UPDATE = "UPDATE"
 DELETE = "DELETE"
@@ -36,9 +36,13 @@ def first_deletes(changes: DataFrame) -> DataFrame:
         F.min("seq").alias("del_seq"))
 
 
-def changes_finding_shipments(shipments: DataFrame, changes: DataFrame) -> DataFrame:
-    """The changes that find their shipment, with the shipment's input date as ``orig_date``."""
-    hot = hot_keys(changes, "shipment_id", default_max_hot(changes))
+def changes_finding_shipments(shipments: DataFrame, changes: DataFrame, hot: list | None = None) -> DataFrame:
+    """The changes that find their shipment, with the shipment's input date as ``orig_date``.
+
+    ``hot`` may pass the shipments that hold a large share of the changes, if they are known.
+    """
+    if hot is None:
+        hot = hot_keys(changes, "shipment_id", default_max_hot(changes))
     known = lookup_join(
         changes, shipments.select("shipment_id", F.col("shipment_date").alias("orig_date")),
         "shipment_id", hot=hot)
@@ -88,14 +92,15 @@ def shipment_history(shipments: DataFrame, changes: DataFrame, start_after: int
     timestamp defaults to the current local time. ``found`` may pass the changes that find
     their shipment, already computed.
     """
-    found = found if found is not None else changes_finding_shipments(shipments, changes)
+    hot = hot_keys(changes, "shipment_id", default_max_hot(changes))
+    found = found if found is not None else changes_finding_shipments(shipments, changes, hot)
     found = found.select(
         "seq", "shipment_id", "op", "orig_date",
         F.when(F.col("op") == UPDATE, F.col("shipment_date")).alias("new_date"),
         F.coalesce(F.col("changed_at"), changed_at_default if changed_at_default is not None
                    else F.localtimestamp()).alias("changed_at"),
     )
-    lagged = lag_in_key(found, ["shipment_id"], "seq", ["new_date"])
+    lagged = lag_with_hot_keys(found, "shipment_id", "seq", ["new_date"], hot)
     rows = lagged.select(
         "seq", "shipment_id", F.col("op").alias("operation_type"),
         F.when(F.col("prev_exists"), F.col("prev_new_date")).otherwise(F.col("orig_date"))

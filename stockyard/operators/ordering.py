@@ -146,3 +146,21 @@ def lag_in_key(df: DataFrame, keys: list[str], order: str, values: list[str],
         has_prev.alias(prefix + "exists"),
     )
     return out
+
+
+def lag_with_hot_keys(df: DataFrame, key: str, order: str, values: list[str], hot: list,
+                      prefix: str = "prev_") -> DataFrame:
+    """``lag_in_key`` for one key column, of which only the ``hot`` keys are too large for one task.
+
+    Rows of all other keys, null among them, take a plain window: one shuffle and no checkpoint.
+    """
+    w = Window.partitionBy(key).orderBy(order)
+
+    def plain(rows: DataFrame) -> DataFrame:
+        return rows.select("*", *[F.lag(v).over(w).alias(prefix + v) for v in values],
+                           (F.row_number().over(w) > 1).alias(prefix + "exists"))
+
+    if not hot:
+        return plain(df)
+    is_hot = F.coalesce(F.col(key).isin(hot), F.lit(False))
+    return plain(df.where(~is_hot)).unionByName(lag_in_key(df.where(is_hot), [key], order, values, prefix))

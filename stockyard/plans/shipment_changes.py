@@ -1,39 +1,37 @@
-"""Shipment change-log jobs: apply the log, keep the audit history, replace tables together.
-
-Plain Parquet tables cannot be updated in place and Spark has no multi-table transaction, so
-``ChangeLogState`` keeps the three tables as numbered versions under one folder on shared
-storage. A version holds the changes it applied, the history rows they add and a line of the batch
-report; every so often one also holds ``shipments`` and ``transit_times`` in full. In between, these
-are read as the last full copy with the later changes applied, so what a batch writes follows its
-own size. A version is written completely and only then committed by creating one marker file.
-Readers use the highest committed version, so the tables switch together or not at all, and a
-version left half-written by a failure is simply overwritten by the retry. One writer is assumed.
+"""Shipment change-log jobs: apply the log, keep the audit history, store the results together.
+
+Three tables follow from a change log: shipments, transit times and the audit history. Plain Parquet tables
+cannot be changed together, so the three are parts of one shipping table, partitioned by batch: a single write
+adds them all. The same table serves the change stream (``stockyard.streaming.shipment_stream``), which adds
+a partition per micro-batch.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockyard.operators.changes import (
-    UPDATE,
     changes_finding_shipments,
     ignored_changes,
     shipment_history,
     shipments_after_changes,
     transit_times_after_changes,
 )
-from stockyard.schemas import SHIPMENT_CHANGES, SHIPMENT_HISTORY
-from stockyard.session import new_database, new_work_dir
+from stockyard.schemas import SHIPMENT_HISTORY, SHIPMENTS, TRANSIT_TIMES
+from stockyard.session import checkpoint_root, new_database, new_work_dir
 from stockyard.sources.catalog import create_empty_table, max_key, qualified, write_table
 from stockyard.sources.files import load_table
 
-FULL_COPY_EVERY = 20  # versions from one full copy of shipments and transit times to the next
+#: Columns of the shipping table: those of its parts, each null where a part has no such column.
 BATCH_REPORT = T.StructType([T.StructField(name, T.LongType()) for name in (
     "batch_id", "first_seq", "last_seq", "changes", "rows_applied", "history_rows")])
+SHIPPING = T.StructType(list({f.name: f for schema in (SHIPMENTS, TRANSIT_TIMES, SHIPMENT_HISTORY, BATCH_REPORT)
+                              for f in [T.StructField("part", T.StringType()), *schema]}.values())
+                        + [T.StructField("deleted", T.BooleanType())])
 
 
 def _load(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
@@ -80,161 +78,44 @@ def shipment_history_audit_from_tables(spark: SparkSession, tables_dir: str) ->
     return append_shipment_history(spark, shipments, changes, new_database(spark, "shipping"))
 
 
-class ChangeLogState:
-    """Versioned shipments, transit times and history under ``root`` on shared storage."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._Path(self.root).getFileSystem(conf)
-
-    def _marker(self, version: int):
-        return self._Path(f"{self.root}/v{version}/_COMMITTED")
-
-    def committed_versions(self) -> list[int]:
-        base = self._Path(self.root)
-        if not self._fs.exists(base):
-            return []
-        out = []
-        for status in self._fs.listStatus(base):
-            name = status.getPath().getName()
-            if name.startswith("v") and name[1:].isdigit() and self._fs.exists(self._marker(int(name[1:]))):
-                out.append(int(name[1:]))
-        return sorted(out)
-
-    def latest(self, at_most: int | None = None) -> int | None:
-        versions = [v for v in self.committed_versions() if at_most is None or v <= at_most]
-        return versions[-1] if versions else None
-
-    def _marker_values(self, version: int) -> tuple[int, int, int]:
-        """(last applied seq, highest history_id, version of the full copy) from a commit marker."""
-        stream = self._fs.open(self._marker(version))
-        try:
-            seq, last_id, full = map(int, bytes(stream.readAllBytes()).decode().split(","))
-        finally:
-            stream.close()
-        return seq, last_id, full
-
-    def applied_through(self, version: int) -> int:
-        return self._marker_values(version)[0]
-
-    def last_history_id(self, version: int) -> int:
-        return self._marker_values(version)[1]
-
-    def _read(self, part: str, schema: T.StructType, after: int, version: int) -> DataFrame:
-        """What the versions over ``after``, up to ``version``, hold of one part."""
-        paths = [f"{self.root}/v{v}/{part}" for v in self.committed_versions() if after < v <= version]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
-
-    def _current(self, version: int, table: str, key: str, apply, ids: DataFrame | None) -> DataFrame:
-        full = self._marker_values(version)[2]
-        rows = self.spark.read.parquet(f"{self.root}/v{full}/{table}")
-        later = self._read("changes", SHIPMENT_CHANGES, full, version)
-        if ids is not None:
-            rows = rows.join(ids.withColumnRenamed("shipment_id", key), key, "left_semi").select(*rows.columns)
-            later = later.join(ids, "shipment_id", "left_semi").select(*later.columns)
-        return apply(rows, later) if full < version else rows
-
-    def shipments(self, version: int, ids: DataFrame | None = None) -> DataFrame:
-        """Shipments as of ``version``; only those of ``ids`` (shipment_id) if given."""
-        return self._current(version, "shipments", "shipment_id", shipments_after_changes, ids)
-
-    def transit_times(self, version: int, ids: DataFrame | None = None) -> DataFrame:
-        """Transit times as of ``version``; only those of ``ids`` (shipment_id) if given."""
-        return self._current(version, "transit_times", "date_id", transit_times_after_changes, ids)
-
-    def history(self, version: int) -> DataFrame:
-        return self._read("history", SHIPMENT_HISTORY, -1, version)
-
-    def batch_report(self, version: int) -> DataFrame:
-        """One row per version with changes: its range of seq, changes, changes applied and history rows.
-
-        Versions count as batches from 0. A replayed batch adds nothing.
-        """
-        return self._read("report", BATCH_REPORT, -1, version)
-
-    def _commit(self, version: int, parts: dict[str, DataFrame], through: int, last_id: int, full: int) -> None:
-        # independent writes, run together; the marker is created only after all succeed
-        with ThreadPoolExecutor(max_workers=len(parts)) as pool:
-            for job in [pool.submit(df.write.mode("overwrite").parquet, f"{self.root}/v{version}/{name}")
-                        for name, df in parts.items()]:
-                job.result()
-        out = self._fs.create(self._marker(version), True)
-        try:
-            out.write(bytearray(f"{through},{last_id},{full}".encode()))
-        finally:
-            out.close()
-
-    def initialise(self, shipments: DataFrame, transit: DataFrame) -> int:
-        """Version 0: the input tables and an empty history (kept if already committed)."""
-        if self.latest() is None:
-            empty = {"changes": SHIPMENT_CHANGES, "history": SHIPMENT_HISTORY, "report": BATCH_REPORT}
-            self._commit(0, {"shipments": shipments, "transit_times": transit} | {
-                name: self.spark.createDataFrame([], schema) for name, schema in empty.items()}, -1, 0, 0)
-        return 0
-
-    def apply(self, changes: DataFrame, version: int) -> bool:
-        """Apply ``changes`` on top of the latest version below ``version`` and commit ``version``.
-
-        Returns False (and changes nothing) when ``version`` is already committed, so replaying
-        a batch is harmless. Raises when a change is not after the last applied ``seq``, and when a
-        batch for a committed version holds later changes than that version does.
-        """
-        if self._fs.exists(self._marker(version)):
-            last = changes.agg(F.max("seq")).first()[0]
-            through = self._marker_values(version)[0]
-            if last is not None and last > through:
-                raise ValueError(f"version {version} is committed through seq {through}, but this batch reaches seq {last}: "
-                                 "a stream over existing state must go on with its own checkpoint")
-            return False
-        prev = self.latest(at_most=version - 1)
-        if prev is None:
-            raise RuntimeError("the change-log state has no base version")
-        staged = changes.select(*SHIPMENT_CHANGES.names).checkpoint(eager=True)
-        low, high, size = staged.agg(F.min("seq"), F.max("seq"), F.count(F.lit(1))).first()
-        done, last_id, full = self._marker_values(prev)
-        if size and low <= done:
-            raise ValueError(f"change seq {low} arrived after seq {done} was applied")
-        report, rows = [], self.spark.createDataFrame([], SHIPMENT_HISTORY)
-        if size:
-            ids = staged.select("shipment_id").distinct()
-            shipments = self.shipments(prev, ids)
-            found = changes_finding_shipments(shipments, staged).checkpoint(eager=True)
-            dated = self.transit_times(prev, ids).select(F.col("date_id").alias("shipment_id"))
-            updates = staged.where(F.col("op") == UPDATE).join(dated, "shipment_id", "left_semi")
-            applied, logged = found.select("seq", F.lit(1).alias("logged")).union(updates.select("seq", F.lit(0))).groupBy(
-                "seq").agg(F.sum("logged").alias("logged")).agg(F.count(F.lit(1)), F.coalesce(F.sum("logged"), F.lit(0))).first()
-            rows = shipment_history(shipments, staged, start_after=last_id, found=found)
-            report.append((version - 1, low, high, size, applied, logged))
-            # every change that finds its shipment logs one row, numbered densely after last_id
-            done, last_id = high, last_id + logged
-        parts = {"changes": staged, "history": rows, "report": self.spark.createDataFrame(report, BATCH_REPORT)}
-        if version - full >= FULL_COPY_EVERY:
-            parts["shipments"] = shipments_after_changes(self.shipments(prev), staged)
-            parts["transit_times"] = transit_times_after_changes(self.transit_times(prev), staged)
-            full = version
-        self._commit(version, parts, done, last_id, full)
-        return True
-
-
-def apply_change_log(spark: SparkSession, state_root: str, shipments: DataFrame,
-                     transit: DataFrame, changes: DataFrame) -> ChangeLogState:
-    """Replace shipments, transit times and history together by one committed version."""
-    state = ChangeLogState(spark, state_root)
-    state.initialise(shipments, transit)
-    state.apply(changes, (state.latest() or 0) + 1)
-    return state
+def write_batch(path: str, batch: int, parts: dict[str, DataFrame]) -> None:
+    """Write the rows of all ``parts`` as one partition of the shipping table, replacing it if it exists.
+
+    One job writes them beside the table and moves the finished partition into place, so that readers
+    see all parts of a batch or none.
+    """
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True),
+                  (df.withColumn("part", F.lit(name)) for name, df in parts.items()))
+    columns = {c: F.col(c) if c in rows.columns else F.lit(None) for c in SHIPPING.names}
+    typed = rows.select(*(columns[f.name].cast(f.dataType).alias(f.name) for f in SHIPPING), F.lit(batch).alias("batch"))
+    typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+
+
+def read_part(spark: SparkSession, path: str, part: str) -> DataFrame:
+    """The rows of one part of the shipping table in all batches, with their ``batch``."""
+    schema = T.StructType([*SHIPPING.fields, T.StructField("batch", T.IntegerType())])
+    return spark.read.schema(schema).parquet(path).where(F.col("part") == part)
+
+
+def apply_change_log(spark: SparkSession, path: str, shipments: DataFrame, transit: DataFrame,
+                     changes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store shipments, transit times and history after the log together; return the three.
+
+    They are written to a shipping table at ``path``, as one batch: all three appear, or none does.
+    """
+    checkpoint_root(spark)
+    found = changes_finding_shipments(shipments, changes).checkpoint()
+    write_batch(path, 0, {"shipments": shipments_after_changes(shipments, changes, found),
+                          "transit_times": transit_times_after_changes(transit, changes),
+                          "history": shipment_history(shipments, changes, found=found)})
+    return tuple(read_part(spark, path, part).select(*schema.names) for part, schema in (
+        ("shipments", SHIPMENTS), ("transit_times", TRANSIT_TIMES), ("history", SHIPMENT_HISTORY)))
 
 
 def shipments_after_changes_committed_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply the whole log as one committed version of all three tables; read its shipments.
+    """Apply the whole log, storing all three tables together; return the stored shipments.
 
-    The version folder lives under the session's checkpoint folder, which is shared storage.
+    They are stored under the session's checkpoint folder, which is shared storage.
     """
-    shipments, transit, changes = _load(spark, tables_dir, "shipments", "transit_times",
-                                        "shipment_changes")
-    state = apply_change_log(spark, new_work_dir(spark, "changes"), shipments, transit, changes)
-    return state.shipments(state.latest())
+    tables = _load(spark, tables_dir, "shipments", "transit_times", "shipment_changes")
+    return apply_change_log(spark, new_work_dir(spark, "changes"), *tables)[0]

@@ -1,68 +1,150 @@
 """Keeping shipments, transit times and the audit history current as changes arrive.
 
-The change log is read with Structured Streaming from a folder of files. Every micro-batch is
-applied by ``foreachBatch`` to the versioned state of ``ChangeLogState``: batch ``b`` reads the
-latest committed version below ``b + 1`` and commits version ``b + 1``. Progress lives in the
-stream's checkpoint; if a batch is replayed after a failure its version is already committed
-and it changes nothing, and a half-written version is simply rewritten. A batch whose changes
-are not all after the last applied ``seq`` stops the stream with an error.
-
-A batch writes its own changes and history rows; the full tables are only rewritten now and then.
+Spark's state store holds, per shipment, whether it is present, its last date, and whether a transit row has its
+id. Each micro-batch looks up and updates only the shipments that it changes; the starting tables are read once,
+to fill the store. What a batch did goes to the shipping table as one partition: the changed shipments and
+transit rows, the history rows and a line of the batch report.
+
+Progress lives in the stream's checkpoint. After a failure Spark runs the unfinished batch again from the state
+before it, and its partition is written again with the same rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+
+from stockyard.operators.changes import DELETE, UPDATE
+from stockyard.operators.ordering import dense_key
+from stockyard.plans.shipment_changes import BATCH_REPORT, read_part, write_batch
+from stockyard.schemas import SHIPMENT_CHANGES, SHIPMENT_HISTORY, SHIPMENTS, TRANSIT_TIMES
+from stockyard.session import checkpoint_root, session_setting
+
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+APPLIED = ("seq bigint, shipment_id bigint, op string, old_date date, new_date date, shipping_time int, "
+           "changed_at timestamp_ntz, found boolean, timed boolean")
 
-from stockyard.plans.shipment_changes import ChangeLogState
-from stockyard.schemas import SHIPMENT_CHANGES
 
+class ShipmentState(StatefulProcessor):
+    """Applies changes to one shipment after the other, and tells of each what it did.
 
-def start_change_stream(spark: SparkSession, changes_dir: str, state_root: str,
-                        checkpoint_dir: str, shipments: DataFrame | None = None,
-                        transit_times: DataFrame | None = None, files_per_batch: int | None = None,
-                        available_now: bool = True, file_format: str = "parquet") -> StreamingQuery:
-    """Start applying the change files under ``changes_dir`` to the state under ``state_root``.
+    The changes of one shipment in one micro-batch are sorted in memory.
+    """
 
-    ``shipments`` and ``transit_times`` seed version 0 the first time; later starts resume from
-    the committed state and the stream checkpoint.
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.state = handle.getValueState("shipment", "present boolean, shipment_date date, timed boolean")
+
+    def handleInitialState(self, key: tuple, initialState: Row, timerValues: object) -> None:
+        self.state.update((initialState.present, initialState.shipment_date, initialState.timed))
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        known = self.state.get()
+        present, date, timed = known or (False, None, False)
+        for change in sorted(rows, key=lambda r: r.seq):
+            new = change.shipment_date if change.op == UPDATE else None
+            yield Row(seq=change.seq, shipment_id=key[0], op=change.op, old_date=date, new_date=new,
+                      shipping_time=change.shipping_time, changed_at=change.changed_at, found=present,
+                      timed=timed and change.op == UPDATE)
+            if present:
+                present, date = change.op != DELETE, new
+        if known:
+            self.state.update((present, date, timed))
+
+    def close(self) -> None:
+        pass
+
+
+def _starting_state(shipments: DataFrame, transit_times: DataFrame) -> DataFrame:
+    """(shipment_id, present, shipment_date, timed) per id of a shipment or a transit row."""
+    ids = shipments.select("shipment_id", F.lit(True).alias("present"), "shipment_date", F.lit(False).alias("timed")).union(
+        transit_times.select("date_id", F.lit(False), F.lit(None).cast("date"), F.lit(True)))
+    return ids.groupBy("shipment_id").agg(F.max("present").alias("present"), F.max("shipment_date").alias("shipment_date"),
+                                          F.max("timed").alias("timed"))
+
+
+def _store_batch(applied: DataFrame, batch_id: int, path: str) -> None:
+    spark, batch = applied.sparkSession, batch_id + 1
+    applied = applied.checkpoint()
+    low, high, size, changed, logged = applied.agg(
+        F.min("seq"), F.max("seq"), F.count("*"), F.count_if(F.col("found") | F.col("timed")), F.count_if("found")).first()
+    if not size:
+        return
+    reports = read_part(spark, path, "report")
+    before, last_id = reports.where(F.col("batch") < batch).agg(F.max("last_seq"), F.sum("history_rows")).first()
+    later = reports.where(F.col("batch") >= batch).agg(F.max("last_seq")).first()[0]
+    if before is not None and low <= before:
+        raise ValueError(f"change seq {low} arrived after seq {before} was applied")
+    if later not in (None, high):
+        raise ValueError(f"batch {batch_id} is stored with changes up to seq {later}, but now reaches seq {high}: "
+                         "a stream over an existing shipping table must go on with its own checkpoint")
+    found = applied.where("found")
+    history = dense_key(found, "history_id", ["seq"], start_after=last_id or 0, unique_order=True)
+    write_batch(path, batch, {
+        "shipments": found.groupBy("shipment_id").agg(F.max_by(F.struct("new_date", "op"), "seq").alias("last")).select(
+            "shipment_id", F.col("last.new_date").alias("shipment_date"), (F.col("last.op") == DELETE).alias("deleted")),
+        "transit_times": applied.where("timed").groupBy(F.col("shipment_id").alias("date_id")).agg(
+            F.max_by(F.struct("new_date", "shipping_time"), "seq").alias("last")).select(
+            "date_id", F.col("last.new_date").alias("shipment_date"), "last.shipping_time"),
+        "history": history.select(
+            "history_id", "shipment_id", F.col("op").alias("operation_type"), F.col("old_date").alias("old_shipment_date"),
+            F.col("new_date").alias("new_shipment_date"),
+            F.coalesce("changed_at", F.localtimestamp()).alias("change_timestamp")),
+        "report": spark.createDataFrame([(batch_id, low, high, size, changed, logged)], BATCH_REPORT)})
+
+
+def start_change_stream(spark: SparkSession, changes_dir: str, table_path: str, checkpoint_dir: str,
+                        shipments: DataFrame | None = None, transit_times: DataFrame | None = None,
+                        files_per_batch: int | None = None, available_now: bool = True,
+                        file_format: str = "parquet") -> StreamingQuery:
+    """Start applying the change files under ``changes_dir`` to the shipping table at ``table_path``.
+
+    The first start needs ``shipments`` and ``transit_times`` and stores them as the table's first batch; later
+    starts resume from the stream's checkpoint. Changes must arrive in ascending ``seq``; a batch with an earlier
+    one stops the stream. ``files_per_batch`` bounds what one micro-batch holds.
     """
-    state = ChangeLogState(spark, state_root)
-    if state.latest() is None:
+    checkpoint_root(spark)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/batch=0")
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         if shipments is None or transit_times is None:
             raise ValueError("a new change stream needs the starting shipments and transit times")
-        state.initialise(shipments, transit_times)
+        write_batch(table_path, 0, {"shipments": shipments, "transit_times": transit_times})
 
+    start = _starting_state(*(read_part(spark, table_path, part).where("batch = 0") for part in ("shipments", "transit_times")))
     reader = spark.readStream.schema(SHIPMENT_CHANGES).format(file_format)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    changes = reader.load(changes_dir)
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        ChangeLogState(batch.sparkSession, state_root).apply(batch, batch_id + 1)
-
-    writer = (
-        changes.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", checkpoint_dir)
-    )
+    applied = reader.load(changes_dir).groupBy("shipment_id").transformWithState(
+        ShipmentState(), APPLIED, "Append", "None", start.groupBy("shipment_id"))
+    writer = applied.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, batch_id: _store_batch(batch, batch_id, table_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with session_setting(spark, "spark.sql.streaming.stateStore.providerClass", STATE_STORE):
+        return writer.start()
+
 
+def current_tables(spark: SparkSession, table_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(shipments, transit_times, shipment_history) of a shipping table after its last batch."""
+    def latest(part: str, key: str, *columns: str) -> tuple[DataFrame, DataFrame]:
+        rows = read_part(spark, table_path, part)
+        changed = rows.where("batch > 0").groupBy(key).agg(F.max_by(F.struct(*columns), "batch").alias("last"))
+        return rows.where("batch = 0").join(changed, key, "left"), F.col("last").isNotNull()
 
-def current_tables(spark: SparkSession, state_root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(shipments, transit_times, shipment_history) of the latest committed version."""
-    state = ChangeLogState(spark, state_root)
-    v = state.latest()
-    if v is None:
-        raise ValueError(f"no committed state under {state_root}")
-    return state.shipments(v), state.transit_times(v), state.history(v)
+    ships, moved = latest("shipments", "shipment_id", "shipment_date", "deleted")
+    times, timed = latest("transit_times", "date_id", "shipment_date", "shipping_time")
+    return (
+        ships.where(~F.coalesce("last.deleted", F.lit(False))).withColumn(
+            "shipment_date", F.when(moved, F.col("last.shipment_date")).otherwise(F.col("shipment_date"))).select(*SHIPMENTS.names),
+        times.select("date_id", *(F.when(timed, F.col(f"last.{c}")).otherwise(F.col(c)).alias(c)
+                                  for c in ("shipment_date", "shipping_time"))).select(*TRANSIT_TIMES.names),
+        read_part(spark, table_path, "history").select(*SHIPMENT_HISTORY.names))
 
 
-def batch_report(spark: SparkSession, state_root: str) -> DataFrame:
+def batch_report(spark: SparkSession, table_path: str) -> DataFrame:
     """Per micro-batch with changes: batch_id, first_seq, last_seq, changes, rows_applied, history_rows.
 
     ``rows_applied`` counts the changes that reached a shipment or a transit row.
     """
-    state = ChangeLogState(spark, state_root)
-    return state.batch_report(state.latest())
+    return read_part(spark, table_path, "report").select(*BATCH_REPORT.names)

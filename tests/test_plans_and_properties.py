@@ -11,7 +11,6 @@ from stockyard.operators.changes import shipment_history, shipments_after_change
 from stockyard.operators.quality import foreign_key_report, primary_key_report
 from stockyard.plans import retail_reports as rr
 from stockyard.plans import supply_chain as sc
-from stockyard.plans.shipment_changes import ChangeLogState
 from stockyard.plans.synthetic import generate_supply_chain
 from stockyard.schemas import SHIPMENT_CHANGES, SHIPMENTS, TRANSIT_TIMES
 
@@ -57,20 +56,18 @@ change = st.tuples(st.integers(1, 6), st.sampled_from(["UPDATE", "DELETE"]), st.
 
 @settings(max_examples=5, deadline=None)
 @given(st.lists(change, min_size=1, max_size=25), st.integers(1, 24))
-def test_change_log_in_pieces_equals_whole(spark, tmp_path_factory, log, cut):
+def test_change_log_in_pieces_equals_whole(spark, log, cut):
     base = dt.date(2022, 1, 1)
     shipments = spark.createDataFrame([(i, i, 1, base) for i in range(1, 5)], SHIPMENTS)
-    transit = spark.createDataFrame([(i, base, 1) for i in range(1, 5)], TRANSIT_TIMES)
     rows = [(seq + 1, sid, op, None if op == "DELETE" else base + dt.timedelta(days=day),
              None if op == "DELETE" else day, dt.datetime(2022, 2, 1)) for seq, (sid, op, day) in enumerate(log)]
     changes = spark.createDataFrame(rows, SHIPMENT_CHANGES)
-    state = ChangeLogState(spark, str(tmp_path_factory.mktemp("state")))
-    state.initialise(shipments, transit)
-    state.apply(changes.where(f"seq <= {cut}"), 1)
-    state.apply(changes.where(f"seq > {cut}"), 2)
-    assert sorted(map(tuple, state.history(2).collect())) == sorted(
-        map(tuple, shipment_history(shipments, changes).collect()))
-    assert sorted(map(tuple, state.shipments(2).collect())) == sorted(
+    first, rest = changes.where(f"seq <= {cut}"), changes.where(f"seq > {cut}")
+    between = shipments_after_changes(shipments, first)
+    begin = shipment_history(shipments, first).collect()
+    pieces = begin + shipment_history(between, rest, start_after=len(begin)).collect()
+    assert sorted(map(tuple, pieces)) == sorted(map(tuple, shipment_history(shipments, changes).collect()))
+    assert sorted(map(tuple, shipments_after_changes(between, rest).collect())) == sorted(
         map(tuple, shipments_after_changes(shipments, changes).collect()))
 
 

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockyard.operators.changes import (
     ignored_changes,
@@ -15,7 +17,6 @@ from stockyard.operators.changes import (
 from stockyard.plans import shipment_changes as sc
 from stockyard.plans.shipment_changes import apply_change_log
 from stockyard.plans.sql import read_sql
-from stockyard.sources.files import load_table
 from stockyard.schemas import SHIPMENT_CHANGES, SHIPMENTS, TRANSIT_TIMES
 
 from compare import assert_same_rows
@@ -83,29 +84,32 @@ def test_history_continues_after_highest_id(spark, hand_tables):
     assert sorted(r["history_id"] for r in table.collect()) == [1, 2, 3, 4, 5]
 
 
-def test_pieces_equal_whole_and_replay_is_harmless(spark, hand_tables, scratch_dir):
+def test_the_three_results_are_stored_together(spark, hand_tables, scratch_dir):
     shipments, transit, changes = hand_tables
-    state = sc.ChangeLogState(spark, scratch_dir + "/state")
-    state.initialise(shipments, transit)
-    assert state.apply(changes.where("seq <= 2"), 1)
-    assert state.apply(changes.where("seq > 2 AND seq <= 5"), 2)
-    assert not state.apply(changes.where("seq > 2 AND seq <= 5"), 2)
-    assert state.apply(changes.where("seq > 5"), 3)
-    with pytest.raises(ValueError):
-        state.apply(changes.where("seq = 1"), 4)
-    whole = sorted(tuple(r) for r in shipment_history(shipments, changes).collect())
-    pieces = sorted(tuple(r) for r in state.history(3).collect())
-    assert whole == pieces
-    assert sorted(tuple(r) for r in state.shipments(3).collect()) == sorted(
-        tuple(r) for r in shipments_after_changes(shipments, changes).collect())
-    assert sorted(tuple(r) for r in state.transit_times(3).collect()) == sorted(
-        tuple(r) for r in transit_times_after_changes(transit, changes).collect())
-
-
-def test_new_changes_for_a_committed_version_fail_loudly(spark, sf_small, scratch_dir):
-    shipments, transit, changes = (load_table(spark, sf_small, t) for t in ("shipments", "transit_times", "shipment_changes"))
-    first, middle = changes.where("seq <= 20"), changes.where("seq BETWEEN 21 AND 30")
-    state = apply_change_log(spark, f"{scratch_dir}/state", shipments, transit, first)
-    assert state.apply(first, 1) is False
-    with pytest.raises(ValueError, match="own checkpoint"):
-        state.apply(middle, 1)
+    stored = apply_change_log(spark, f"{scratch_dir}/table", shipments, transit, changes)
+    wanted = (shipments_after_changes(shipments, changes), transit_times_after_changes(transit, changes),
+              shipment_history(shipments, changes))
+    for got, want in zip(stored, wanted, strict=True):
+        assert got.columns == want.columns
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert [f for f in os.listdir(f"{scratch_dir}/table") if f.startswith("batch")] == ["batch=0"]
+
+
+def test_a_failed_write_leaves_no_result(spark, hand_tables, scratch_dir):
+    shipments, transit, changes = hand_tables
+    broken = transit.withColumn("shipping_time", F.expr("int(raise_error('made up for the test'))"))
+    with pytest.raises(Exception, match="made up for the test"):
+        apply_change_log(spark, f"{scratch_dir}/table", shipments, broken, changes)
+    assert not os.path.exists(f"{scratch_dir}/table/batch=0")
+
+
+def test_history_of_a_shipment_with_most_changes(spark, monkeypatch):
+    # made-up log: shipment 1 has most changes and is spread over ranges, the others are not
+    monkeypatch.setattr("stockyard.operators.changes.default_max_hot", lambda changes: 4)
+    shipments = spark.createDataFrame([(i, i, 1, d(1, 1)) for i in range(1, 40)], SHIPMENTS)
+    log = [(seq, 1 if seq % 3 else 2 + seq % 37, "UPDATE", d(1 + seq % 12, 1), 1, dt.datetime(2022, 9, 1)) for seq in range(300)]
+    rows = shipment_history(shipments, spark.createDataFrame(log, SHIPMENT_CHANGES)).orderBy("history_id").collect()
+    last = {}
+    for (seq, shipment, _, day, _, _), row in zip(log, rows, strict=True):
+        assert (row["history_id"], row["shipment_id"], row["old_shipment_date"]) == (seq + 1, shipment, last.get(shipment, d(1, 1)))
+        last[shipment] = day
