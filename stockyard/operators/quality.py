@@ -8,7 +8,7 @@ reduced to one row per task before it is exchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stockyard.functions.missing import missing_flags
@@ -52,19 +52,56 @@ def require_no_missing(df: DataFrame, columns: list[str] | None = None,
     return df
 
 
+def store_complete(df: DataFrame, columns: list[str] | None = None, tokens: list[str] | None = None,
+                   **metrics: Column) -> tuple[DataFrame, dict]:
+    """Checkpoint ``df`` and raise if any cell of ``columns`` is missing; also return what was observed.
+
+    The missing values, the number of ``rows`` and any further aggregate ``metrics`` are gathered while the rows
+    are stored, so none of them needs a scan of its own.
+    """
+    checkpoint_root(df.sparkSession)
+    flags, seen = missing_flags(df, columns, tokens), Observation()
+    stored = df.observe(seen, F.count(F.lit(1)).alias("rows"), *(m.alias(name) for name, m in metrics.items()),
+                        *(F.count_if(flag).alias(f"missing {name}") for name, flag in flags.items())).checkpoint()
+    found = seen.get
+    if missing := {name: n for name in flags if (n := found[f"missing {name}"])}:
+        raise DataQualityError(f"missing values found: {missing}")
+    return stored, found
+
+
 # --- repeated rows ----------------------------------------------------------------------------
 
-def duplicate_report(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """Each distinct row (over ``columns``) held by two or more rows, with ``copies``."""
+def possible_repeats(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows that may equal another row over ``columns``, found by shuffling only row hashes.
+
+    Rows that share a hash by chance are among them; if more than ``BROADCAST_KEYS`` hashes repeat, all rows are.
+    ``df`` is read twice, so it should be stored.
+    """
+    checkpoint_root(df.sparkSession)
+    row_hash = F.xxhash64(*columns)  # nulls, NaNs and both zeros hash as they compare
+    hashes = df.select(row_hash.alias("__hash")).groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    repeated = hashes.select("__hash").limit(BROADCAST_KEYS + 1).checkpoint()
+    if repeated.count() > BROADCAST_KEYS:
+        return df
+    return df.withColumn("__hash", row_hash).join(F.broadcast(repeated), "__hash", "left_semi").drop("__hash")
+
+
+def duplicate_report(df: DataFrame, columns: list[str] | None = None, stored: bool = False) -> DataFrame:
+    """Each distinct row (over ``columns``) held by two or more rows, with ``copies``.
+
+    Of ``stored`` rows, only those that may be repeated are shuffled (see ``possible_repeats``).
+    """
     cols = columns or df.columns
+    if stored:
+        df = possible_repeats(df, cols)
     return (
         df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
 
 
-def require_no_duplicates(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    _require_empty(duplicate_report(df, columns), "repeated rows found")
+def require_no_duplicates(df: DataFrame, columns: list[str] | None = None, stored: bool = False) -> DataFrame:
+    _require_empty(duplicate_report(df, columns, stored), "repeated rows found")
     return df
 
 

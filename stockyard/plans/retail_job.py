@@ -15,10 +15,10 @@ Steps, in order:
    before its write.
 7. Report the cleaned table's shape.
 
-The cleaned rows feed the gate and four sinks, so they are checkpointed once to reliable storage
-right after deduplication: the checkpoint keeps the deduplication's partitioning, so the repeat
-check needs no second shuffle, sinks read the materialised rows, and a lost executor does not
-re-run the cleaning. The two conversions are cheap column expressions applied on read.
+The cleaned rows feed the gate and four sinks, so they are checkpointed once to reliable storage. Missing
+values, dates that do not parse and the table's shape are observed while they are stored. The gate on repeats
+compares row hashes, and shuffles only rows that share one. The two conversions are cheap column
+expressions applied on read.
 
 With ``position_col`` set, the position column is unique on every row, so steps 3 and the
 repeat check of step 4 cannot remove or find anything; they are skipped rather than run as a
@@ -34,7 +34,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.functions.datetimes import parse_datetime, wall_clock_timestamp
+from stockyard.functions.datetimes import parse_datetime, parse_timestamp, wall_clock_timestamp
 from stockyard.functions.text import float_to_string
 from stockyard.operators.cleaning import drop_duplicates, drop_missing, with_row_position
 from stockyard.operators.ordering import dense_key
@@ -42,6 +42,7 @@ from stockyard.operators.quality import (
     require_no_duplicates,
     require_no_missing,
     require_primary_key,
+    store_complete,
     table_shape,
 )
 from stockyard.schemas import RETAIL_FIELDS
@@ -186,12 +187,15 @@ def run_retail_job(spark: SparkSession, raw: DataFrame, database: str, mode: str
             deduped = _dedupe_records(raw, RETAIL_FIELDS)
         else:
             deduped = _dedupe_lines(raw, RETAIL_FIELDS, position_col, "line_no")
-        # Materialised once for the gate and the sinks
-        staged = deduped.checkpoint(eager=True)
-        validate_clean(staged, check_repeats=position_col is None)
+        # Stored once for the gate and the sinks. A missing value, or a date that does not parse, fails
+        # here, before any keyed table is written.
+        checks = {}
+        if date_pattern and dict(deduped.dtypes)["InvoiceDate"] == "string":
+            checks["last_date"] = F.max(parse_timestamp("InvoiceDate", date_pattern))
+        staged, seen = store_complete(deduped, RETAIL_FIELDS, **checks)
+        if position_col is None:
+            require_no_duplicates(staged, RETAIL_FIELDS, stored=True)
         clean = convert_retail_types(staged, date_pattern)
-        # a date that doesn't parse fails here, before any keyed table is written
-        clean.agg(F.max("InvoiceDate")).collect()
         # The sinks are independent jobs over the staged rows; submitting them together lets their
         # stages share the cluster instead of running one after another.
         # ``clean`` is a projection of the checkpoint, so its row order is reproducible
@@ -201,9 +205,8 @@ def run_retail_job(spark: SparkSession, raw: DataFrame, database: str, mode: str
             pending.append(pool.submit(write_table, rejected, "rejected_documents", database, mode))
         for job in pending:
             job.result()
-    shape = table_shape(clean)
-    rows, columns = shape.first()
-    log.info("retail job wrote %s: cleaned table has %d rows and %d columns", database, rows, columns)
+    shape = spark.createDataFrame([(seen["rows"], len(clean.columns))], "rows bigint, columns int")
+    log.info("retail job wrote %s: cleaned table has %d rows and %d columns", database, seen["rows"], len(clean.columns))
     return RetailJobResult(clean=clean, shape=shape, database=database)
 
 

@@ -34,7 +34,7 @@ def retail_null_report_from_tables(spark: SparkSession, tables_dir: str) -> Data
 
 def retail_duplicate_report_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each whole line (line_no ignored) held by two or more rows, with its copies."""
-    return duplicate_report(_raw(spark, tables_dir), RETAIL_FIELDS)
+    return duplicate_report(_raw(spark, tables_dir), RETAIL_FIELDS, stored=True)
 
 
 def retail_outliers_zscore_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -43,11 +43,21 @@ def test_quartiles_equal_numpy(spark):
     values = [float(v % 97) + (v % 7) / 10 for v in range(2000)] + [500.0, -300.0]
     df = frame(spark, values)
     exact = np.percentile(values, [25, 75]).tolist()
-    ranked = nm.exact_percentiles(df, "x", [0.25, 0.75])
+    ranked = nm.exact_percentiles(df, ["x"], [0.25, 0.75])["x"]
     assert exact == pytest.approx(ranked)
     assert [r["x"] for r in nm.outliers_iqr(df, ["x"]).collect()].count(500.0) == 0
 
 
+def test_bracketed_percentiles_equal_numpy(spark):
+    rnd = np.random.default_rng(7)
+    columns = {"x": rnd.normal(size=3000), "y": rnd.integers(0, 5, 3000).astype(float), "z": np.full(3000, np.nan)}
+    df = spark.createDataFrame(list(zip(*(c.tolist() for c in columns.values()), strict=True)), "x double, y double, z double")
+    found = nm.exact_percentiles(df, ["x", "y", "z"], [0.0, 0.25, 0.9, 1.0], accuracy=100)
+    assert found["z"] is None
+    for c in ("x", "y"):
+        assert found[c] == pytest.approx(np.percentile(columns[c], [0, 25, 90, 100]).tolist())
+
+
 def test_iqr_approx_within_allowed_ranks(spark):
     values = [float(v) for v in range(1000)] + [5000.0]
     df = frame(spark, values)
