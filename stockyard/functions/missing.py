@@ -54,13 +54,13 @@ def nan_to_null(col: str | Column) -> Column:
 def exact_line_value(quantity: str = "Quantity", price: str = "UnitPrice") -> Column:
     """``line_value`` as a decimal, for sums that decide which rows a report lists.
 
-    Prices have up to six decimals here; one with more fails the job instead of being rounded.
+    Exact for prices under a billion with up to nine decimals; values of other prices are rounded to nine
+    decimals. An infinite price counts as missing, as does a value of 30 digits or more.
     """
     p = nan_to_null(price)
-    exact = p.cast("decimal(18,6)")
-    checked = F.when(exact.cast("double") != p, F.raise_error(F.lit("a price has more than six decimals"))
-                     .cast("decimal(18,6)")).otherwise(exact)
-    return F.col(quantity).cast("decimal(19,0)") * checked
+    exact = p.try_cast("decimal(18,9)")
+    return F.when(exact.cast("double") == p, F.col(quantity).cast("decimal(19,0)") * exact).otherwise(
+        (F.col(quantity).cast("double") * p).try_cast("decimal(38,9)"))
 
 
 def line_value(quantity: str = "Quantity", price: str = "UnitPrice") -> Column:

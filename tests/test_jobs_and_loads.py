@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 import pytest
 
+from stockyard.functions.missing import exact_line_value
 from stockyard.operators.quality import DataQualityError
-from stockyard.plans import order_values, retail_references, retail_reports, retail_steps, supply_chain_constraints
+from stockyard.plans import order_values, retail_job, retail_references, retail_reports, retail_steps
+from stockyard.plans import supply_chain_constraints
 from stockyard.plans.retail_increments import load_delivery
 from stockyard.plans.sql import read_sql
-from stockyard.plans.steps import run_steps, steps_from_yaml
+from stockyard.plans.steps import run_steps, sections_from_yaml, steps_from_yaml
 from stockyard.schemas import RETAIL_RAW
 from stockyard.session import new_database
 from stockyard.sources.files import read_csv_inferred
@@ -45,6 +49,42 @@ def test_codes_bought_together(spark):
     assert retail_reports.bought_together(lines, top=1).count() == 3
 
 
+def test_codes_of_a_large_invoice_are_paired_in_blocks(spark, monkeypatch):
+    lines = _lines(spark, *((inv, f"{i:02}", "x", "1/1/2020 8:00", 1.0, "France") for inv in "12" for i in range(30 + int(inv))))
+    whole = sorted(map(tuple, retail_reports.bought_together(lines, top=50).collect()))
+    monkeypatch.setattr(retail_reports, "CODES_PER_BLOCK", 4)
+    assert sorted(map(tuple, retail_reports.bought_together(lines, top=50).collect())) == whole
+    assert len(whole) == 32 * 31 and whole[0] == ("00", 1, "01", 2)
+
+
+def test_any_price_has_a_value(spark):
+    # made-up prices, among them ones that no sales export should hold
+    prices = {"a": 0.0000001, "b": 1e12, "c": float("inf"), "d": 0.1, "e": float("nan"), "f": 1e300}
+    lines = _lines(spark, *(("1", code, "x", "1/1/2020 8:00", price, "France") for code, price in prices.items()))
+    found = {r["StockCode"]: r["v"] for r in lines.select("StockCode", exact_line_value().alias("v")).collect()}
+    assert found == {"a": Decimal("2E-7"), "b": 2 * 10 ** 12, "c": None, "d": Decimal("0.2"), "e": None, "f": None}
+    assert retail_reports.top_products_by_revenue(lines).count() > 0
+
+
+def test_three_sources_fill_the_same_tables(spark, sf_small):
+    found = {r["section"]: tuple(r)[1:] for r in retail_steps.retail_sources_from_config_from_tables(spark, sf_small).collect()}
+    alone = {"export": retail_job.retail_etl_from_tables, "feeds": retail_job.retail_etl_from_json_from_tables,
+             "workbooks": retail_job.retail_etl_from_workbooks_from_tables}
+    last = 0
+    for section, job in alone.items():
+        rows = job(spark, sf_small).count()
+        assert found[section] == (rows, 8, last + 1, last + rows)
+        last += rows
+
+
+def test_a_failing_section_stops_the_run(spark):
+    text = "one: [{step: read_parquet, kwargs: {path: /no/such/folder}}]\ntwo: [{step: shape}]"
+    with pytest.raises(Exception, match="no/such/folder"):
+        retail_steps.run_sales_sections(spark, sections_from_yaml(text), new_database(spark, "t"))
+    with pytest.raises(ValueError):
+        sections_from_yaml("one: two")
+
+
 def test_later_deliveries_keep_keys_and_add_only_what_is_new(spark):
     database = new_database(spark, "t")
     old, new = ("1", "M", "MUG", "1/1/2020 8:00", 1.5, "France"), ("0", "B", "BOWL", "1/1/2021 8:00", 2.5, "France")
