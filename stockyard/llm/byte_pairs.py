@@ -17,6 +17,7 @@ from itertools import chain
 
 import ahocorasick
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 
 from stockyard.llm.batches import map_texts
@@ -24,7 +25,7 @@ from stockyard.sources.files import load_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-KEPT_PIECES = 400_000  # encodings a worker remembers before it starts afresh
+KEPT_CHARS = 4_000_000  # characters of pieces whose encodings a worker remembers before it starts afresh
 
 
 class BytePairs:
@@ -112,21 +113,40 @@ class BytePairs:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
+def newer_letters() -> regex.Pattern:
+    """Letters and numbers that the regex package knows and tiktoken's older Unicode tables do not."""
+    letters = "".join(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))))
+    single = tiktoken.Encoding("letters", pat_str=r"[\p{L}\p{N}]", mergeable_ranks={bytes([i]): i for i in range(256)},
+                               special_tokens={})
+    newer = {*letters}.difference(single.decode(single.encode_ordinary(letters)))
+    return regex.compile(f"[{''.join(sorted(newer))}]" if newer else r"(?!)")
+
+
 class TextEncoder:
     """Encodes whole texts, piece by piece of the split pattern."""
 
     def __init__(self, pairs: BytePairs, pattern: str = SPLIT):
         self.pairs = pairs
-        self.pieces = regex.compile(pattern).findall
+        self.pattern = regex.compile(pattern)
+        self.newer = newer_letters()
         self.known: dict[str, list[int]] = {}
+        self.held = 0  # characters in ``known``
+
+    def split(self, text: str) -> list[str]:
+        """The pieces that tiktoken splits a text into: letters too new for it count as symbols."""
+        if text.isascii() or not self.newer.search(text):
+            return self.pattern.findall(text)
+        return [text[m.start():m.end()] for m in self.pattern.finditer(self.newer.sub("\ue000", text))]
 
     def encode(self, text: str | None) -> list[int]:
-        pieces = self.pieces(text or "")
+        pieces = self.split(text or "")
         known = self.known
-        if len(known) > KEPT_PIECES:
+        if self.held > KEPT_CHARS:
             known.clear()
+            self.held = 0
         for piece in {*pieces}.difference(known):
             known[piece] = self.pairs.encode_piece(piece.encode("utf-8"))
+            self.held += len(piece)
         return list(chain.from_iterable(map(known.__getitem__, pieces)))
 
 

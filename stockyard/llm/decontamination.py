@@ -11,6 +11,7 @@ documents.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 import numpy as np
@@ -127,12 +128,19 @@ class BenchmarkIndex:
         keys = keys[shared >= self.least[keys // size]]
         return [(int(p), int(b * (self.edits[p] + 1) - WINDOW)) for p, b in zip(keys // size, keys % size, strict=True)]
 
-    def search(self, text: str | None) -> dict[int, tuple[int, int, int]]:
-        """Per item found in the text: (edits, start, end) of its closest match."""
-        text = normalise(text)
+    def search(self, text: str) -> dict[int, tuple[int, int, int]]:
+        """Per item found in a normalised text: (edits, start, end) of its closest match."""
         found: dict[int, tuple[int, int, int]] = {}
-        for passage, diagonal in self.regions(text):
+        regions = self.regions(text)
+        for passage in {p for p, _ in regions if len(self.passages[p][1]) < Q}:
+            # short items have no room for edits, and turn up inside words everywhere
             item_id, wanted = self.passages[passage]
+            if match := re.search(rf"(?<!\w){re.escape(wanted)}(?!\w)", text):
+                found[item_id] = (0, *match.span())
+        for passage, diagonal in regions:
+            item_id, wanted = self.passages[passage]
+            if len(wanted) < Q:
+                continue
             edits = int(self.edits[passage])
             start = max(0, diagonal)
             region = text[start:diagonal + 2 * (edits + 1) + len(wanted) + edits]
@@ -143,6 +151,30 @@ class BenchmarkIndex:
         return found
 
 
+class BenchmarkIndexes:
+    """Benchmark items by the q-gram length that their size allows.
+
+    An item of m characters shares a q-gram with every match within k edits if q is m / (k + 1) at most.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], q: int = Q, edit_rate: float = EDIT_RATE):
+        by_length: dict[int, list[tuple[int, str]]] = {}
+        for item_id, text in items:
+            size = len(normalise(text))
+            if size:
+                fitting = size // (int(size * edit_rate) + 1)
+                by_length.setdefault(min(q, fitting), []).append((item_id, text))
+        self.indexes = [BenchmarkIndex(own, length, edit_rate) for length, own in by_length.items()]
+
+    def search(self, text: str | None) -> dict[int, tuple[int, int, int]]:
+        """Per item found in the text: (edits, start, end) of its closest match."""
+        text, found = normalise(text), {}
+        for index in self.indexes:
+            for item_id, match in index.search(text).items():
+                found[item_id] = min(found.get(item_id, match), match)
+        return found
+
+
 def benchmark_indexes(benchmark: DataFrame, q: int = Q, edit_rate: float = EDIT_RATE):
     """Yield a broadcast index for each block of the benchmark's items (item_id, text)."""
     items = benchmark.select("item_id", "text").where("item_id IS NOT NULL AND text IS NOT NULL").distinct()
@@ -150,7 +182,8 @@ def benchmark_indexes(benchmark: DataFrame, q: int = Q, edit_rate: float = EDIT_
     blocks = int(total // BLOCK_CHARS) + 1
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
-        yield benchmark.sparkSession.sparkContext.broadcast(BenchmarkIndex([(r[0], r[1]) for r in rows], q, edit_rate))
+        yield benchmark.sparkSession.sparkContext.broadcast(
+            BenchmarkIndexes([(r[0], r[1]) for r in rows], q, edit_rate))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, q: int = Q,
@@ -159,8 +192,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame, q: int = Q,
 
     Texts are compared in lower case with white space runs as one space; ``start`` and ``end``
     are positions in that form. An item matches within ``edit_rate`` edits per character; of one
-    longer than ``WINDOW`` a window is enough. Items too short for the q-gram bound, nulls and
-    empty texts match nothing, an item or document given twice is answered once per document row,
+    longer than ``WINDOW`` a window is enough; one shorter than ``Q`` matches whole words only. Nulls and empty texts match nothing, an item or document given twice is answered once per document row,
     and an empty table on either side gives no rows.
     """
     parts = []

@@ -12,6 +12,7 @@ All that leaves the executors is a table of vote and shape combinations, which a
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import chain
 
@@ -39,6 +40,7 @@ _PLAIN_FORM = r"^([A-Za-z]+[-_]?[0-9]{1,4}|[0-9]{1,4}[-_]?[A-Za-z]+|[0-9]{4}-[0-
 _SECRET_WORDS = r"(?i)(pass(word|wd|wort)|secret|token|api[_-]?key|access[_-]?key|credential|contraseña|clave)\W*$"
 _OTHER_WORDS = r"(?i)\b(page|version|model|isbn|room|flight|order|invoice|figure|table)\W*$"
 _ASSIGNED, _PROSE = r"[=:]\s*[\"']?$", r"(^|[A-Za-z,.;])\s*$"
+BLOCK = 128  # matches that are folded together
 _SPAN = "array<struct<start:int,kind:int,end:int,text:string,before:string>>"
 
 
@@ -64,6 +66,34 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out only once."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _collect(items: Column, kind: str, advance: Callable[[Column, Column], Column],
+             collect: Callable[[Column, Column], Column]) -> Column:
+    """The list that a fold of ``collect`` over ``items`` fills, in a state of ``at`` and ``found``.
+
+    Each step of a fold copies its state, so long lists are folded in blocks. ``advance`` gives ``at`` after
+    an item, and with it the position where each block begins.
+    """
+    def join(blocks: Column) -> Column:
+        begins = F.aggregate(
+            blocks, F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("begins")),
+            lambda state, block: F.struct(F.aggregate(block, state["at"], advance).alias("at"),
+                                          F.concat(state["begins"], F.array(state["at"])).alias("begins")),
+            lambda state: state["begins"])
+        return F.flatten(F.zip_with(blocks, begins, lambda block, at: F.aggregate(
+            block, F.struct(at.alias("at"), F.array().cast(kind).alias("found")), collect, lambda state: state["found"])))
+
+    def split(whole: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(whole) / BLOCK).cast("int"))
+        return F.transform(numbers, lambda i: F.slice(whole, i * BLOCK + 1, F.lit(BLOCK)))
+
+    return _let(_let(items, split), join)
+
+
 def _spans(text: Column, kind: str, pattern: str, needs: str) -> Column:
     """The valid matches of ``pattern``; texts without a match of ``needs`` are passed over.
 
@@ -82,8 +112,10 @@ def _spans(text: Column, kind: str, pattern: str, needs: str) -> Column:
         return F.struct(end.alias("at"),
                         F.when(keep, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
-    start = F.struct(F.lit(0).alias("at"), empty.alias("found"))
-    return F.when(text.rlike(needs), F.aggregate(pieces, start, collect, lambda state: state["found"])).otherwise(empty)
+    def advance(at, piece):
+        return at + F.length(piece["gap"]) + F.coalesce(F.length(piece["match"]), F.lit(0))
+
+    return F.when(text.rlike(needs), _collect(pieces, _SPAN, advance, collect)).otherwise(empty)
 
 
 def candidate_spans(text: Column) -> Column:
@@ -227,12 +259,14 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
                         F.element_at(names, span["kind"] + 1))
         fresh = span["start"] >= state["at"]
         return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(fresh, F.concat(state["parts"], F.array(mark))).otherwise(state["parts"]).alias("parts"))
+                        F.when(fresh, F.concat(state["found"], F.array(mark))).otherwise(state["found"]).alias("found"))
+
+    def masked(spans):
+        parts = _collect(spans, "array<string>", lambda at, span: F.greatest(at, span["end"]), replace)
+        end = F.coalesce(F.array_max(F.transform(spans, lambda s: s["end"])), F.lit(0))
+        return F.concat(F.array_join(parts, ""), F.substring(text, end + 1, F.length(text)))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    masked = F.aggregate(accepted_spans(candidate_spans(text), classifier), start, replace, lambda state: F.concat(
-        F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text))))
-    return docs.withColumn("text", masked)
+    return docs.withColumn("text", _let(accepted_spans(candidate_spans(text), classifier), masked))
 
 
 def personal_spans_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 END_ID = 0  # appended to every document
 BLOCK_IDS = 4_096  # token ids in a block; the last of a run has fewer
 RUN_IDS = 16 * BLOCK_IDS  # a run ends with the document with which it reaches this many
-KEPT_WORDS = 800_000  # encodings a worker remembers before it starts afresh
+KEPT_CHARS = 8_000_000  # characters of words whose encodings a worker remembers before it starts afresh
 RUN_SCHEMA = "part int, start bigint, doc_ids array<bigint>, n_tokens array<int>, blocks array<binary>"
 #: Single spaces between other characters. The byte-level tokenizer never joins what lies on both
 #: sides of such a space, and keeps the space with what follows.
@@ -42,8 +42,8 @@ class WordEncoder:
     def __init__(self, tokenizer_json: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs one worker a core
         self.tokenizer = Tokenizer.from_buffer(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}  # with the space before the word
+        self.held = 0  # characters in ``known``
         space = self._ids(" ")[0]
         lead = self.tokenizer.id_to_token(int(space))
         self.opens = np.zeros(self.tokenizer.get_vocab_size(), bool)  # tokens that begin with a space
@@ -66,9 +66,11 @@ class WordEncoder:
 
     def encode(self, text: str | None) -> np.ndarray:
         first, *later = _SEAMS.split(text or "")
-        if len(self.known) > KEPT_WORDS:
+        if self.held > KEPT_CHARS:
             self.known.clear()
+            self.held = 0
         if fresh := [*{*later}.difference(self.known)]:
+            self.held += sum(map(len, fresh))
             self._learn(fresh)
         return np.frombuffer(self._ids(first).tobytes() + b"".join(map(self.known.__getitem__, later)), dtype="<u4")
 

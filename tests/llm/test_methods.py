@@ -6,15 +6,20 @@ All texts and addresses here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import hashlib
+import os
 import random
 import re
+import zlib
 
 import numpy as np
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from stockyard.llm import byte_pairs, decontamination, id_coder, near_duplicates, personal_data, quality_rules, toxicity
+from stockyard.llm import byte_pairs, decontamination, id_coder, near_duplicates, personal_data, quality_rules
+from stockyard.llm import token_files, toxicity
 
 
 def test_near_groups_equal_brute_force():
@@ -43,14 +48,14 @@ def test_shards_lose_no_link(spark, monkeypatch):
 
 def test_alignment_finds_edited_passages():
     item = "which of these rivers flows through four different capital cities today"
-    index = decontamination.BenchmarkIndex([(7, item)])
+    index = decontamination.BenchmarkIndexes([(7, item)])
     edited = item.replace("rivers", "river").replace("four", "fours").upper()
     before = "some words that come before "
     assert index.search(before + item + " and after") == {7: (0, len(before), len(before) + len(item))}
     edits, start, end = index.search(before + edited + " and after")[7]
     assert (edits, start, end) == (2, len(before), len(before) + len(edited))
     assert index.search(before + item[:40] + " and something else entirely, which is no leak") == {}
-    assert index.search(None) == {} and decontamination.BenchmarkIndex([]).search(item) == {}
+    assert index.search(None) == {} and decontamination.BenchmarkIndexes([]).search(item) == {}
 
 
 def test_byte_pairs_equal_merging_and_survive_edits():
@@ -151,3 +156,46 @@ def test_repeated_windows_equal_brute_force():
         windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
         covered = {i + j for i, w in enumerate(windows) if windows.count(w) > 1 for j in range(8)}
         assert quality_rules.text_rules(text)[4] == len(covered)
+
+
+def test_short_items_are_found_within_their_budget():
+    items = ["42", "cat nap", "ab cd ef gh ij", "twelve chars", "c++"]
+    indexes = decontamination.BenchmarkIndexes([*enumerate(items), (9, " "), (8, None)])
+    assert indexes.search("A Cat  nap of 42 minutes in c++.") == {0: (0, 13, 15), 1: (0, 2, 9), 4: (0, 27, 30)}
+    assert set(indexes.search("concat nap, 421, 142, cat naps, ab cdXef gh ij; twelve chars")) == {2, 3}
+    for at in range(len(items[2])):
+        for edited in (items[2][:at] + items[2][at + 1:], items[2][:at] + "#" + items[2][at + 1:], items[2][:at] + "#" + items[2][at:]):
+            assert indexes.search(f"before {edited} after")[2][0] <= 1
+    assert indexes.search("ab cd#ef#gh ij") == {}
+
+
+def test_token_files_hold_what_the_tokenizer_gives(spark, scratch_dir):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER_FILE), "rb") as file:
+        data = file.read()
+    tokenizer = Tokenizer.from_buffer(data)
+    rnd = random.Random(11)
+    parts = ["a", "the", " ", "  ", "\n", "é", "!", "12", "漢", "<|endoftext|>", " x", "'s", "<|end", "|>", "\t "]
+    texts = ["a <|endoftext|> b", "<|endoftext|>" * 3, None, ""] + ["".join(rnd.choices(parts, k=rnd.randrange(50))) for _ in range(300)]
+    found = token_files.token_file_checksums(
+        spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string"), data, f"{scratch_dir}/ids").collect()
+    start = 0
+    for row, text in zip(sorted(found), texts, strict=True):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        assert tuple(row)[1:] == (start, len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes()))
+        start += len(ids)
+
+
+def test_letters_new_to_unicode_split_as_in_tiktoken():
+    encoder = byte_pairs.text_encoder(byte_pairs.read_ranks())
+    plain = tiktoken.Encoding("plain", pat_str=byte_pairs.SPLIT, mergeable_ranks=encoder.pairs.tokens, special_tokens={})
+    for text in ("a\U00018e10b", " \U0001911d\U0001911d1", "x\u088f!", "\U00012550 7", "é\U00018e10"):
+        assert encoder.encode(text) == plain.encode_ordinary(text)
+
+
+def test_thousands_of_addresses_in_one_text(spark):
+    text = " ".join(f"user{i}@mail.example.org," for i in range(16_000))  # made-up addresses
+    docs = spark.createDataFrame([(1, text)], "doc_id int, text string")
+    row = personal_data.personal_spans(docs).first()
+    spans = [f"email:{m.start()}:{m.end()}" for m in re.finditer(r"[^ ,]+@[^ ,]+", text)]
+    assert row["n_email"] == 16_000 and row["base_sha256"] == hashlib.sha256(",".join(spans).encode()).hexdigest()
+    assert personal_data.mask_personal_data(docs).first()["text"] == " ".join(["<EMAIL>,"] * 16_000)
