@@ -113,13 +113,12 @@ class BytePairs:
         return b"".join(map(self.bytes_of.__getitem__, ids))
 
 
-def newer_letters() -> regex.Pattern:
+def newer_letters() -> frozenset[str]:
     """Letters and numbers that the regex package knows and tiktoken's older Unicode tables do not."""
     letters = "".join(regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))))
     single = tiktoken.Encoding("letters", pat_str=r"[\p{L}\p{N}]", mergeable_ranks={bytes([i]): i for i in range(256)},
                                special_tokens={})
-    newer = {*letters}.difference(single.decode(single.encode_ordinary(letters)))
-    return regex.compile(f"[{''.join(sorted(newer))}]" if newer else r"(?!)")
+    return frozenset(letters).difference(single.decode(single.encode_ordinary(letters)))
 
 
 class TextEncoder:
@@ -134,9 +133,10 @@ class TextEncoder:
 
     def split(self, text: str) -> list[str]:
         """The pieces that tiktoken splits a text into: letters too new for it count as symbols."""
-        if text.isascii() or not self.newer.search(text):
+        if text.isascii() or self.newer.isdisjoint(text):
             return self.pattern.findall(text)
-        return [text[m.start():m.end()] for m in self.pattern.finditer(self.newer.sub("\ue000", text))]
+        plain = text.translate(dict.fromkeys(map(ord, self.newer), "\ue000"))
+        return [text[m.start():m.end()] for m in self.pattern.finditer(plain)]
 
     def encode(self, text: str | None) -> list[int]:
         pieces = self.split(text or "")
