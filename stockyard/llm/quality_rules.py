@@ -1,38 +1,40 @@
 """Rules that reject documents: too short, too repetitive, or of unlikely letters.
 
 The likelihood comes from an n-gram model over characters, one per language, with modified
-Kneser-Ney smoothing (Chen and Goodman, 1998). Spark counts the n-grams of all documents and works out
-the probabilities; the model is then stored as a sorted array of 24-bit hashes beside an array of
-values, so it has at most 2 ** 24 entries however large the corpus is, and fits every executor.
-Entries that share a hash share their mean.
-
-A text's log perplexity is that of its n-grams, each taken by itself: with what comes before in
-view, the rhythm of a list or of repeated symbols would make them look likely. A document is rejected
-when it lies outside the usual band of its language, which is wider for short texts, as their means vary more.
+Kneser-Ney smoothing (Chen and Goodman, 1998). Texts are dealt into blocks of one language and a bounded
+number of characters. Spark counts the n-grams of all blocks, works out the probability of each n-gram's last
+character given the others, and sends every block the entries of its own n-grams. The block keeps
+them as arrays sorted by hash, in which all its texts are looked up. So the model grows with the
+corpus, and no task holds more of it than one block needs.
+
+A text has two log perplexities per character: one under the whole model, and one under its lowest order, which
+knows how many contexts each character follows. The first tells unlikely spelling and repetition, the second
+unlikely characters, such as the marks of tables and lists. A document is rejected when either lies outside
+the usual band of its language, above or below; bands are wider for short texts, as their means vary more.
 """
 
 from __future__ import annotations
 
-import zlib
-from dataclasses import dataclass
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockyard.llm.batches import map_texts
 from stockyard.llm.decontamination import qgram_codes
 from stockyard.session import checkpoint_root
 from stockyard.sources.files import load_table
 
-ORDER = 4
+ORDER = 5
+BLOCK_CHARS = 4_000_000  # characters of a block of texts, roughly; a longer text is a block by itself
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
-BAND = 2.0  # quartile distances from the quartiles at which a language's band ends
+BAND = 3.0  # quartile distances from the quartiles at which a language's band ends
 LEAST_VARIANCE = 1e-4  # of the log perplexity of long texts
 LEAST_SPREAD = 0.2  # quartile distance that a band assumes at least
-UNKNOWN = float(np.log(1e-6))  # log probability of a character never seen
+START = "\n"  # what comes before a text's first character
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+PERPLEXITIES = ["log_perplexity", "letter_log_perplexity"]
 _SYMBOLS = b"#*$%&|<>"
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
@@ -61,53 +63,48 @@ def text_rules(text: str | None) -> tuple[int, int, int, int, int]:
             len(lines) - len(set(lines)), repeated)
 
 
-def _gram_counts(texts: list[str], order: int) -> tuple[list[str], np.ndarray]:
-    """The character n-grams of all ``texts``, each once, and how often they occur."""
-    points = [np.frombuffer(t.encode("utf-32-le", "replace"), dtype="<u4") for t in texts if len(t) >= order]
-    if not points:
-        return [], np.zeros(0, np.int64)
-    place = np.zeros(0x110000, bool)
-    for p in points:
-        place[p] = True
-    letters = np.flatnonzero(place)
-    if len(letters) > 1 << 16 and len(texts) > 1:  # too many to number in 16 bits: in two halves
-        halves = [_gram_counts(part, order) for part in (texts[::2], texts[1::2])]
-        return halves[0][0] + halves[1][0], np.concatenate([halves[0][1], halves[1][1]])
-    number = np.zeros(0x110000, np.uint64)
-    number[letters] = np.minimum(np.arange(len(letters)), (1 << 16) - 1)
-    packed = []
-    for p in points:
-        own, codes = number[p], np.zeros(len(p) - order + 1, np.uint64)
-        for i in range(order):
-            codes = (codes << np.uint64(16)) | own[i:i + len(codes)]
-        packed.append(codes)
-    codes, counts = np.unique(np.concatenate(packed), return_counts=True)
-    parts = [letters[(codes >> np.uint64(16 * (order - 1 - i))).astype(np.int64) & 0xFFFF] for i in range(order)]
-    joined = np.stack(parts, axis=1).astype("<u4").tobytes().decode("utf-32-le", "replace")
-    return [joined[i:i + order] for i in range(0, len(joined), order)], counts
+def text_blocks(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """``docs`` (doc_id, lang, text) with ``block``; a language's texts are dealt evenly over its blocks."""
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("lang"),
+                        F.coalesce("text", F.lit("")).alias("text"))
+    sizes = texts.groupBy("lang").agg(F.ceil(F.sum(F.length("text") + 1) / block_chars).alias("blocks"))
+    return texts.join(sizes, "lang").select(
+        "lang", F.expr("pmod(xxhash64(doc_id, text), blocks)").alias("block"), "doc_id", "text")
+
+
+def _grams(texts: list[str], order: int) -> tuple[str, np.ndarray, np.ndarray]:
+    """The texts joined, where each of their characters' n-grams begins there, and the n-grams' hashes.
+
+    An n-gram ends at its character, so every character of a text has one.
+    """
+    margin = START * (order - 1)
+    joined = margin + margin.join(texts)
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    begins = np.arange(lengths.sum()) + (order - 1) * np.repeat(np.arange(len(texts)), lengths)
+    return joined, begins, qgram_codes(joined, order)[begins]
+
 
+def _count_block(block: pa.Table, order: int) -> pa.Table:
+    joined, begins, codes = _grams(block["text"].to_pylist(), order)
+    by_code = np.argsort(codes)
+    codes = codes[by_code]
+    first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
+    grams = [joined[i:i + order] for i in begins[by_code[first]].tolist()]
+    return pa.table({"lang": pa.repeat(block["lang"][0], len(grams)), "block": pa.repeat(block["block"][0], len(grams)),
+                     "gram": pa.array(grams, pa.string()), "n": np.diff(np.append(first, len(codes)))})
 
-def count_grams(docs: DataFrame, order: int = ORDER) -> DataFrame:
-    """(lang, gram, n): every character n-gram of ``docs`` (lang, text) by language."""
-    def work(columns):
-        by_lang: dict[str, list[str]] = {}
-        for lang, text in zip(*columns, strict=True):
-            by_lang.setdefault(lang or "", []).append(text or "")
-        out = ([], [], [])
-        for lang, texts in by_lang.items():
-            grams, counts = _gram_counts(texts, order)
-            for column, values in zip(out, ([lang] * len(grams), grams, counts.tolist()), strict=True):
-                column.extend(values)
-        return [*out]
 
-    return map_texts(docs, ["lang", "text"], "lang string, gram string, n bigint", work).groupBy(
-        "lang", "gram").agg(F.sum("n").alias("n"))
+def count_grams(blocks: DataFrame, order: int = ORDER) -> DataFrame:
+    """(lang, block, gram, n): the character n-grams of each block of ``text_blocks``."""
+    return blocks.groupBy("lang", "block").applyInArrow(
+        lambda block: _count_block(block, order), "lang string, block bigint, gram string, n bigint")
 
 
 def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
-    """(lang, kind, gram, value): log probabilities (kind 0) and log backoff weights (kind 1).
+    """(lang, gram, p, p_letter): the probability of each n-gram's last character.
 
-    ``counts`` has the n-grams of the highest order. Lower orders count in how many different
+    ``p`` is given the characters before it, ``p_letter`` under the lowest order, without them. ``counts``
+    (lang, gram, n) has each n-gram of the highest order once. Lower orders count in how many different
     n-grams theirs ends, as the method asks. Each order is checkpointed, or its plan would hold those
     of all others several times.
     """
@@ -116,7 +113,7 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
     for k in range(order - 1, 0, -1):
         levels[k] = levels[k + 1].groupBy("lang", F.expr(f"substring(gram, 2, {k})").alias("gram")).agg(
             F.count("*").alias("n")).checkpoint()
-    lower, out = None, None
+    model = None
     for k in range(1, order + 1):
         grams = levels[k].withColumn("context", F.expr(f"substring(gram, 1, {k - 1})"))
         seen = [F.sum((F.col("n") == i).cast("bigint")).cast("double") for i in (1, 2, 3, 4)]
@@ -129,127 +126,74 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
             for i in (1, 2, 3)))
         contexts = grams.groupBy("lang", "context").agg(
             F.sum("n").alias("total"), *(F.sum((F.col("n") == i).cast("int")).alias(f"c{i}") for i in (1, 2)),
-            F.sum((F.col("n") > 2).cast("int")).alias("c3")).join(F.broadcast(rates), "lang").withColumn(
+            F.sum((F.col("n") > 2).cast("int")).alias("c3")).join(rates, "lang").withColumn(
             "backoff", F.expr("(d1 * c1 + d2 * c2 + d3 * c3) / total"))
         own = grams.join(contexts, ["lang", "context"]).withColumn(
             "own", F.expr("(n - CASE n WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END) / total"))
-        if lower is None:
-            level = own.select("lang", "gram", F.expr("own + backoff / (kinds + 1)").alias("p"))
+        if model is None:
+            level = own.select("lang", "gram", F.expr("own + backoff / (kinds + 1)").alias("p")).withColumn("p_letter", F.col("p"))
         else:
             level = own.withColumn("rest", F.expr(f"substring(gram, 2, {k - 1})")).join(
-                lower.select("lang", F.col("gram").alias("rest"), F.col("p").alias("p_rest")), ["lang", "rest"]).select(
-                "lang", "gram", F.expr("own + backoff * p_rest").alias("p"))
-        lower = level.checkpoint()
-        rows = lower.select("lang", F.lit(0).alias("kind"), "gram", F.log(F.greatest("p", F.lit(1e-12))).alias("value")).union(
-            contexts.select("lang", F.lit(1), "context", F.log(F.greatest("backoff", F.lit(1e-12)))))
-        out = rows if out is None else out.union(rows)
-    return out
-
-
-def _slots(text: str, size: int, lang: str, kind: int) -> np.ndarray:
-    """The 24-bit hash of every n-gram of ``size`` characters in ``text``."""
-    seed = np.uint64(zlib.crc32(f"{lang}/{kind}/{size}".encode("utf-8", "replace")))
-    codes = qgram_codes(text, size) if size else np.zeros(len(text) + 1, np.uint64)
-    return (((codes ^ seed) * _SPREAD) >> np.uint64(40)).astype(np.uint32)
-
-
-@dataclass
-class HashedModel:
-    """A model's entries: sorted hashes, and the value of each."""
-
-    slots: np.ndarray
-    values: np.ndarray
-    order: int
-
-    def _look_up(self, slots: np.ndarray) -> np.ndarray:
-        """The value of each slot; NaN where the model has none."""
-        at = np.minimum(np.searchsorted(self.slots, slots), len(self.slots) - 1)
-        return np.where(self.slots[at] == slots, self.values[at], np.nan)
-
-    def _last_letter(self, lang: str, text: str, size: int, at: np.ndarray) -> np.ndarray:
-        """Log probability of the last character of each n-gram of ``size`` that starts ``at``, given the others."""
-        if not size:
-            return np.full(len(at), UNKNOWN)
-        found = np.full(len(at), np.nan) if size == self.order else self._look_up(_slots(text, size, lang, 0)[at])
-        open_ = np.flatnonzero(np.isnan(found))
-        if len(open_):  # back off where the longer n-gram is unknown
-            weight = np.nan_to_num(self._look_up(_slots(text, size - 1, lang, 1)[at[open_]])) if size > 1 else 0.0
-            found[open_] = weight + self._last_letter(lang, text, size - 1, at[open_] + 1)
-        return found
-
-    def log_perplexity(self, lang: str | None, text: str | None) -> float | None:
-        """Mean surprise per character of the text's n-grams; None for texts shorter than one."""
-        lang, text = lang or "", text or ""
-        if len(text) < self.order or not len(self.slots):
-            return None
-        found = self._look_up(_slots(text, self.order, lang, 0))
-        open_ = np.flatnonzero(np.isnan(found))
-        if len(open_):
-            found[open_] = sum(self._last_letter(lang, text, size, open_) for size in range(1, self.order + 1))
-        return float(-found.mean() / self.order)
-
-
-def whole_grams(entries: DataFrame, order: int = ORDER) -> DataFrame:
-    """``entries`` of ``kneser_ney``, those of the highest order with the log probability of the whole n-gram."""
-    def level(size):
-        return entries.where((F.col("kind") == 0) & (F.length("gram") == size))
-
-    whole = level(1)
-    for size in range(2, order + 1):
-        starts = whole.select("lang", F.col("gram").alias("start"), F.col("value").alias("before"))
-        whole = level(size).withColumn("start", F.expr(f"substring(gram, 1, {size - 1})")).join(
-            starts, ["lang", "start"], "left").select(
-            "lang", "kind", "gram", (F.col("value") + F.coalesce("before", F.lit(UNKNOWN * (size - 1)))).alias("value"))
-    return entries.where((F.col("kind") == 1) | (F.length("gram") < order)).union(whole)
-
-
-def fit_model(docs: DataFrame, order: int = ORDER) -> HashedModel:
-    """The model of all ``docs`` (lang, text)."""
+                model.select("lang", F.col("gram").alias("rest"), F.col("p").alias("p_rest"), "p_letter"), ["lang", "rest"]).select(
+                "lang", "gram", F.expr("own + backoff * p_rest").alias("p"), "p_letter")
+        model = level.checkpoint()
+    return model
+
+
+def _judge_block(block: pa.Table, entries: pa.Table, order: int) -> pa.Table:
+    """Counts and log perplexities of a block's texts; ``entries`` are the model's for its n-grams."""
+    known = qgram_codes("".join(entries["gram"].to_pylist()), order)[::order]
+    by_code = np.argsort(known)
+    known, surprise = known[by_code], -np.log(np.stack([entries["p"], entries["p_letter"]], axis=1)[by_code])
+    rows = []
+    for text in block["text"].to_pylist():
+        means = surprise[np.searchsorted(known, _grams([text], order)[2])].mean(axis=0).tolist() if text else [None, None]
+        rows.append((len(text), *text_rules(text), *means))
+    made = zip(*rows, strict=True)
+    types = [pa.int64()] * (1 + len(COUNTS)) + [pa.float64()] * len(PERPLEXITIES)
+    columns = [pa.array(column, kind) for column, kind in zip(made, types, strict=True)]
+    return pa.table([block["doc_id"], block["lang"], *columns], ["doc_id", "lang", "chars", *COUNTS, *PERPLEXITIES])
+
+
+def score_texts(docs: DataFrame, order: int = ORDER, block_chars: int = BLOCK_CHARS) -> DataFrame:
+    """doc_id, lang, chars, the counts of ``text_rules`` and both log perplexities, per row of ``docs``."""
     checkpoint_root(docs.sparkSession)
-    entries = whole_grams(kneser_ney(count_grams(docs, order).checkpoint(), order).checkpoint(), order)
-
-    def work(columns):
-        return [[int(_slots(gram, len(gram), lang, kind)[0]) for lang, kind, gram in zip(*columns[:3], strict=True)],
-                columns[3]]
-
-    table = map_texts(entries, ["lang", "kind", "gram", "value"], "slot bigint, value double", work, stored=False).groupBy("slot").agg(
-        F.avg("value").cast("float").alias("value")).orderBy("slot").toArrow()
-    return HashedModel(table["slot"].to_numpy().astype(np.uint32), table["value"].to_numpy(), order)
-
-
-def judge_quality(docs: DataFrame, order: int = ORDER, band: float = BAND) -> DataFrame:
+    blocks = text_blocks(docs, block_chars)
+    counts = count_grams(blocks, order).checkpoint()
+    model = kneser_ney(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint(), order)
+    entries = counts.join(model, ["lang", "gram"]).select(
+        "lang", "block", "gram", F.col("p").cast("float").alias("p"), F.col("p_letter").cast("float").alias("p_letter"))
+    schema = ", ".join(["doc_id bigint", "lang string", "chars bigint", *(f"{c} bigint" for c in COUNTS),
+                        *(f"{c} double" for c in PERPLEXITIES)])
+    return blocks.groupBy("lang", "block").cogroup(entries.groupBy("lang", "block")).applyInArrow(
+        lambda texts, known: _judge_block(texts, known, order), schema)
+
+
+def judge_quality(docs: DataFrame, order: int = ORDER, band: float = BAND, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """Counts and the verdict per row of ``docs`` (doc_id, lang, text).
 
     Columns: doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, kept,
-    log_perplexity. The first rules fail texts of under 20 words or with over 30% of their words in
-    repeated 8-word windows; the rest are kept unless their log perplexity is outside the band of
-    their language. A null text counts as empty, null languages are one language, repeated rows are
-    judged each, and an empty table gives no rows.
+    log_perplexity, letter_log_perplexity. The first rules fail texts of under 20 words or with over 30% of
+    their words in repeated 8-word windows; the rest are kept unless a log perplexity is outside the band of
+    their language. A null text counts as empty and has no perplexity, null languages are one
+    language, repeated rows are judged each, and an empty table gives no rows.
     """
-    checkpoint_root(docs.sparkSession)
-    model = docs.sparkSession.sparkContext.broadcast(fit_model(docs, order))
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-
-    def work(columns):
-        ids, langs, texts = columns
-        rules = [text_rules(t) for t in texts]
-        return [ids, [lang or "" for lang in langs], [len(t or "") for t in texts],
-                *([r[i] for r in rules] for i in range(len(counts))),
-                [model.value.log_perplexity(lang, text) for lang, text in zip(langs, texts, strict=True)]]
-
-    schema = "doc_id bigint, lang string, chars bigint, " + ", ".join(f"{c} bigint" for c in counts) + ", log_perplexity double"
-    judged = map_texts(docs, ["doc_id", "lang", "text"], schema, work).withColumn("base_failed", (
+    judged = score_texts(docs, order, block_chars).withColumn("base_failed", (
         F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).checkpoint()
     usual = judged.where("NOT base_failed")
-    medians = usual.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("median"))
+    medians = usual.groupBy("lang").agg(*(F.percentile_approx(c, 0.5, 10_000).alias(f"median_{c}") for c in PERPLEXITIES))
     # a mean over n characters varies with 1 / sqrt(n), and texts differ a little at any length
-    away = (F.col("log_perplexity") - F.col("median")) / F.sqrt(1 / F.greatest("chars", F.lit(1)) + LEAST_VARIANCE)
-    bands = usual.join(F.broadcast(medians), "lang").groupBy("lang").agg(
-        F.first("median").alias("median"), F.percentile_approx(away, [0.25, 0.75], 10_000).alias("q"))
-    width = F.greatest(F.lit(LEAST_SPREAD), F.col("q")[1] - F.col("q")[0]) * band
-    inside = F.coalesce(away.between(F.col("q")[0] - width, F.col("q")[1] + width), F.lit(True))
-    return judged.join(F.broadcast(bands), "lang", "left").select(
-        "doc_id", *counts, "base_failed", (~F.col("base_failed") & inside).alias("kept"), "log_perplexity")
+    spread = F.sqrt(1 / F.greatest("chars", F.lit(1)) + LEAST_VARIANCE)
+    away = {c: (F.col(c) - F.col(f"median_{c}")) / spread for c in PERPLEXITIES}
+    bands = usual.join(medians, "lang").groupBy("lang").agg(
+        *(F.first(f"median_{c}").alias(f"median_{c}") for c in PERPLEXITIES),
+        *(F.percentile_approx(away[c], [0.25, 0.75], 10_000).alias(f"q_{c}") for c in PERPLEXITIES))
+    kept = ~F.col("base_failed")
+    for c in PERPLEXITIES:
+        low, high = F.col(f"q_{c}")[0], F.col(f"q_{c}")[1]
+        width = F.greatest(F.lit(LEAST_SPREAD), high - low) * band
+        kept = kept & F.coalesce(away[c].between(low - width, high + width), F.lit(True))
+    return judged.join(F.broadcast(bands), "lang", "left").select("doc_id", *COUNTS, "base_failed", kept.alias("kept"), *PERPLEXITIES)
 
 
 def judge_quality_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -133,19 +134,55 @@ def test_unlikely_texts_are_rejected_and_clean_ones_stay(spark, sf_mid):
     assert kept[0] < 0.25 and kept[1] > 0.97
 
 
-def test_model_probabilities_sum_to_one(spark):
-    docs = spark.createDataFrame([("en", "abracadabra alakazam banana bandana cabana"), ("en", "a ban on a can")],
-                                 "lang string, text string")
-    rows = quality_rules.kneser_ney(quality_rules.count_grams(docs, 3), 3).where("kind = 0").collect()
-    for size in (2, 3):  # known continuations leave room for unknown ones
-        sums: dict[str, float] = {}
-        for r in rows:
-            if len(r["gram"]) == size:
-                sums[r["gram"][:-1]] = sums.get(r["gram"][:-1], 0) + np.exp(r["value"])
-        assert all(0.3 < s < 1.0001 for s in sums.values())
-    odd, usual = "zq#x%%@@!!zzqq", "banana bandana"
-    model = quality_rules.fit_model(docs, 3)
-    assert model.log_perplexity("en", odd) > model.log_perplexity("en", usual)
+def _plain_kneser_ney(texts, order):
+    """Modified Kneser-Ney by the book: a function of (characters before, character)."""
+    counts = {order: Counter()}
+    for text in texts:
+        padded = "\n" * (order - 1) + text
+        counts[order].update(padded[i:i + order] for i in range(len(text)))
+    for k in range(order - 1, 0, -1):
+        counts[k] = Counter(gram[1:] for gram in counts[k + 1])
+
+    def discount(k, n):
+        seen = [sum(c == i for c in counts[k].values()) for i in (1, 2, 3, 4)]
+        i = min(n, 3)
+        if not seen[i - 1] or not seen[0] + 2 * seen[1]:
+            return 0.5
+        return min(i, max(0.1, i - (i + 1) * seen[0] / (seen[0] + 2 * seen[1]) * seen[i] / seen[i - 1]))
+
+    def probability(before, letter):
+        k = len(before) + 1
+        after = {gram: n for gram, n in counts[k].items() if gram[:-1] == before}
+        lower = probability(before[1:], letter) if k > 1 else 1 / (len(counts[1]) + 1)
+        if not after:
+            return lower
+        n = after.get(before + letter, 0)
+        own = n - discount(k, n) if n else 0
+        return (own + sum(discount(k, c) for c in after.values()) * lower) / sum(after.values())
+
+    return probability
+
+
+def test_model_equals_plain_kneser_ney(spark):
+    texts = ["abracadabra alakazam banana bandana cabana", "a ban on a can", "", "é", "banana"]
+    plain = _plain_kneser_ney(texts, 3)
+    letters = set("".join(texts))
+    assert abs(sum(plain("an", c) for c in [*letters, "?"]) - 1) < 1e-9
+    docs = spark.createDataFrame([(i, "en", t) for i, t in enumerate(texts)] + [(9, "fr", "un autre texte")],
+                                 "doc_id bigint, lang string, text string")
+    blocks = quality_rules.text_blocks(docs, block_chars=20)
+    counts = quality_rules.count_grams(blocks, 3).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    model = quality_rules.kneser_ney(counts, 3).where("lang = 'en'").collect()
+    assert len(model) == len({("\n\n" + t)[i:i + 3] for t in texts for i in range(len(t))})
+    for row in model:
+        assert abs(row["p"] - plain(row["gram"][:-1], row["gram"][-1])) < 1e-9
+        assert abs(row["p_letter"] - plain("", row["gram"][-1])) < 1e-9
+    scored = {r["doc_id"]: r for r in quality_rules.score_texts(docs, 3, block_chars=20).collect()}
+    assert len(scored) == 6 and scored[2]["log_perplexity"] is None
+    for i in (0, 1, 3, 4):
+        padded = "\n\n" + texts[i]
+        want = -np.mean([np.log(plain(padded[j:j + 2], padded[j + 2])) for j in range(len(texts[i]))])
+        assert abs(scored[i]["log_perplexity"] - want) < 1e-5
 
 
 def test_repeated_windows_equal_brute_force():
