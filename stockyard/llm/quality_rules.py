@@ -17,15 +17,18 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import zstandard
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stockyard.llm.batches import map_texts
 from stockyard.llm.decontamination import qgram_codes
-from stockyard.session import checkpoint_root
+from stockyard.session import checkpoint_root, new_work_dir, shuffle_partitions
 from stockyard.sources.files import load_table
 
 ORDER = 5
-BLOCK_CHARS = 4_000_000  # characters of a block of texts, roughly; a longer text is a block by itself
+BLOCK_CHARS = 16_000_000  # characters of a block of texts, roughly; a longer text is a block by itself
+PART_CHARS = 2_000_000  # characters of a block whose n-grams are counted at once
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 REPEAT_WINDOW = 8
@@ -64,12 +67,36 @@ def text_rules(text: str | None) -> tuple[int, int, int, int, int]:
 
 
 def text_blocks(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """``docs`` (doc_id, lang, text) with ``block``; a language's texts are dealt evenly over its blocks."""
+    """(lang, block, doc_id, text) per row of ``docs``; a language's texts are dealt evenly over its blocks.
+
+    Texts are compressed, as they are shuffled twice.
+    """
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("lang"),
                         F.coalesce("text", F.lit("")).alias("text"))
     sizes = texts.groupBy("lang").agg(F.ceil(F.sum(F.length("text") + 1) / block_chars).alias("blocks"))
-    return texts.join(sizes, "lang").select(
-        "lang", F.expr("pmod(xxhash64(doc_id, text), blocks)").alias("block"), "doc_id", "text")
+    dealt = texts.join(sizes, "lang").withColumn("block", F.expr("pmod(xxhash64(doc_id, text), blocks)"))
+
+    def compress(columns):
+        *keys, whole = columns
+        packer = zstandard.ZstdCompressor()
+        return [*keys, [packer.compress(t.encode("utf-8", "replace")) for t in whole]]
+
+    packed = map_texts(dealt, ["lang", "block", "doc_id", "text"],
+                       "lang string, block bigint, doc_id bigint, text binary", compress, stored=False)
+    # a fixed number of partitions: by size, a few tasks would get all blocks
+    return packed.repartition(shuffle_partitions(docs.sparkSession), "lang", "block")
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to the shared checkpoint folder; as Parquet, n-grams take a fraction of a checkpoint's room."""
+    path = new_work_dir(rows.sparkSession, "ngrams")
+    rows.write.option("compression", "zstd").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _texts(block: pa.Table) -> list[str]:
+    unpacker = zstandard.ZstdDecompressor()
+    return [unpacker.decompress(t).decode("utf-8") for t in block["text"].to_pylist()]
 
 
 def _grams(texts: list[str], order: int) -> tuple[str, np.ndarray, np.ndarray]:
@@ -84,14 +111,32 @@ def _grams(texts: list[str], order: int) -> tuple[str, np.ndarray, np.ndarray]:
     return joined, begins, qgram_codes(joined, order)[begins]
 
 
-def _count_block(block: pa.Table, order: int) -> pa.Table:
-    joined, begins, codes = _grams(block["text"].to_pylist(), order)
+def _count_part(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray, list[str]]:
+    """Sorted hashes of the distinct n-grams of ``texts``, how often each occurs, and the n-grams."""
+    joined, begins, codes = _grams(texts, order)
     by_code = np.argsort(codes)
     codes = codes[by_code]
     first = np.flatnonzero(np.append(True, codes[1:] != codes[:-1])[:len(codes)])
-    grams = [joined[i:i + order] for i in begins[by_code[first]].tolist()]
+    return codes[first], np.diff(np.append(first, len(codes))), [joined[i:i + order] for i in begins[by_code[first]].tolist()]
+
+
+def _count_block(block: pa.Table, order: int) -> pa.Table:
+    grams, counts = {}, {}  # by hash
+    part, chars = [], 0
+    texts = _texts(block)
+    for i, text in enumerate(texts, 1):  # in parts, to bound the arrays
+        part.append(text)
+        chars += len(text)
+        if chars >= PART_CHARS or i == len(texts):
+            codes, n, found = _count_part(part, order)
+            for code, more, gram in zip(codes.tolist(), n.tolist(), found, strict=True):
+                if code in counts:
+                    counts[code] += more
+                else:
+                    counts[code], grams[code] = more, gram
+            part, chars = [], 0
     return pa.table({"lang": pa.repeat(block["lang"][0], len(grams)), "block": pa.repeat(block["block"][0], len(grams)),
-                     "gram": pa.array(grams, pa.string()), "n": np.diff(np.append(first, len(codes)))})
+                     "gram": pa.array(grams.values(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
 
 
 def count_grams(blocks: DataFrame, order: int = ORDER) -> DataFrame:
@@ -105,14 +150,13 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
 
     ``p`` is given the characters before it, ``p_letter`` under the lowest order, without them. ``counts``
     (lang, gram, n) has each n-gram of the highest order once. Lower orders count in how many different
-    n-grams theirs ends, as the method asks. Each order is checkpointed, or its plan would hold those
+    n-grams theirs ends, as the method asks. Each order is stored, or its plan would hold those
     of all others several times.
     """
-    checkpoint_root(counts.sparkSession)
     levels = {order: counts}
     for k in range(order - 1, 0, -1):
-        levels[k] = levels[k + 1].groupBy("lang", F.expr(f"substring(gram, 2, {k})").alias("gram")).agg(
-            F.count("*").alias("n")).checkpoint()
+        levels[k] = _stored(levels[k + 1].groupBy("lang", F.expr(f"substring(gram, 2, {k})").alias("gram")).agg(
+            F.count("*").alias("n")))
     model = None
     for k in range(1, order + 1):
         grams = levels[k].withColumn("context", F.expr(f"substring(gram, 1, {k - 1})"))
@@ -124,19 +168,17 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
             F.least(F.lit(float(i)), F.greatest(F.lit(0.1), F.coalesce(
                 i - (i + 1) * share * F.try_divide(F.col(f"n{i + 1}"), F.col(f"n{i}")), F.lit(0.5)))).alias(f"d{i}")
             for i in (1, 2, 3)))
-        contexts = grams.groupBy("lang", "context").agg(
-            F.sum("n").alias("total"), *(F.sum((F.col("n") == i).cast("int")).alias(f"c{i}") for i in (1, 2)),
-            F.sum((F.col("n") > 2).cast("int")).alias("c3")).join(rates, "lang").withColumn(
-            "backoff", F.expr("(d1 * c1 + d2 * c2 + d3 * c3) / total"))
-        own = grams.join(contexts, ["lang", "context"]).withColumn(
-            "own", F.expr("(n - CASE n WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END) / total"))
+        context = Window.partitionBy("lang", "context")  # as many rows as characters can follow
+        own = grams.join(rates, "lang").withColumn("off", F.expr("CASE n WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END")).select(
+            "lang", "gram", "kinds", ((F.col("n") - F.col("off")) / F.sum("n").over(context)).alias("own"),
+            (F.sum("off").over(context) / F.sum("n").over(context)).alias("backoff"))
         if model is None:
             level = own.select("lang", "gram", F.expr("own + backoff / (kinds + 1)").alias("p")).withColumn("p_letter", F.col("p"))
         else:
             level = own.withColumn("rest", F.expr(f"substring(gram, 2, {k - 1})")).join(
                 model.select("lang", F.col("gram").alias("rest"), F.col("p").alias("p_rest"), "p_letter"), ["lang", "rest"]).select(
                 "lang", "gram", F.expr("own + backoff * p_rest").alias("p"), "p_letter")
-        model = level.checkpoint()
+        model = _stored(level)
     return model
 
 
@@ -146,7 +188,7 @@ def _judge_block(block: pa.Table, entries: pa.Table, order: int) -> pa.Table:
     by_code = np.argsort(known)
     known, surprise = known[by_code], -np.log(np.stack([entries["p"], entries["p_letter"]], axis=1)[by_code])
     rows = []
-    for text in block["text"].to_pylist():
+    for text in _texts(block):
         means = surprise[np.searchsorted(known, _grams([text], order)[2])].mean(axis=0).tolist() if text else [None, None]
         rows.append((len(text), *text_rules(text), *means))
     made = zip(*rows, strict=True)
@@ -157,10 +199,9 @@ def _judge_block(block: pa.Table, entries: pa.Table, order: int) -> pa.Table:
 
 def score_texts(docs: DataFrame, order: int = ORDER, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """doc_id, lang, chars, the counts of ``text_rules`` and both log perplexities, per row of ``docs``."""
-    checkpoint_root(docs.sparkSession)
     blocks = text_blocks(docs, block_chars)
-    counts = count_grams(blocks, order).checkpoint()
-    model = kneser_ney(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint(), order)
+    counts = _stored(count_grams(blocks, order))
+    model = kneser_ney(_stored(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))), order)
     entries = counts.join(model, ["lang", "gram"]).select(
         "lang", "block", "gram", F.col("p").cast("float").alias("p"), F.col("p_letter").cast("float").alias("p_letter"))
     schema = ", ".join(["doc_id bigint", "lang string", "chars bigint", *(f"{c} bigint" for c in COUNTS),
@@ -178,6 +219,7 @@ def judge_quality(docs: DataFrame, order: int = ORDER, band: float = BAND, block
     their language. A null text counts as empty and has no perplexity, null languages are one
     language, repeated rows are judged each, and an empty table gives no rows.
     """
+    checkpoint_root(docs.sparkSession)
     judged = score_texts(docs, order, block_chars).withColumn("base_failed", (
         F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).checkpoint()
     usual = judged.where("NOT base_failed")
