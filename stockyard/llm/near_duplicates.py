@@ -3,15 +3,17 @@
 A fingerprint has 64 bits, voted on by the XXH64 hashes of a text's word shingles. Two documents
 are linked when their fingerprints differ in few bits; groups are what links connect.
 
-Finding the links: distinct fingerprints are partitioned by their Hamming distance to vantage
-points. The upper levels of the tree come from a bounded sample and cut the space into shards; a
-fingerprint goes to the shard it belongs to and, as a visitor, to every shard whose boundary lies
-within the link distance (the triangle inequality rules out all others). Each shard goes on
-splitting in the same way until its parts are small enough to compare directly. So every link is
-found, and a shard reports each group it sees as a star, never as all of its pairs.
-
-Vantage points separate evenly spread fingerprints poorly: about a third of them lie near each
-boundary, so the work of this step grows faster than the number of distinct fingerprints.
+Finding the links: the 64 bits are cut into one segment more than a link may differ in bits, so
+linked fingerprints agree fully on at least one segment. For each segment, a vantage-point tree over
+its bits deals the fingerprints into shards. Equal segments lie at equal distances from every vantage
+point, so they stay together and no fingerprint has to visit a neighbouring shard. A shard goes on
+splitting in the same way until its parts are small enough to compare directly; a part whose segments
+are all equal is split by whole fingerprints, of which those near a boundary go to both sides (the
+triangle inequality rules out all others). So every link is found, and a shard reports each group it
+sees as a star, never as all of its pairs.
+
+Each fingerprint is dealt once per segment and shards have a fixed size, so the work grows with the
+number of distinct fingerprints.
 """
 
 from __future__ import annotations
@@ -32,7 +34,8 @@ from stockyard.sources.files import load_table
 HASH_SEED = 42
 LEAF = 384  # fingerprints compared directly
 SAMPLE = 16_384  # fingerprints from which the shards' boundaries are chosen
-SHARD = 8_192  # distinct fingerprints that a shard should own
+SHARD = 8_192  # distinct fingerprints that a shard should hold
+PRIME = (1 << 61) - 1  # folds the high bits of a segment into the low ones
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -67,6 +70,12 @@ def _distance(points: np.ndarray, vantage) -> np.ndarray:
     return np.bitwise_count(points ^ vantage)
 
 
+def segments(max_bits: int) -> list[np.uint64]:
+    """Masks that cut 64 bits into ``max_bits`` + 1 segments of about equal length."""
+    cuts = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
+    return [np.uint64((1 << high) - (1 << low)) for low, high in zip(cuts, cuts[1:])]
+
+
 def _split(points: np.ndarray) -> tuple[np.uint64, int] | None:
     """A vantage point and radius that halve ``points`` best among a few; None if none does."""
     best = None
@@ -91,8 +100,8 @@ def shard_tree(sample: np.ndarray, shards: int):
     return grow(sample, shards)
 
 
-def route(tree, points: np.ndarray, max_bits: int):
-    """Yield (leaf number, share of the leaf, positions in ``points``) of owners and visitors."""
+def route(tree, points: np.ndarray):
+    """Yield (leaf number, share of the leaf, positions in ``points``); equal points share their leaf."""
     leaf = 0
 
     def walk(node, rows):
@@ -103,9 +112,9 @@ def route(tree, points: np.ndarray, max_bits: int):
                 yield leaf - 1, node, rows
             return
         vantage, radius, inner, outer = node
-        far = _distance(points[rows], vantage).astype(np.int64)
-        yield from walk(inner, rows[far <= radius + max_bits])
-        yield from walk(outer, rows[far > radius - max_bits])
+        inside = _distance(points[rows], vantage) <= radius
+        yield from walk(inner, rows[inside])
+        yield from walk(outer, rows[~inside])
 
     yield from walk(tree, np.arange(len(points)))
 
@@ -124,11 +133,21 @@ def _join(roots: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
             roots[:] = higher
 
 
-def near_groups(points: np.ndarray, max_bits: int) -> np.ndarray:
-    """Per point, the smallest position it is connected to by links of up to ``max_bits``."""
+def near_groups(points: np.ndarray, max_bits: int, segment: np.uint64 = np.uint64(0)) -> np.ndarray:
+    """Per point, the smallest position it is connected to by links of up to ``max_bits``.
+
+    Links between points that differ within ``segment``, a mask, may be left out.
+    """
     roots = np.arange(len(points))
 
     def search(rows):
+        agreed = points[rows] & segment
+        cut = _split(agreed) if segment and len(rows) > LEAF else None
+        if cut is not None:
+            inside = _distance(agreed, cut[0]) <= cut[1]
+            search(rows[inside])
+            search(rows[~inside])
+            return
         cut = _split(points[rows]) if len(rows) > LEAF else None
         if cut is not None:
             far = _distance(points[rows], cut[0]).astype(np.int64)
@@ -158,27 +177,27 @@ def fingerprint_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     sample = np.array([r[0] for r in distinct.select("fp").orderBy(F.xxhash64("fp"), "fp").limit(SAMPLE).collect()],
                       dtype=np.int64).view(np.uint64)
     shards = 1 << max(0, int(np.ceil(np.log2(max(1, total) / SHARD))))
-    tree = shard_tree(sample, min(shards, SAMPLE // 16))
+    masks = segments(max_bits)
+    trees = [shard_tree(sample & mask, min(shards, SAMPLE // 16)) for mask in masks]
 
     def deal(frames):
         for frame in frames:
             points = frame["fp"].to_numpy(np.int64).view(np.uint64)
-            for leaf, share, rows in route(tree, points, max_bits):
-                # a leaf that no vantage point splits is compared block against block instead
-                blocks = max(1, int(share * total / (4 * SHARD)))
-                own = (points[rows] * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % blocks
-                for other in range(blocks):
-                    low, high = np.minimum(own, other), np.maximum(own, other)
-                    yield pd.DataFrame({"leaf": leaf, "part": low * blocks + high, "fp": points[rows].view(np.int64)})
-
-    def link(frame):
+            for number, (mask, tree) in enumerate(zip(masks, trees)):
+                for leaf, share, rows in route(tree, points & mask):
+                    # a leaf that is still too large is dealt by its segments' values
+                    mixed = (points[rows] & mask) % np.uint64(PRIME) * np.uint64(0x9E3779B97F4A7C15)
+                    part = (mixed >> np.uint64(33)).astype(np.int64) % max(1, round(share * total / SHARD))
+                    yield pd.DataFrame({"segment": number, "leaf": leaf, "part": part, "fp": points[rows].view(np.int64)})
+
+    def link(key, frame):
         points = np.sort(frame["fp"].to_numpy(np.int64)).view(np.uint64)
-        roots = near_groups(points, max_bits)
+        roots = near_groups(points, max_bits, masks[key[0]])
         linked = roots != np.arange(len(points))
         return pd.DataFrame({"a": points[linked].view(np.int64), "b": points[roots[linked]].view(np.int64)})
 
-    dealt = distinct.select("fp").mapInPandas(deal, "leaf bigint, part bigint, fp bigint")
-    return dealt.groupBy("leaf", "part").applyInPandas(link, "a bigint, b bigint")
+    dealt = distinct.select("fp").mapInPandas(deal, "segment bigint, leaf bigint, part bigint, fp bigint")
+    return dealt.groupBy("segment", "leaf", "part").applyInPandas(link, "a bigint, b bigint")
 
 
 def _rooted(distinct: DataFrame, max_bits: int) -> DataFrame:

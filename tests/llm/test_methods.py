@@ -47,6 +47,17 @@ def test_shards_lose_no_link(spark, monkeypatch):
     assert {frozenset(p) for p in pairs} <= found
 
 
+def test_every_fingerprint_is_dealt_once_per_segment():
+    rnd = random.Random(3)
+    points = np.array([rnd.getrandbits(64) for _ in range(4000)], dtype=np.uint64)
+    masks = near_duplicates.segments(2)
+    assert [int(m).bit_count() for m in masks] == [21, 21, 22] and sum(map(int, masks)) == 2**64 - 1
+    for mask in masks:
+        tree = near_duplicates.shard_tree(points & mask, 64)
+        dealt = np.concatenate([rows for _, _, rows in near_duplicates.route(tree, points & mask)])
+        assert sorted(dealt.tolist()) == list(range(len(points)))
+
+
 def test_alignment_finds_edited_passages():
     item = "which of these rivers flows through four different capital cities today"
     index = decontamination.BenchmarkIndexes([(7, item)])
