@@ -1,78 +1,64 @@
 """Keeping shipments, transit times and the audit history current as changes arrive.
 
-Spark's state store holds, per shipment, whether it is present, its last date, and whether a transit row has its
-id. Each micro-batch looks up and updates only the shipments that it changes; the starting tables are read once,
-to fill the store. What a batch did goes to the shipping table as one partition: the changed shipments and
-transit rows, the history rows and a line of the batch report.
+What a batch did goes to the shipping table as one partition: the changed shipments and transit rows, the
+history rows and a line of the batch report. The next batches read from there, and from the starting tables in
+its first partition, how the shipments that they change stood before.
 
-Progress lives in the stream's checkpoint. After a failure Spark runs the unfinished batch again from the state
-before it, and its partition is written again with the same rows.
+Progress lives in the stream's checkpoint. After a failure Spark runs the unfinished batch again. It only reads
+the partitions before its own, which is written again with the same rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from stockyard.operators.changes import DELETE, UPDATE
 from stockyard.operators.ordering import dense_key
 from stockyard.plans.shipment_changes import BATCH_REPORT, read_part, write_batch
 from stockyard.schemas import SHIPMENT_CHANGES, SHIPMENT_HISTORY, SHIPMENTS, TRANSIT_TIMES
-from stockyard.session import checkpoint_root, session_setting
-
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-APPLIED = ("seq bigint, shipment_id bigint, op string, old_date date, new_date date, shipping_time int, "
-           "changed_at timestamp_ntz, found boolean, timed boolean")
-
-
-class ShipmentState(StatefulProcessor):
-    """Applies changes to one shipment after the other, and tells of each what it did.
-
-    The changes of one shipment in one micro-batch are sorted in memory.
-    """
-
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.state = handle.getValueState("shipment", "present boolean, shipment_date date, timed boolean")
-
-    def handleInitialState(self, key: tuple, initialState: Row, timerValues: object) -> None:
-        self.state.update((initialState.present, initialState.shipment_date, initialState.timed))
-
-    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        known = self.state.get()
-        present, date, timed = known or (False, None, False)
-        for change in sorted(rows, key=lambda r: r.seq):
-            new = change.shipment_date if change.op == UPDATE else None
-            yield Row(seq=change.seq, shipment_id=key[0], op=change.op, old_date=date, new_date=new,
-                      shipping_time=change.shipping_time, changed_at=change.changed_at, found=present,
-                      timed=timed and change.op == UPDATE)
-            if present:
-                present, date = change.op != DELETE, new
-        if known:
-            self.state.update((present, date, timed))
-
-    def close(self) -> None:
-        pass
-
-
-def _starting_state(shipments: DataFrame, transit_times: DataFrame) -> DataFrame:
-    """(shipment_id, present, shipment_date, timed) per id of a shipment or a transit row."""
-    ids = shipments.select("shipment_id", F.lit(True).alias("present"), "shipment_date", F.lit(False).alias("timed")).union(
-        transit_times.select("date_id", F.lit(False), F.lit(None).cast("date"), F.lit(True)))
-    return ids.groupBy("shipment_id").agg(F.max("present").alias("present"), F.max("shipment_date").alias("shipment_date"),
-                                          F.max("timed").alias("timed"))
-
-
-def _store_batch(applied: DataFrame, batch_id: int, path: str) -> None:
-    spark, batch = applied.sparkSession, batch_id + 1
-    applied = applied.checkpoint()
+from stockyard.session import checkpoint_root
+
+BATCH_IDS = 2_000_000  # ids of changed shipments sent to every executor, at most
+
+
+def _standing_before(spark: SparkSession, path: str, batch: int, ids: DataFrame) -> DataFrame:
+    """(shipment_id, present, date, timed) before ``batch``, of those ``ids`` that a shipment or a transit row has."""
+    ships = read_part(spark, path, "shipments").where(F.col("batch") < batch).select(
+        "shipment_id", F.struct("batch", (~F.coalesce("deleted", F.lit(False))).alias("present"),
+                                F.col("shipment_date").alias("date")).alias("ship"), F.lit(False).alias("timed"))
+    times = read_part(spark, path, "transit_times").where("batch = 0").select(
+        F.col("date_id").alias("shipment_id"), F.lit(None).cast(ships.schema["ship"].dataType).alias("ship"),
+        F.lit(True).alias("timed"))
+    # the starting tables are much larger than a batch, so only rows of changed shipments are shuffled
+    known = ships.union(times).join(F.broadcast(ids) if ids.count() <= BATCH_IDS else ids, "shipment_id", "left_semi")
+    return known.groupBy("shipment_id").agg(F.max("ship").alias("ship"), F.max("timed").alias("timed")).select(
+        "shipment_id", F.coalesce("ship.present", F.lit(False)).alias("present"), "ship.date", "timed")
+
+
+def _apply(changes: DataFrame, before: DataFrame) -> DataFrame:
+    """``changes`` with the date before and after each, and whether it found its shipment and a transit row."""
+    in_order = Window.partitionBy("shipment_id").orderBy("seq")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    known = changes.join(before, "shipment_id", "left").withColumn(
+        "new_date", F.when(F.col("op") == UPDATE, F.col("shipment_date")))
+    return known.select(
+        "seq", "shipment_id", "op", "new_date", "shipping_time", "changed_at",
+        F.when(F.row_number().over(in_order) == 1, F.col("date")).otherwise(F.lag("new_date").over(in_order)).alias("old_date"),
+        (F.coalesce("present", F.lit(False)) & (F.count_if(F.col("op") == DELETE).over(earlier) == 0)).alias("found"),
+        (F.coalesce("timed", F.lit(False)) & F.coalesce(F.col("op") == UPDATE, F.lit(False))).alias("timed"))
+
+
+def _store_batch(changes: DataFrame, batch_id: int, path: str) -> None:
+    spark, batch = changes.sparkSession, batch_id + 1
+    ids = changes.select("shipment_id").distinct().checkpoint()
+    applied = _apply(changes, _standing_before(spark, path, batch, ids)).checkpoint()
     low, high, size, changed, logged = applied.agg(
         F.min("seq"), F.max("seq"), F.count("*"), F.count_if(F.col("found") | F.col("timed")), F.count_if("found")).first()
     if not size:
         return
-    reports = read_part(spark, path, "report")
+    reports = read_part(spark, path, "report").where("batch > 0")
     before, last_id = reports.where(F.col("batch") < batch).agg(F.max("last_seq"), F.sum("history_rows")).first()
     later = reports.where(F.col("batch") >= batch).agg(F.max("last_seq")).first()[0]
     if before is not None and low <= before:
@@ -112,17 +98,13 @@ def start_change_stream(spark: SparkSession, changes_dir: str, table_path: str,
             raise ValueError("a new change stream needs the starting shipments and transit times")
         write_batch(table_path, 0, {"shipments": shipments, "transit_times": transit_times})
 
-    start = _starting_state(*(read_part(spark, table_path, part).where("batch = 0") for part in ("shipments", "transit_times")))
     reader = spark.readStream.schema(SHIPMENT_CHANGES).format(file_format)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    applied = reader.load(changes_dir).groupBy("shipment_id").transformWithState(
-        ShipmentState(), APPLIED, "Append", "None", start.groupBy("shipment_id"))
-    writer = applied.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).foreachBatch(
+    writer = reader.load(changes_dir).writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(
         lambda batch, batch_id: _store_batch(batch, batch_id, table_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    with session_setting(spark, "spark.sql.streaming.stateStore.providerClass", STATE_STORE):
-        return writer.start()
+    return writer.start()
 
 
 def current_tables(spark: SparkSession, table_path: str) -> tuple[DataFrame, DataFrame, DataFrame]:

@@ -53,6 +53,7 @@ def test_stream_with_restart_equals_batch(spark, scratch_dir):
     q = start_change_stream(spark, f"{src}/*/*.parquet", state, ckpt, files_per_batch=1)
     q.awaitTermination()
     assert sorted(map(tuple, batch_report(spark, state).collect())) == report
+    assert not os.path.exists(f"{ckpt}/state")  # the starting tables are not copied into a state store
     ships, times, history = current_tables(spark, state)
     assert sorted(map(tuple, history.collect())) == sorted(map(tuple, shipment_history(shipments, changes).collect()))
     assert sorted(map(tuple, ships.collect())) == sorted(map(tuple, shipments_after_changes(shipments, changes).collect()))
