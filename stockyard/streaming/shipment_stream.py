@@ -18,7 +18,7 @@ from stockyard.operators.changes import DELETE, UPDATE
 from stockyard.operators.ordering import dense_key
 from stockyard.plans.shipment_changes import BATCH_REPORT, read_part, write_batch
 from stockyard.schemas import SHIPMENT_CHANGES, SHIPMENT_HISTORY, SHIPMENTS, TRANSIT_TIMES
-from stockyard.session import checkpoint_root
+from stockyard.session import checkpoint_root, session_setting
 
 BATCH_IDS = 2_000_000  # ids of changed shipments sent to every executor, at most
 
@@ -51,6 +51,12 @@ def _apply(changes: DataFrame, before: DataFrame) -> DataFrame:
 
 
 def _store_batch(changes: DataFrame, batch_id: int, path: str) -> None:
+    # Streams turn adaptive execution off for the sake of stored state. This one has none.
+    with session_setting(changes.sparkSession, "spark.sql.adaptive.enabled", "true"):
+        _write_changes(changes, batch_id, path)
+
+
+def _write_changes(changes: DataFrame, batch_id: int, path: str) -> None:
     spark, batch = changes.sparkSession, batch_id + 1
     ids = changes.select("shipment_id").distinct().checkpoint()
     applied = _apply(changes, _standing_before(spark, path, batch, ids)).checkpoint()
