@@ -57,12 +57,12 @@ def shipments_after_changes(shipments: DataFrame, changes: DataFrame,
     ``found`` may pass ``changes_finding_shipments(shipments, changes)`` already computed.
     """
     found = found if found is not None else changes_finding_shipments(shipments, changes)
-    last_update = found.where(F.col("op") == UPDATE).groupBy("shipment_id").agg(
-        F.max_by(F.struct(F.col("shipment_date").alias("d")), F.col("seq")).alias("u"))
-    deleted = found.where(F.col("op") == DELETE).select("shipment_id").distinct()
-    kept = shipments.join(deleted, "shipment_id", "left_anti")
-    joined = kept.join(last_update, "shipment_id", "left")
-    return joined.select(
+    is_update = F.col("op") == UPDATE
+    last = found.where(F.col("op").isin(UPDATE, DELETE)).groupBy("shipment_id").agg(
+        F.max_by(F.when(is_update, F.struct(F.col("shipment_date").alias("d"))), F.when(is_update, F.col("seq"))).alias("u"),
+        F.max(~is_update).alias("__deleted"))
+    joined = shipments.join(last, "shipment_id", "left")
+    return joined.where(~F.coalesce("__deleted", F.lit(False))).select(
         *[F.when(F.col("u").isNotNull(), F.col("u.d")).otherwise(F.col(c)).alias(c)
           if c == "shipment_date" else F.col(c) for c in shipments.columns])
 

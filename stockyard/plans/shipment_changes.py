@@ -22,7 +22,7 @@ from stockyard.operators.changes import (
     transit_times_after_changes,
 )
 from stockyard.schemas import SHIPMENT_HISTORY, SHIPMENTS, TRANSIT_TIMES
-from stockyard.session import checkpoint_root, new_database, new_work_dir
+from stockyard.session import checkpoint_root, new_database, new_work_dir, session_setting
 from stockyard.sources.catalog import create_empty_table, max_key, qualified, write_table
 from stockyard.sources.files import load_table
 
@@ -88,7 +88,9 @@ def write_batch(path: str, batch: int, parts: dict[str, DataFrame]) -> None:
                   (df.withColumn("part", F.lit(name)) for name, df in parts.items()))
     columns = {c: F.col(c) if c in rows.columns else F.lit(None) for c in SHIPPING.names}
     typed = rows.select(*(columns[f.name].cast(f.dataType).alias(f.name) for f in SHIPPING), F.lit(batch).alias("batch"))
-    typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
+    # with an open file per partition, of which there is one, tasks need not sort their rows by partition first
+    with session_setting(rows.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", "1"):
+        typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
 
 
 def read_part(spark: SparkSession, path: str, part: str) -> DataFrame:
