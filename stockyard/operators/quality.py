@@ -15,6 +15,7 @@ from stockyard.functions.missing import missing_flags
 from stockyard.session import checkpoint_root
 
 BROADCAST_KEYS = 200_000  # single key values sent to every executor, at most
+REPEATED_HASHES = 4_000_000  # hashes of repeated rows sent to every executor, at most; about 160 MB
 
 
 class DataQualityError(ValueError):
@@ -74,14 +75,14 @@ def store_complete(df: DataFrame, columns: list[str] | None = None, tokens: list
 def possible_repeats(df: DataFrame, columns: list[str]) -> DataFrame:
     """The rows that may equal another row over ``columns``, found by shuffling only row hashes.
 
-    Rows that share a hash by chance are among them; if more than ``BROADCAST_KEYS`` hashes repeat, all rows are.
+    Rows that share a hash by chance are among them; if more than ``REPEATED_HASHES`` hashes repeat, all rows are.
     ``df`` is read twice, so it should be stored.
     """
     checkpoint_root(df.sparkSession)
     row_hash = F.xxhash64(*columns)  # nulls, NaNs and both zeros hash as they compare
     hashes = df.select(row_hash.alias("__hash")).groupBy("__hash").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    repeated = hashes.select("__hash").limit(BROADCAST_KEYS + 1).checkpoint()
-    if repeated.count() > BROADCAST_KEYS:
+    repeated = hashes.select("__hash").limit(REPEATED_HASHES + 1).checkpoint()
+    if repeated.count() > REPEATED_HASHES:
         return df
     return df.withColumn("__hash", row_hash).join(F.broadcast(repeated), "__hash", "left_semi").drop("__hash")
 

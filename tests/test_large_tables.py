@@ -12,6 +12,11 @@ from stockyard.schemas import SHIPMENT_CHANGES, SHIPMENTS
 from stockyard.sources.files import write_csv
 
 
+def test_many_repeated_rows_do_not_shuffle_the_others(spark):
+    rows = spark.range(500_000).select((F.col("id") % 250_000).alias("n")).union(spark.range(10**6, 10**6 + 1000))
+    assert quality.possible_repeats(rows, ["n"]).count() == 500_000
+
+
 def test_changed_shipments_take_one_join(spark):
     shipments, changes = spark.createDataFrame([], SHIPMENTS), spark.createDataFrame([], SHIPMENT_CHANGES)
     after = shipments_after_changes(shipments, changes, found=changes)
