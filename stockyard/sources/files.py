@@ -110,10 +110,14 @@ def read_csv_inferred(spark: SparkSession, path: str, missing_tokens: list[str]
         report, "position int, column_name string, inferred_type string, missing bigint")
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write CSV with a header: text kept exactly (no trimming), quotes doubled, null as empty."""
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", rows_per_file: int = 500_000) -> None:
+    """Write CSV with a header: text kept exactly (no trimming), quotes doubled, null as empty.
+
+    Files with quoted line breaks cannot be split by readers, so no file gets more than ``rows_per_file`` rows.
+    """
     (
         df.write.mode(mode)
+        .option("maxRecordsPerFile", rows_per_file)
         .option("header", True)
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)

@@ -12,6 +12,12 @@ from stockyard.schemas import SHIPMENT_CHANGES, SHIPMENTS
 from stockyard.sources.files import write_csv
 
 
+def test_csv_export_is_cut_into_files(spark, scratch_dir):
+    write_csv(spark.range(0, 25, 1, 1), f"{scratch_dir}/csv", rows_per_file=10)
+    assert len(list(Path(f"{scratch_dir}/csv").glob("*.csv"))) == 3
+    assert spark.read.csv(f"{scratch_dir}/csv", header=True).count() == 25
+
+
 def test_many_repeated_rows_do_not_shuffle_the_others(spark):
     rows = spark.range(500_000).select((F.col("id") % 250_000).alias("n")).union(spark.range(10**6, 10**6 + 1000))
     assert quality.possible_repeats(rows, ["n"]).count() == 500_000
