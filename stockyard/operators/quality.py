@@ -12,10 +12,11 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stockyard.functions.missing import missing_flags
-from stockyard.session import checkpoint_root
+from stockyard.session import checkpoint_root, session_setting
 
 BROADCAST_KEYS = 200_000  # single key values sent to every executor, at most
 REPEATED_HASHES = 4_000_000  # hashes of repeated rows sent to every executor, at most; about 160 MB
+SCAN_BYTES = "16m"  # of the files under rows to be deduplicated, per task: each task holds its distinct rows
 
 
 class DataQualityError(ValueError):
@@ -58,12 +59,15 @@ def store_complete(df: DataFrame, columns: list[str] | None = None, tokens: list
     """Checkpoint ``df`` and raise if any cell of ``columns`` is missing; also return what was observed.
 
     The missing values, the number of ``rows`` and any further aggregate ``metrics`` are gathered while the rows
-    are stored, so none of them needs a scan of its own.
+    are stored, so none of them needs a scan of its own. Files are read in small pieces, because ``df`` often
+    removes repeated rows, and each task then holds the distinct rows of its piece in memory.
     """
     checkpoint_root(df.sparkSession)
     flags, seen = missing_flags(df, columns, tokens), Observation()
-    stored = df.observe(seen, F.count(F.lit(1)).alias("rows"), *(m.alias(name) for name, m in metrics.items()),
-                        *(F.count_if(flag).alias(f"missing {name}") for name, flag in flags.items())).checkpoint()
+    observed = df.observe(seen, F.count(F.lit(1)).alias("rows"), *(m.alias(name) for name, m in metrics.items()),
+                          *(F.count_if(flag).alias(f"missing {name}") for name, flag in flags.items()))
+    with session_setting(df.sparkSession, "spark.sql.files.maxPartitionBytes", SCAN_BYTES):
+        stored = observed.checkpoint()
     found = seen.get
     if missing := {name: n for name in flags if (n := found[f"missing {name}"])}:
         raise DataQualityError(f"missing values found: {missing}")

@@ -39,6 +39,7 @@ from stockyard.functions.text import float_to_string
 from stockyard.operators.cleaning import drop_duplicates, drop_missing, with_row_position
 from stockyard.operators.ordering import dense_key
 from stockyard.operators.quality import (
+    SCAN_BYTES,
     require_no_duplicates,
     require_no_missing,
     require_primary_key,
@@ -46,7 +47,7 @@ from stockyard.operators.quality import (
     table_shape,
 )
 from stockyard.schemas import RETAIL_FIELDS
-from stockyard.session import checkpoint_root, new_database
+from stockyard.session import checkpoint_root, new_database, session_setting
 from stockyard.sources.catalog import TableExistsError, max_key, qualified, table_exists, write_table
 from stockyard.sources.files import load_table
 from stockyard.sources.json_feeds import read_json_documents_with_rejects
@@ -263,7 +264,10 @@ def retail_etl_rerun_from_tables(spark: SparkSession, tables_dir: str) -> DataFr
 
 def retail_clean_shape_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and columns of the cleaned table, as the job reports when it ends."""
-    return table_shape(clean_retail_lines(_raw(spark, tables_dir)))
+    checkpoint_root(spark)
+    shape = table_shape(clean_retail_lines(_raw(spark, tables_dir)))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", SCAN_BYTES):
+        return shape.checkpoint()
 
 
 def retail_stockcode_conflicts(clean: DataFrame) -> DataFrame:

@@ -18,6 +18,14 @@ def test_csv_export_is_cut_into_files(spark, scratch_dir):
     assert spark.read.csv(f"{scratch_dir}/csv", header=True).count() == 25
 
 
+def test_rows_are_stored_from_small_pieces_of_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(quality, "SCAN_BYTES", "64k")
+    spark.range(0, 200_000, 1, 1).write.parquet(f"{scratch_dir}/rows")
+    stored, seen = quality.store_complete(spark.read.parquet(f"{scratch_dir}/rows"))
+    assert seen["rows"] == stored.count() == 200_000
+    assert stored.rdd.getNumPartitions() > 4
+
+
 def test_many_repeated_rows_do_not_shuffle_the_others(spark):
     rows = spark.range(500_000).select((F.col("id") % 250_000).alias("n")).union(spark.range(10**6, 10**6 + 1000))
     assert quality.possible_repeats(rows, ["n"]).count() == 500_000
