@@ -3,20 +3,23 @@
 A global ``row_number()`` or an unpartitioned window runs in one task. Instead, rows are
 range-partitioned on the order columns (a tie-breaking column splits large groups of equal rows
 over several ranges), sorted within each range, and given their position inside the range. The
-result is checkpointed to reliable storage, because range bounds are sampled and a recomputation
+result is stored on shared storage, because range bounds are sampled and a recomputation
 could draw different ones. Per-range row counts, one small row per range, then give each range
-its offset. The number of ranges bounds everything that reaches the driver.
+its offset. The number of ranges grows with the rows, so that the memory of a task does not.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stockyard.session import checkpoint_root, shuffle_partitions
+from stockyard.session import store
 
 RANGE_ID = "__range_id"
 RANGE_POS = "__range_pos"
+ROWS_PER_RANGE = 250_000  # on average; each range is sorted in one task
 _TIE = "__tie"
 _LOCAL_BITS = (1 << 33) - 1
 
@@ -29,22 +32,20 @@ def ordered_ranges(df: DataFrame, order: list[str | Column], num_ranges: int | N
                    split_ties: bool = True, stable_input: bool = False) -> DataFrame:
     """Range-partition and sort ``df`` by ``order``; add the range id and position in range.
 
-    Returns a checkpointed frame with two extra columns, ``RANGE_ID`` and ``RANGE_POS``, so that
+    Returns a stored frame with two extra columns, ``RANGE_ID`` and ``RANGE_POS``, so that
     ``(RANGE_ID, RANGE_POS)`` ascending is the global order of ``order``. With ``split_ties`` a
     row-unique column joins the sort key, so any number of equal rows can spread over ranges.
 
     That column numbers rows in their input order, which is only reproducible when the input
     is read from files or a checkpoint: rows coming out of a shuffle can arrive in another order
     when a lost task is recomputed. Unless the caller declares ``stable_input``, the input is
-    therefore checkpointed before the column is added.
+    therefore stored first. That also spares computing it again to count it and to sample its ranges.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = num_ranges or shuffle_partitions(spark)
+    if not stable_input:
+        df = store(df)
+    n = num_ranges or max(1, ceil(df.count() / ROWS_PER_RANGE))
     keys = _sort_exprs(order)
     if split_ties:
-        if not stable_input:
-            df = df.checkpoint(eager=True)
         df = df.withColumn(_TIE, F.monotonically_increasing_id())
         keys = keys + [F.col(_TIE)]
     ranged = (
@@ -55,7 +56,7 @@ def ordered_ranges(df: DataFrame, order: list[str | Column], num_ranges: int | N
     )
     if split_ties:
         ranged = ranged.drop(_TIE)
-    return ranged.checkpoint(eager=True)
+    return store(ranged)
 
 
 def range_offsets(ranged: DataFrame, weight: Column | None = None) -> list[tuple[int, int, int]]:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from stockyard.functions.datetimes import parse_timestamp
 from stockyard.functions.missing import exact_line_value, line_value
+from stockyard.operators.companions import top_companions
 from stockyard.sources.files import load_table
 
 INVOICE_DATE_PATTERN = "M/d/yyyy H:mm"
-CODES_PER_BLOCK = 1000  # codes of one invoice that are paired in one go
 
 
 def _invoice_time(pattern: str = INVOICE_DATE_PATTERN) -> F.Column:
@@ -268,27 +268,10 @@ def invoice_size_distribution_from_tables(spark: SparkSession, tables_dir: str)
 def bought_together(raw: DataFrame, top: int = 5) -> DataFrame:
     """Per StockCode, the ``top`` other codes that share the most invoices with it, ranked from 1.
 
-    Cancellations are left out and repeated lines count once. Each pair of codes is counted in one
-    direction only and turned round afterwards. The codes of a large invoice are dealt into blocks, and
-    each two blocks are paired by themselves, so that no task has all its pairs.
+    Cancellations are left out and repeated lines count once.
     """
-    items = raw.where(~F.col("InvoiceNo").startswith("C")).select("InvoiceNo", "StockCode").distinct()
-    large = items.groupBy("InvoiceNo").agg(F.ceil(F.count(F.lit(1)) / CODES_PER_BLOCK).alias("blocks")).where("blocks > 1")
-    dealt = items.join(large, "InvoiceNo", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))).withColumn(
-        "block", F.pmod(F.xxhash64("StockCode"), "blocks"))
-    first = dealt.select("InvoiceNo", F.col("StockCode").alias("a"), F.col("block").alias("i"),
-                         F.explode(F.expr("sequence(block, blocks - 1)")).alias("j"))
-    second = dealt.select("InvoiceNo", F.col("StockCode").alias("b"), F.col("block").alias("j"),
-                          F.explode(F.expr("sequence(0L, block)")).alias("i"))
-    pairs = first.join(second, ["InvoiceNo", "i", "j"]).where("i < j OR a < b").groupBy(
-        F.least("a", "b").alias("StockCode"), F.greatest("a", "b").alias("companion")).agg(
-        F.count(F.lit(1)).alias("invoices"))
-    both = pairs.select("invoices", F.explode(F.array(
-        F.struct("StockCode", "companion"),
-        F.struct(F.col("companion").alias("StockCode"), F.col("StockCode").alias("companion")))).alias("pair"))
-    rank = F.row_number().over(Window.partitionBy("StockCode").orderBy(F.desc("invoices"), "companion"))
-    return both.select("pair.*", "invoices").withColumn("rank", rank).where(F.col("rank") <= top).select(
-        "StockCode", "rank", "companion", "invoices")
+    return top_companions(raw.where(~F.col("InvoiceNo").startswith("C")), "InvoiceNo", "StockCode", top).withColumnRenamed(
+        "sets", "invoices")
 
 
 def bought_together_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

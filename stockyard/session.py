@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,6 +37,17 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/stockyard-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def store(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written as Parquet to the shared folder; returns the written rows.
+
+    Like a reliable checkpoint it cuts the plan, and no lost task can change the rows. It takes less space than one, and
+    later steps read only the columns they need, several times as fast.
+    """
+    path = new_work_dir(df.sparkSession, "rows")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_database(spark: SparkSession, prefix: str) -> str:
     """Create and return a catalog database with a fresh name, for a job's own output tables."""
     name = f"{prefix}_{uuid.uuid4().hex[:10]}"

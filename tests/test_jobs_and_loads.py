@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from stockyard.functions.missing import exact_line_value
+from stockyard.operators import companions
 from stockyard.operators.quality import DataQualityError
 from stockyard.plans import order_values, retail_job, retail_references, retail_reports, retail_steps
 from stockyard.plans import supply_chain_constraints
@@ -52,7 +53,7 @@ def test_codes_bought_together(spark):
 def test_codes_of_a_large_invoice_are_paired_in_blocks(spark, monkeypatch):
     lines = _lines(spark, *((inv, f"{i:02}", "x", "1/1/2020 8:00", 1.0, "France") for inv in "12" for i in range(30 + int(inv))))
     whole = sorted(map(tuple, retail_reports.bought_together(lines, top=50).collect()))
-    monkeypatch.setattr(retail_reports, "CODES_PER_BLOCK", 4)
+    monkeypatch.setattr(companions, "ITEMS_PER_BLOCK", 4)
     assert sorted(map(tuple, retail_reports.bought_together(lines, top=50).collect())) == whole
     assert len(whole) == 32 * 31 and whole[0] == ("00", 1, "01", 2)
 
