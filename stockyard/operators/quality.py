@@ -8,15 +8,19 @@ reduced to one row per task before it is exchanged.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stockyard.functions.missing import missing_flags
-from stockyard.session import checkpoint_root, session_setting
+from stockyard.session import checkpoint_root, session_setting, shuffle_partitions
 
 BROADCAST_KEYS = 200_000  # single key values sent to every executor, at most
 REPEATED_HASHES = 4_000_000  # hashes of repeated rows sent to every executor, at most; about 160 MB
 SCAN_BYTES = "16m"  # of the files under rows to be deduplicated, per task: each task holds its distinct rows
+DISTINCT_PARTITIONS = 1000  # of a shuffle that removes repeated rows, at least; small ones are merged again
 
 
 class DataQualityError(ValueError):
@@ -54,19 +58,31 @@ def require_no_missing(df: DataFrame, columns: list[str] | None = None,
     return df
 
 
+@contextmanager
+def small_pieces(spark: SparkSession) -> Iterator[None]:
+    """Run jobs that remove repeated rows in pieces small enough for the memory of a task.
+
+    Each task holds the distinct rows of its piece, so files are read, and rows shuffled, in many small pieces
+    however large the table is. Adaptive execution merges shuffled pieces that turn out too small.
+    """
+    with (session_setting(spark, "spark.sql.files.maxPartitionBytes", SCAN_BYTES),
+          session_setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                          str(max(DISTINCT_PARTITIONS, shuffle_partitions(spark))))):
+        yield
+
+
 def store_complete(df: DataFrame, columns: list[str] | None = None, tokens: list[str] | None = None,
                    **metrics: Column) -> tuple[DataFrame, dict]:
     """Checkpoint ``df`` and raise if any cell of ``columns`` is missing; also return what was observed.
 
     The missing values, the number of ``rows`` and any further aggregate ``metrics`` are gathered while the rows
-    are stored, so none of them needs a scan of its own. Files are read in small pieces, because ``df`` often
-    removes repeated rows, and each task then holds the distinct rows of its piece in memory.
+    are stored, so none of them needs a scan of its own. ``df`` often removes repeated rows, so it runs in small pieces.
     """
     checkpoint_root(df.sparkSession)
     flags, seen = missing_flags(df, columns, tokens), Observation()
     observed = df.observe(seen, F.count(F.lit(1)).alias("rows"), *(m.alias(name) for name, m in metrics.items()),
                           *(F.count_if(flag).alias(f"missing {name}") for name, flag in flags.items()))
-    with session_setting(df.sparkSession, "spark.sql.files.maxPartitionBytes", SCAN_BYTES):
+    with small_pieces(df.sparkSession):
         stored = observed.checkpoint()
     found = seen.get
     if missing := {name: n for name in flags if (n := found[f"missing {name}"])}:
