@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from stockyard.operators import quality
+from stockyard.operators import ordering, quality
 from stockyard.operators.changes import shipments_after_changes
+from stockyard.plans.retail_job import store_converted
 from stockyard.schemas import SHIPMENT_CHANGES, SHIPMENTS
+from stockyard.session import session_setting, shuffle_partitions
 from stockyard.sources.files import write_csv
 
 
@@ -35,3 +39,31 @@ def test_changed_shipments_take_one_join(spark):
     shipments, changes = spark.createDataFrame([], SHIPMENTS), spark.createDataFrame([], SHIPMENT_CHANGES)
     after = shipments_after_changes(shipments, changes, found=changes)
     assert after._jdf.queryExecution().analyzed().toString().count("Join ") == 1
+
+
+def test_small_pieces_do_not_depend_on_the_shuffle_partitions(spark):
+    rows = spark.range(20_000).selectExpr("concat('row ', id) AS text").distinct()
+    with (session_setting(spark, "spark.sql.adaptive.coalescePartitions.parallelismFirst", "false"),
+          session_setting(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize", "4k"),
+          session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")):
+        stored, _ = quality.store_complete(rows)
+    assert stored.rdd.getNumPartitions() > 2 * shuffle_partitions(spark)
+    assert stored.distinct().count() == 20_000
+
+
+def test_sorted_ranges_grow_in_number_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 50)
+    ranged = ordering.ordered_ranges(spark.range(1000).selectExpr("id % 700 AS v"), ["v"])
+    assert ranged.select(ordering.RANGE_ID).distinct().count() > 2 * shuffle_partitions(spark)
+
+
+def test_lines_are_converted_once_and_compared_as_written(spark):
+    line = ("1", "A", "x", 2, "1/1/2020 8:00", 1.5, 17850.0, "France")
+    types = "InvoiceNo string, StockCode string, Description string, Quantity long, InvoiceDate string, UnitPrice double, CustomerID double, Country string"
+    lines = spark.createDataFrame([line, (*line[:4], "01/1/2020 8:00", *line[5:])], types)
+    stored, seen = store_converted(lines)
+    assert seen["rows"] == 2
+    assert {(r.InvoiceDate, r.CustomerID) for r in stored.collect()} == {(datetime(2020, 1, 1, 8), "17850.0")}
+    assert "totimestamp" not in stored._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
+    with pytest.raises(quality.DataQualityError, match="repeated rows"):
+        store_converted(lines.union(lines))
