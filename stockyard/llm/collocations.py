@@ -15,11 +15,13 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -34,6 +36,7 @@ LEAST = 100  # occurrences of a phrase in its language
 TOP = 2000  # phrases returned per language
 TRIGGER = 64  # one of so many distinct words is a trigger
 SHORT = np.uint64(24)  # bits that hashes are cut by before they are shuffled; 40 stay
+SHARD = np.uint64(30)  # of these 40 bits, the lower ones; the others number the shards in which hashes are counted
 MAX_BITMAP = 1 << 26  # bits
 BLOCK = 12_000_000  # bytes of chunks that a task counts at a time
 UNKNOWN = "und"
@@ -120,6 +123,31 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[Words]:
         yield Words.of(pa.concat_batches(held))
 
 
+def pack_hashes(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list[bytes]]:
+    """Sorted distinct hashes of 40 bits and their counts below 2**32, as the shards they fall into and one value for each.
+
+    A value holds the steps from hash to hash and the counts, compressed; that is a third of what rows of them take.
+    """
+    packer = zstandard.ZstdCompressor(level=1)
+    shards, starts = np.unique(keys >> SHARD, return_index=True)
+    packed = []
+    for start, end in pairwise([*starts.tolist(), len(keys)]):
+        steps = np.diff(keys[start:end] & np.uint64((1 << int(SHARD)) - 1), prepend=np.uint64(0))
+        both = np.stack([steps, counts[start:end].astype(np.uint64)]).astype("<u4")
+        # all lowest bytes first, then all of the next: the high ones are mostly zero
+        packed.append(packer.compress(both.view(np.uint8).reshape(2, -1, 4).transpose(0, 2, 1).tobytes()))
+    return shards.astype(np.int32), packed
+
+
+def unpack_hashes(shard: int, packed: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes and counts that ``pack_hashes`` put into the values of one shard, one value after the other."""
+    unpacker = zstandard.ZstdDecompressor()
+    both = [np.ascontiguousarray(np.frombuffer(unpacker.decompress(p), np.uint8).reshape(2, 4, -1).transpose(0, 2, 1)).view("<u4")[..., 0]
+            for p in packed]
+    keys = np.concatenate([np.cumsum(steps, dtype=np.uint64) for steps, _ in both])
+    return keys | np.uint64(shard) << SHARD, np.concatenate([counts for _, counts in both])
+
+
 class FrequentHashes:
     """The hashes that occur ``least`` times or more, as a bitmap; now and then it holds another one, too."""
 
@@ -128,11 +156,18 @@ class FrequentHashes:
             for words in _blocks(batches):
                 keys, where = hashes(words)
                 keys, place = np.unique(keys[where] >> SHORT, return_inverse=True)
-                counts = np.bincount(place, words.weight[where], len(keys)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["hash", "n"])
-
-        frequent = chunks.mapInArrow(tally, "hash bigint, n bigint").groupBy("hash").agg(
-            F.sum("n").alias("n")).where(F.col("n") >= least).select("hash").checkpoint()
+                # whatever is beyond ``least`` decides nothing
+                counts = np.minimum(np.bincount(place, words.weight[where], len(keys)), least)
+                shards, packed = pack_hashes(keys, counts)
+                yield pa.RecordBatch.from_arrays([pa.array(shards), pa.array(packed, pa.binary())], names=["shard", "packed"])
+
+        def merge(rows: pa.Table) -> pa.Table:
+            keys, counts = unpack_hashes(rows["shard"][0].as_py(), rows["packed"].to_pylist())
+            keys, place = np.unique(keys, return_inverse=True)
+            return pa.table({"hash": keys[np.bincount(place, counts, len(keys)) >= least].view(np.int64)})
+
+        frequent = chunks.mapInArrow(tally, "shard int, packed binary").groupBy("shard").applyInArrow(
+            merge, "hash bigint").checkpoint()
         self.bits = 1 << 10
         while self.bits < min(16 * frequent.count(), MAX_BITMAP):
             self.bits *= 2

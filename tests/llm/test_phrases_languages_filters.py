@@ -67,6 +67,18 @@ def test_phrases_equal_brute_force(spark, monkeypatch, top):
     assert sorted(map(tuple, found.collect())) == brute_force_phrases(rows, 9, top)
 
 
+def test_hashes_are_counted_in_small_shards():
+    rng = np.random.default_rng(1)
+    keys = np.unique(rng.integers(0, 1 << 40, 1_000_000, dtype=np.uint64))
+    counts = np.where(rng.random(len(keys)) < 0.9, 1, 2**32 - 1)
+    shards, packed = collocations.pack_hashes(keys, counts)
+    assert sum(map(len, packed)) < 5 * len(keys)
+    found = [collocations.unpack_hashes(s, [p]) for s, p in zip(shards.tolist(), packed, strict=True)]
+    assert np.array_equal(np.concatenate([k for k, _ in found]), keys)
+    assert np.array_equal(np.concatenate([n for _, n in found]), counts)
+    assert collocations.pack_hashes(keys[:0], counts[:0])[1] == []
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     a, l, r, n = 3_000_000_000_001, 4_000_000_000_003, 5_000_000_000_007, 90_000_000_000_000_011
     phrases = spark.createDataFrame([("en", "x", 1, l), ("en", "y", 1, r), ("en", "x y", 2, a)],
