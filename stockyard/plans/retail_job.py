@@ -207,12 +207,15 @@ def run_retail_job(spark: SparkSession, raw: DataFrame, database: str, mode: str
         # The sinks are independent jobs over the staged rows; submitting them together lets their
         # stages share the cluster instead of running one after another.
         # ``clean`` is a projection of stored rows, so its row order is reproducible
-        pending += [pool.submit(write_keyed_table, spark, clean, spec, database, mode, True)
-                    for spec in OUTPUT_TABLES]
-        if rejected is not None:
-            pending.append(pool.submit(write_table, rejected, "rejected_documents", database, mode))
-        for job in pending:
-            job.result()
+        # Distinct rows and keys are held in memory, so all of them run in small pieces; the setting is
+        # the session's, so it is changed once for all threads.
+        with small_pieces(spark):
+            pending += [pool.submit(write_keyed_table, spark, clean, spec, database, mode, True)
+                        for spec in OUTPUT_TABLES]
+            if rejected is not None:
+                pending.append(pool.submit(write_table, rejected, "rejected_documents", database, mode))
+            for job in pending:
+                job.result()
     shape = spark.createDataFrame([(seen["rows"], len(clean.columns))], "rows bigint, columns int")
     log.info("retail job wrote %s: cleaned table has %d rows and %d columns", database, seen["rows"], len(clean.columns))
     return RetailJobResult(clean=clean, shape=shape, database=database)
