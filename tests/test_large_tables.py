@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from stockyard.operators import ordering, quality
 from stockyard.operators.changes import shipments_after_changes
+from stockyard.plans import retail_job, steps
 from stockyard.plans.retail_job import store_converted
 from stockyard.schemas import SHIPMENT_CHANGES, SHIPMENTS
 from stockyard.session import session_setting, shuffle_partitions
@@ -67,3 +68,19 @@ def test_lines_are_converted_once_and_compared_as_written(spark):
     assert "totimestamp" not in stored._jdf.queryExecution().optimizedPlan().toString().lower().replace("_", "")
     with pytest.raises(quality.DataQualityError, match="repeated rows"):
         store_converted(lines.union(lines))
+
+
+def test_keyed_tables_are_written_in_small_pieces(spark, monkeypatch):
+    pieces = []
+
+    def note(session, *_):
+        pieces.append(int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", "0")))
+
+    monkeypatch.setattr(steps, "write_keyed_table", note)
+    monkeypatch.setattr(retail_job, "write_keyed_table", note)
+    line = ("1", "A", "x", 2, "1/1/2020 8:00", 1.5, 17850.0, "France")
+    types = "InvoiceNo string, StockCode string, Description string, Quantity long, InvoiceDate string, UnitPrice double, CustomerID double, Country string"
+    lines = spark.createDataFrame([line], types)
+    steps.run_steps(spark, [("save_keyed", {"table": "t", "key": "k", "columns": ["StockCode"], "database": "d"})], lines)
+    retail_job.run_retail_job(spark, lines, "d", raw_copy=False)
+    assert len(pieces) == 4 and min(pieces) >= quality.DISTINCT_PARTITIONS
