@@ -15,6 +15,8 @@ the usual band of its language, above or below; bands are wider for short texts,
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -27,7 +29,7 @@ from stockyard.session import checkpoint_root, new_work_dir, shuffle_partitions
 from stockyard.sources.files import load_table
 
 ORDER = 5
-BLOCK_CHARS = 16_000_000  # characters of a block of texts, roughly; a longer text is a block by itself
+BLOCK_CHARS = 64_000_000  # characters of a block of texts, roughly; it is held compressed, and each text unpacked when used
 PART_CHARS = 2_000_000  # characters of a block whose n-grams are counted at once
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -74,7 +76,8 @@ def text_blocks(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("lang", F.lit("")).alias("lang"),
                         F.coalesce("text", F.lit("")).alias("text"))
     sizes = texts.groupBy("lang").agg(F.ceil(F.sum(F.length("text") + 1) / block_chars).alias("blocks"))
-    dealt = texts.join(sizes, "lang").withColumn("block", F.expr("pmod(xxhash64(doc_id, text), blocks)"))
+    # one row a language; without the hint, whole texts would be shuffled by language to join it
+    dealt = texts.join(F.broadcast(sizes), "lang").withColumn("block", F.expr("pmod(xxhash64(doc_id, text), blocks)"))
 
     def compress(columns):
         *keys, whole = columns
@@ -94,9 +97,9 @@ def _stored(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def _texts(block: pa.Table) -> list[str]:
+def _texts(block: pa.Table) -> Iterator[str]:
     unpacker = zstandard.ZstdDecompressor()
-    return [unpacker.decompress(t).decode("utf-8") for t in block["text"].to_pylist()]
+    return (unpacker.decompress(t.as_py()).decode("utf-8") for t in block["text"])
 
 
 def _grams(texts: list[str], order: int) -> tuple[str, np.ndarray, np.ndarray]:
@@ -123,11 +126,10 @@ def _count_part(texts: list[str], order: int) -> tuple[np.ndarray, np.ndarray, l
 def _count_block(block: pa.Table, order: int) -> pa.Table:
     grams, counts = {}, {}  # by hash
     part, chars = [], 0
-    texts = _texts(block)
-    for i, text in enumerate(texts, 1):  # in parts, to bound the arrays
+    for i, text in enumerate(_texts(block), 1):  # in parts, to bound the arrays
         part.append(text)
         chars += len(text)
-        if chars >= PART_CHARS or i == len(texts):
+        if chars >= PART_CHARS or i == block.num_rows:
             codes, n, found = _count_part(part, order)
             for code, more, gram in zip(codes.tolist(), n.tolist(), found, strict=True):
                 if code in counts:
@@ -169,7 +171,7 @@ def kneser_ney(counts: DataFrame, order: int = ORDER) -> DataFrame:
                 i - (i + 1) * share * F.try_divide(F.col(f"n{i + 1}"), F.col(f"n{i}")), F.lit(0.5)))).alias(f"d{i}")
             for i in (1, 2, 3)))
         context = Window.partitionBy("lang", "context")  # as many rows as characters can follow
-        own = grams.join(rates, "lang").withColumn("off", F.expr("CASE n WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END")).select(
+        own = grams.join(F.broadcast(rates), "lang").withColumn("off", F.expr("CASE n WHEN 1 THEN d1 WHEN 2 THEN d2 ELSE d3 END")).select(
             "lang", "gram", "kinds", ((F.col("n") - F.col("off")) / F.sum("n").over(context)).alias("own"),
             (F.sum("off").over(context) / F.sum("n").over(context)).alias("backoff"))
         if model is None:
@@ -200,10 +202,13 @@ def _judge_block(block: pa.Table, entries: pa.Table, order: int) -> pa.Table:
 def score_texts(docs: DataFrame, order: int = ORDER, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """doc_id, lang, chars, the counts of ``text_rules`` and both log perplexities, per row of ``docs``."""
     blocks = text_blocks(docs, block_chars)
-    counts = _stored(count_grams(blocks, order))
-    model = kneser_ney(_stored(counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))), order)
+    # an n-gram is kept once, with the blocks that hold it
+    counts = _stored(count_grams(blocks, order).groupBy("lang", "gram").agg(
+        F.sum("n").alias("n"), F.collect_list("block").alias("blocks")))
+    model = kneser_ney(counts.select("lang", "gram", "n"), order)
     entries = counts.join(model, ["lang", "gram"]).select(
-        "lang", "block", "gram", F.col("p").cast("float").alias("p"), F.col("p_letter").cast("float").alias("p_letter"))
+        "lang", F.explode("blocks").alias("block"), "gram",
+        F.col("p").cast("float").alias("p"), F.col("p_letter").cast("float").alias("p_letter"))
     schema = ", ".join(["doc_id bigint", "lang string", "chars bigint", *(f"{c} bigint" for c in COUNTS),
                         *(f"{c} double" for c in PERPLEXITIES)])
     return blocks.groupBy("lang", "block").cogroup(entries.groupBy("lang", "block")).applyInArrow(

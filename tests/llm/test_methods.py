@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 
 from stockyard.llm import byte_pairs, decontamination, id_coder, near_duplicates, personal_data, quality_rules
 from stockyard.llm import token_files, toxicity
+from stockyard.session import session_setting
 
 
 def test_near_groups_equal_brute_force():
@@ -196,6 +197,18 @@ def test_model_equals_plain_kneser_ney(spark):
         assert abs(scored[i]["log_perplexity"] - want) < 1e-5
 
 
+def test_neither_texts_nor_ngrams_are_dealt_by_language_alone(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "en", "a cat sat"), (2, "fr", "un chat")], "doc_id bigint, lang string, text string")
+    stored = []
+    keep = quality_rules._stored
+    monkeypatch.setattr(quality_rules, "_stored", lambda rows: stored.append(rows) or keep(rows))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        scored = quality_rules.score_texts(docs)
+        for rows in [*stored, scored]:
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert not re.search(r"SortMergeJoin\S* \[lang#\d+\],", plan)
+
+
 def test_repeated_windows_equal_brute_force():
     rnd = random.Random(6)
     for _ in range(60):
