retail_etl_positional and other keyed tables: check numbered keys by blocks of 64

Symptom: the job spills to disk when it checks that the new keys of a large table are unique.
Evidence: on a 21.6-million-line copy (6 cores, 2 GB heap) four tasks of the check each held millions of single keys and spilled 91 MB to disk (1007 MB in memory); the check shuffled 104 MB.
Fix: whole-number keys are grouped by blocks of 64 with one bit per key, so a task holds one row per block; other keys are checked as before, and the report of broken keys is unchanged.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1928 -> 1888 s, shuffle 3.97 -> 3.32 GB, spill 2.71 -> 0.00 GB, read 3.34 -> 3.21 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 805 -> 151 MB; at 6 GB of input CPU 16503 -> 12982 s, shuffle 24.06 -> 20.16 GB, spill 16.98 -> 0.00 GB, read 22.80 -> 19.29 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 1242 -> 185 MB; with hot keys, at 1 GB of input CPU 1814 -> 1581 s, shuffle 3.96 -> 3.25 GB, spill 1.75 -> 0.00 GB, read 3.31 -> 3.19 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 906 -> 151 MB.

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stockyard.functions.missing import missing_flags
 from stockyard.session import checkpoint_root, session_setting, shuffle_partitions
@@ -148,8 +149,21 @@ def primary_key_report(df: DataFrame, key: str, table_name: str | None = None) -
     return report
 
 
+def broken_key_blocks(df: DataFrame, key: str) -> DataFrame:
+    """Blocks of 64 consecutive whole-number keys in which a key is repeated, and the block of null keys.
+
+    Each key sets one bit of its block, so a block without repeats has as many bits as rows. Keys numbered
+    without gaps take one row per block to shuffle and hold, not one per key.
+    """
+    blocks = df.select(F.col(key).cast("long").alias("k")).groupBy(F.expr("shiftright(k, 6)").alias("block")).agg(
+        F.count(F.lit(1)).alias("rows"), F.expr("bit_or(shiftleft(1L, int(k & 63)))").alias("keys"))
+    return blocks.where("block IS NULL OR rows > bit_count(keys)")
+
+
 def require_primary_key(df: DataFrame, key: str) -> DataFrame:
     """Raise unless ``key`` is present and unique in every row; otherwise return ``df``."""
+    if isinstance(df.schema[key].dataType, T.IntegralType) and broken_key_blocks(df, key).isEmpty():
+        return df
     _require_empty(primary_key_report(df, key), f"key {key!r} is null or repeated")
     return df
 

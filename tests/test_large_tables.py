@@ -58,6 +58,14 @@ def test_sorted_ranges_grow_in_number_with_the_rows(spark, monkeypatch):
     assert ranged.select(ordering.RANGE_ID).distinct().count() > 2 * shuffle_partitions(spark)
 
 
+def test_numbered_keys_are_checked_by_blocks(spark, monkeypatch):
+    def by_key(*_):
+        raise AssertionError("every key was grouped")
+
+    monkeypatch.setattr(quality, "primary_key_report", by_key)
+    quality.require_primary_key(spark.range(-1000, 1000), "id")
+
+
 def test_lines_are_converted_once_and_compared_as_written(spark):
     line = ("1", "A", "x", 2, "1/1/2020 8:00", 1.5, 17850.0, "France")
     types = "InvoiceNo string, StockCode string, Description string, Quantity long, InvoiceDate string, UnitPrice double, CustomerID double, Country string"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockyard.operators.quality import DataQualityError, require_primary_key, require_references
 from stockyard.plans import supply_chain_quality as q
@@ -39,6 +40,21 @@ def test_foreign_key_report_finds_unknown_ids(spark, sf_mid):
     assert q.supply_chain_foreign_key_report_from_tables(spark, sf_mid).count() > 0
 
 
+@pytest.mark.parametrize("keys", [[], [5], [-65, -64, -1, 0, 63, 64], [-(2**63), 2**63 - 1]])
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_present_and_unique_keys_pass(spark, keys, kind):
+    rows = spark.createDataFrame([(k,) for k in keys], "k long").select(F.col("k").cast(kind))
+    assert require_primary_key(rows, "k") is rows
+
+
+@pytest.mark.parametrize("keys", [[1, None], [None], [7, 8, 7], [-1, -1], [63, 64, 63], [2**63 - 1] * 2, [0] * 65])
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_null_and_repeated_keys_fail(spark, keys, kind):
+    rows = spark.createDataFrame([(k,) for k in keys], "k long").select(F.col("k").cast(kind))
+    with pytest.raises(DataQualityError, match="key 'k' is null or repeated: .*key_value"):
+        require_primary_key(rows, "k")
+
+
 def test_gates(spark):
     parent = spark.createDataFrame([(1,), (2,), (2,)], "k long")
     child = spark.createDataFrame([(1,), (3,), (None,)], "k long")
