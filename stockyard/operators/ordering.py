retail_etl_positional: number lines from small files, so that shuffle tasks do not spill

Symptom: numbering the lines of a large table spills all of them to disk once the lines are dealt to more than 200 ranges.
Evidence: on a 21.6-million-line copy (6 cores, 2 GB heap, sorted shuffle writes set to begin at 50 ranges instead of 200) seven tasks each held about 3 million lines and spilled 1070 MB to disk; well compressed files hold many lines, and files of one row group cannot be split.
Fix: the lines are stored in files of at most 250,000 rows before they are numbered, and read in pieces of 16 MB.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1928 -> 1888 s, shuffle 3.97 -> 3.32 GB, spill 2.71 -> 0.00 GB, read 3.34 -> 3.21 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 805 -> 151 MB; at 6 GB of input CPU 16503 -> 12982 s, shuffle 24.06 -> 20.16 GB, spill 16.98 -> 0.00 GB, read 22.80 -> 19.29 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 1242 -> 185 MB; with hot keys, at 1 GB of input CPU 1814 -> 1581 s, shuffle 3.96 -> 3.25 GB, spill 1.75 -> 0.00 GB, read 3.31 -> 3.19 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 906 -> 151 MB.

@@ -39,10 +39,11 @@ def ordered_ranges(df: DataFrame, order: list[str | Column], num_ranges: int | N
     That column numbers rows in their input order, which is only reproducible when the input
     is read from files or a checkpoint: rows coming out of a shuffle can arrive in another order
     when a lost task is recomputed. Unless the caller declares ``stable_input``, the input is
-    therefore stored first. That also spares computing it again to count it and to sample its ranges.
+    therefore stored first. That also spares computing it again to count it and to sample its ranges. It is stored in
+    small files, since a task that deals rows to many ranges holds all rows it reads.
     """
     if not stable_input:
-        df = store(df)
+        df = store(df, rows_per_file=ROWS_PER_RANGE)
     n = num_ranges or max(1, ceil(df.count() / ROWS_PER_RANGE))
     keys = _sort_exprs(order)
     if split_ties:

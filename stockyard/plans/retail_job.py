@@ -200,7 +200,9 @@ def run_retail_job(spark: SparkSession, raw: DataFrame, database: str, mode: str
         if records:
             deduped = _dedupe_records(raw, RETAIL_FIELDS)
         else:
-            deduped = _dedupe_lines(raw, RETAIL_FIELDS, position_col, "line_no")
+            # Row positions are numbered here; that shuffles every line, from small pieces.
+            with small_pieces(spark):
+                deduped = _dedupe_lines(raw, RETAIL_FIELDS, position_col, "line_no")
         # Stored once for the gate and the sinks. A missing value, or a date that does not parse, fails
         # here, before any keyed table is written.
         clean, seen = store_converted(deduped, date_pattern, check_repeats=position_col is None)

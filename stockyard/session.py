@@ -37,14 +37,15 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/stockyard-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, rows_per_file: int = 0) -> DataFrame:
     """``df`` computed once and written as Parquet to the shared folder; returns the written rows.
 
     Like a reliable checkpoint it cuts the plan, and no lost task can change the rows. It takes less space than one, and
-    later steps read only the columns they need, several times as fast.
+    later steps read only the columns they need, several times as fast. ``rows_per_file``, if not 0, is the most rows of a
+    file: a task reads a small file whole, however well its rows are compressed.
     """
     path = new_work_dir(df.sparkSession, "rows")
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

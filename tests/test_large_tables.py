@@ -13,7 +13,7 @@ from stockyard.operators.changes import shipments_after_changes
 from stockyard.plans import retail_job, steps
 from stockyard.plans.retail_job import store_converted
 from stockyard.schemas import SHIPMENT_CHANGES, SHIPMENTS
-from stockyard.session import session_setting, shuffle_partitions
+from stockyard.session import session_setting, shuffle_partitions, store
 from stockyard.sources.files import write_csv
 
 
@@ -58,6 +58,21 @@ def test_sorted_ranges_grow_in_number_with_the_rows(spark, monkeypatch):
     assert ranged.select(ordering.RANGE_ID).distinct().count() > 2 * shuffle_partitions(spark)
 
 
+def test_rows_are_numbered_from_small_files(spark, monkeypatch):
+    files = []
+
+    def note(df, **options):
+        stored = store(df, **options)
+        files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 50)
+    monkeypatch.setattr(ordering, "store", note)
+    numbered = ordering.dense_key(spark.range(0, 1000, 1, 1), "k", [F.desc("id")], first=0)
+    assert files[0] == 20
+    assert numbered.where("k + id = 999").count() == 1000
+
+
 def test_numbered_keys_are_checked_by_blocks(spark, monkeypatch):
     def by_key(*_):
         raise AssertionError("every key was grouped")
