@@ -151,14 +151,15 @@ def keyed_table(df: DataFrame, key: str, columns: list[str], distinct: bool, ord
     """Project ``columns`` (distinct rows if asked) and prepend a dense key in ``order``.
 
     Distinct rows ordered by all their columns have no ties; otherwise ``stable_input`` says
-    whether ``df`` is read from files or a checkpoint.
+    whether ``df`` is read from files or a checkpoint. Distinct rows are stored before they are numbered:
+    counting them, sampling their order and dealing them to ranges would each look for them again.
     """
     projected = df.select(*columns)
     if distinct:
         projected = projected.distinct()
     no_ties = distinct and set(order) == set(columns)
     keyed = dense_key(projected, key, order, start_after=start_after, unique_order=no_ties,
-                      stable_input=stable_input)
+                      stable_input=stable_input and not distinct)
     return keyed.select(key, *columns)
 
 

@@ -73,6 +73,20 @@ def test_rows_are_numbered_from_small_files(spark, monkeypatch):
     assert numbered.where("k + id = 999").count() == 1000
 
 
+def test_distinct_rows_of_a_keyed_table_are_found_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def code(n):
+        seen.add(1)
+        return str(n % 7) if n % 10 else None
+
+    lines = spark.range(0, 100, 1, 1).select(code("id").alias("StockCode"))
+    keyed = retail_job.keyed_table(lines, "k", ["StockCode"], True, ["StockCode"], stable_input=True)
+    assert [tuple(r) for r in keyed.orderBy("k").collect()] == [(1, None), *((i + 2, str(i)) for i in range(7))]
+    assert seen.value == 100
+
+
 def test_numbered_keys_are_checked_by_blocks(spark, monkeypatch):
     def by_key(*_):
         raise AssertionError("every key was grouped")
