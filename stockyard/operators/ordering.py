@@ -28,13 +28,21 @@ def _sort_exprs(order: list[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
+def tie_breaker() -> Column:
+    """The input position of a row in blocks of 1024: enough to split many equal rows over ranges.
+
+    A number of its own for every row would hardly compress, and so take a good part of the shuffle.
+    """
+    return F.shiftright(F.monotonically_increasing_id(), 10)
+
+
 def ordered_ranges(df: DataFrame, order: list[str | Column], num_ranges: int | None = None,
                    split_ties: bool = True, stable_input: bool = False) -> DataFrame:
     """Range-partition and sort ``df`` by ``order``; add the range id and position in range.
 
     Returns a stored frame with two extra columns, ``RANGE_ID`` and ``RANGE_POS``, so that
     ``(RANGE_ID, RANGE_POS)`` ascending is the global order of ``order``. With ``split_ties`` a
-    row-unique column joins the sort key, so any number of equal rows can spread over ranges.
+    tie breaker joins the sort key, so any number of equal rows can spread over ranges.
 
     That column numbers rows in their input order, which is only reproducible when the input
     is read from files or a checkpoint: rows coming out of a shuffle can arrive in another order
@@ -47,7 +55,7 @@ def ordered_ranges(df: DataFrame, order: list[str | Column], num_ranges: int | N
     n = num_ranges or max(1, ceil(df.count() / ROWS_PER_RANGE))
     keys = _sort_exprs(order)
     if split_ties:
-        df = df.withColumn(_TIE, F.monotonically_increasing_id())
+        df = df.withColumn(_TIE, tie_breaker())
         keys = keys + [F.col(_TIE)]
     ranged = (
         df.repartitionByRange(n, *keys)

@@ -87,6 +87,14 @@ def test_distinct_rows_of_a_keyed_table_are_found_once(spark):
     assert seen.value == 100
 
 
+def test_neighbouring_rows_share_a_tie_breaker(spark):
+    rows = spark.range(0, 5000, 1, 1).select("id", F.lit("same").alias("v"))
+    assert rows.select(ordering.tie_breaker()).distinct().count() == 5
+    keyed = ordering.dense_key(rows, "k", ["v"], first=0, num_ranges=4)
+    assert keyed.where("k = id").count() == 5000
+    assert ordering.ordered_ranges(rows, ["v"], 4).select(ordering.RANGE_ID).distinct().count() > 1
+
+
 def test_numbered_keys_are_checked_by_blocks(spark, monkeypatch):
     def by_key(*_):
         raise AssertionError("every key was grouped")
